@@ -143,3 +143,305 @@ def race_classification(spark: SparkSession, tables_dir: str, year: int = 2020,
                  .select("name").first())
         race_name = first[0] if first else ""
     return gold.classification(rr, year, race_name)
+
+
+# -- shared inputs --------------------------------------------------------------
+
+def silver(spark: SparkSession, tables_dir: str, name: str,
+           last_drop: str | None = None) -> DataFrame:
+    """A cleaned table as of ``last_drop`` (default: all drops), lazily."""
+    from pitwall.plans.silver import silver_view
+    return silver_view(name, read_feed_table(spark, tables_dir, name), last_drop)
+
+
+def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans.silver import race_calendar
+    return race_calendar(read_feed_table(spark, tables_dir, "races"))
+
+
+def row_bound(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Rows of a raw feed table: an upper bound of its distinct ids."""
+    return read_feed_table(spark, tables_dir, name).count()
+
+
+# -- laps and pit stops -----------------------------------------------------------
+
+def _laps(spark, tables_dir):
+    return silver(spark, tables_dir, "lap_times")
+
+
+def _pits(spark, tables_dir):
+    return silver(spark, tables_dir, "pit_stops")
+
+
+def lap_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.lap_time_stats(_laps(spark, tables_dir))
+
+
+def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.fastest_lap_per_race(_laps(spark, tables_dir))
+
+
+def slow_lap_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.slow_lap_outliers(_laps(spark, tables_dir))
+
+
+def laps_led(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.laps_led(_laps(spark, tables_dir))
+
+
+def lead_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.lead_changes(_laps(spark, tables_dir))
+
+
+def lap_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.lap_position_changes(_laps(spark, tables_dir))
+
+
+def gap_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.gap_to_leader(_laps(spark, tables_dir))
+
+
+def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.pit_stop_summary(_pits(spark, tables_dir))
+
+
+def pit_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.pit_stints(_laps(spark, tables_dir), _pits(spark, tables_dir))
+
+
+def pit_lane_time_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.pit_lane_time_loss(_pits(spark, tables_dir), _laps(spark, tables_dir))
+
+
+def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.circuit_lap_records(_laps(spark, tables_dir), silver(spark, tables_dir, "races"),
+                                    row_bound(spark, tables_dir, "circuits"))
+
+
+def approx_lap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.approx_lap_quantiles(_laps(spark, tables_dir), silver(spark, tables_dir, "races"))
+
+
+def sampled_laps(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                 seed: int = 42) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.sampled_laps(_laps(spark, tables_dir), fraction, seed)
+
+
+def top_fastest_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.top_fastest_pit_stops(_pits(spark, tables_dir), silver(spark, tables_dir, "races"))
+
+
+def results_lap_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import laps
+    return laps.results_lap_reconciliation(silver(spark, tables_dir, "results"),
+                                           _laps(spark, tables_dir))
+
+
+# -- seasons and careers ------------------------------------------------------------
+
+def _results(spark, tables_dir):
+    return silver(spark, tables_dir, "results")
+
+
+def grid_to_finish_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.grid_to_finish_gain(_results(spark, tables_dir))
+
+
+def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.qualifying_best_times(silver(spark, tables_dir, "qualifying"))
+
+
+def pole_to_win(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.pole_to_win(_results(spark, tables_dir), calendar(spark, tables_dir))
+
+
+def season_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.season_calendar(calendar(spark, tables_dir))
+
+
+def circuit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.circuit_summary(silver(spark, tables_dir, "circuits"),
+                                   calendar(spark, tables_dir), _results(spark, tables_dir),
+                                   _laps(spark, tables_dir))
+
+
+def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.driver_career_summary(_results(spark, tables_dir), calendar(spark, tables_dir),
+                                         silver(spark, tables_dir, "drivers"))
+
+
+def constructor_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.constructor_season_summary(_results(spark, tables_dir),
+                                              calendar(spark, tables_dir),
+                                              silver(spark, tables_dir, "constructors"))
+
+
+def nationality_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.nationality_points(race_results(spark, tables_dir))
+
+
+def season_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    lake = presentation_lake(spark, tables_dir)
+    return seasons.season_champions(lake.table("driver_standings"),
+                                    lake.table("constructor_standings"))
+
+
+def rescore_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.rescore_history(_results(spark, tables_dir), calendar(spark, tables_dir))
+
+
+def driver_age_first_win(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.driver_age_first_win(_results(spark, tables_dir), calendar(spark, tables_dir),
+                                        silver(spark, tables_dir, "drivers"))
+
+
+def approx_distinct_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.approx_distinct_drivers(_results(spark, tables_dir), calendar(spark, tables_dir))
+
+
+def standings_after_each_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.standings_after_each_round(_results(spark, tables_dir),
+                                              calendar(spark, tables_dir),
+                                              row_bound(spark, tables_dir, "races"))
+
+
+def championship_clinch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.championship_clinch(_results(spark, tables_dir), calendar(spark, tables_dir),
+                                       row_bound(spark, tables_dir, "races"))
+
+
+def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.teammate_head_to_head(_results(spark, tables_dir), calendar(spark, tables_dir))
+
+
+def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.rolling_form(_results(spark, tables_dir), calendar(spark, tables_dir),
+                                drivers_bound=row_bound(spark, tables_dir, "drivers"))
+
+
+def win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.win_streaks(_results(spark, tables_dir), calendar(spark, tables_dir),
+                               drivers_bound=row_bound(spark, tables_dir, "drivers"))
+
+
+# -- data quality ---------------------------------------------------------------------
+
+def _bounds(spark, tables_dir):
+    return {n: row_bound(spark, tables_dir, n)
+            for n in ("races", "drivers", "constructors", "circuits")}
+
+
+def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.orphan_facts(feed_tables(spark, tables_dir), _bounds(spark, tables_dir))
+
+
+def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.duplicate_audit(feed_tables(spark, tables_dir))
+
+
+def drop_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.drop_quality_profile(feed_tables(spark, tables_dir))
+
+
+def race_calendar_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.race_calendar_changes(read_feed_table(spark, tables_dir, "races"))
+
+
+def weekly_race_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import windows
+    return windows.weekly_race_windows(silver(spark, tables_dir, "races"),
+                                       calendar(spark, tables_dir))
+
+
+def available_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import windows
+    return windows.available_drops(feed_tables(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import quality
+    return quality.late_arrivals(feed_tables(spark, tables_dir),
+                                 weekly_race_windows(spark, tables_dir),
+                                 row_bound(spark, tables_dir, "races"))
+
+
+def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drivers' version history, merged drop batch by drop batch into a
+    stored history table (first drop, then the rest)."""
+    from pitwall.plans.history import merge_driver_history
+    raw = read_feed_table(spark, tables_dir, "drivers")
+    lake = new_lakehouse(spark, "driver-history")
+    path = f"{lake.root}/silver/driver_history"
+    first = latest_drop(raw.select(F.min("file_date").alias("file_date")))
+    merge_driver_history(spark, raw.where(F.col("file_date") == first), path)
+    merge_driver_history(spark, raw.where(F.col("file_date") > first), path)
+    from pitwall.plans.history import read_history
+    return read_history(spark, path)
+
+
+def quarantine_bad_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate raw results: good rows go on to the cleaned results table,
+    bad ones to a quarantine table with their reasons (returned)."""
+    from pitwall.plans import quality
+    from pitwall.operators.upsert import overwrite_table
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "quarantine")
+    problems = quality.result_problems(raw["results"], raw["races"], raw["drivers"],
+                                       raw["constructors"], _bounds(spark, tables_dir))
+    problems = problems.persist()
+    good = problems.where(F.size("reasons") == 0).drop("reasons")
+    ingest_fact(spark, good, "results", lake.path("results"))
+    qpath = f"{lake.root}/silver/results_quarantine"
+    overwrite_table(quality.quarantined(problems), qpath, "file_date")
+    problems.unpersist()
+    return spark.read.parquet(qpath).select("result_id", "race_id", "driver_id", "file_date",
+                                            "reason")
+
+
+def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold every results drop into the cleaned and presentation tables
+    (corrections replace earlier versions; touched seasons are re-ranked),
+    then list each corrected result with its first and final version."""
+    from pitwall.plans import quality
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "late-corrections")
+    drops = all_drops(raw)
+    ingest_fact(spark, raw["results"], "results", lake.path("results"))
+    lake.transform(raw, drops)
+    return quality.late_corrections(lake.results_batch(raw, drops))
