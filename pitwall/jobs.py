@@ -445,3 +445,122 @@ def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_fact(spark, raw["results"], "results", lake.path("results"))
     lake.transform(raw, drops)
     return quality.late_corrections(lake.results_batch(raw, drops))
+
+
+# -- catalog ----------------------------------------------------------------------
+
+def _drop_or_latest(spark, tables_dir, name, drop):
+    return drop or latest_drop(read_feed_table(spark, tables_dir, name))
+
+
+def raw_drop_tables(spark: SparkSession, tables_dir: str, drop: str | None = None) -> DataFrame:
+    """Register the eight feeds of one drop (default: the latest) as raw SQL
+    tables and count their rows."""
+    from pitwall.sources.catalog import raw_row_counts, register_raw_drop
+    drop = drop or max(all_drops(feed_tables(spark, tables_dir)))
+    lake = new_lakehouse(spark, "raw")
+    register_raw_drop(spark, tables_dir, drop, "raw", f"{lake.root}/raw.db")
+    return raw_row_counts(spark, "raw")
+
+
+def races_as_text(spark: SparkSession, tables_dir: str, drop: str | None = None) -> DataFrame:
+    """One drop's races (default: the latest) with every field as text."""
+    from pitwall.sources.catalog import as_text
+    raw = read_feed_table(spark, tables_dir, "races")
+    drop = _drop_or_latest(spark, tables_dir, "races", drop)
+    return as_text(raw.where(F.col("file_date") == drop).drop("file_date"))
+
+
+def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns and types of the twelve stored tables, after the first drop
+    has gone through ingestion and presentation."""
+    from pitwall.plans.lakehouse import ALL_TABLES
+    from pitwall.sources.catalog import describe
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "describe")
+    lake.process_batch(raw, all_drops(raw)[:1])
+    out = None
+    for name in ALL_TABLES:
+        view = f"pitwall_{name}"
+        lake.table(name).createOrReplaceTempView(view)
+        d = describe(spark, view).select(F.lit(name).alias("table_name"), "col_name",
+                                         F.lower("data_type").alias("data_type"))
+        out = d if out is None else out.unionByName(d)
+    return out
+
+
+# -- whole-drop processing -------------------------------------------------------------
+
+def process_drop(spark: SparkSession, tables_dir: str, drop: str | None = None,
+                 source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Process one drop (default: the latest) from raw feeds to presentation
+    tables, after catching up on the earlier drops; return each table's row
+    count, or no rows when the drop is absent."""
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "process-drop", source)
+    drops = all_drops(raw)
+    drop = drop or (drops[-1] if drops else None)
+    earlier = [d for d in drops if drop is not None and d < drop]
+    if earlier:
+        lake.process_batch(raw, earlier)
+    if drop is None or not lake.process_batch(raw, [drop]):
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return lake.row_counts()
+
+
+def process_all_drops(spark: SparkSession, tables_dir: str, batch_drops: int = 64,
+                      source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Catch up on every pending drop in date order, batch by batch. The run
+    is stopped after its first batch and resumed, as after a failure, from
+    the completed-drops log."""
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "process-all", source)
+    lake.process_backlog(raw, batch_drops, stop_after_batches=1)
+    lake.process_backlog(raw, batch_drops)
+    return lake.row_counts()
+
+
+def replay_latest_drop(spark: SparkSession, tables_dir: str,
+                       source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Process every drop, then the latest one again; return race results."""
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "replay", source)
+    drops = all_drops(raw)
+    lake.process_batch(raw, drops[:1])
+    if len(drops) > 1:
+        lake.process_batch(raw, drops[1:])
+    lake.process_batch(raw, drops[-1:])
+    return lake.table("race_results")
+
+
+def full_gold_rebuild(spark: SparkSession, tables_dir: str,
+                      source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Rebuild the four presentation tables from the final cleaned tables in
+    one pass; return the rebuilt race results."""
+    from pitwall.plans.rebuild import rebuild_presentation
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "rebuild", source)
+    for name in ("circuits", "races", "constructors", "drivers"):
+        ingest_dimension(spark, raw[name], name, lake.path(name), None, source)
+    ingest_fact(spark, raw["results"], "results", lake.path("results"), source)
+    rebuild_presentation(lake)
+    return lake.table("race_results")
+
+
+def replace_race_partitions(spark: SparkSession, tables_dir: str,
+                            last_drop: str | None = None) -> DataFrame:
+    """Lap-time drops applied in order, each replacing whole races and
+    leaving every other race (and its folder) untouched."""
+    from pitwall.plans.rebuild import replace_races
+    raw = read_feed_table(spark, tables_dir, "lap_times")
+    lake = new_lakehouse(spark, "replace-races")
+    path = f"{lake.root}/silver/lap_times_by_race"
+    last = last_drop or latest_drop(raw)
+    drops = [d for d in all_drops({n: raw for n in FEED_ORDER}) if d <= last]
+    if drops:
+        replace_races(spark, raw.where(F.col("file_date") == drops[0]), path)
+    if len(drops) > 1:
+        replace_races(spark, raw.where((F.col("file_date") > drops[0])
+                                       & (F.col("file_date") <= last)), path)
+    return spark.read.parquet(path).select("race_id", "driver_id", "lap", "position", "time",
+                                           "milliseconds", "file_date")
