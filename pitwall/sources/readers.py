@@ -2,8 +2,9 @@
 
 * Feed tables: one columnar table per feed holding every drop, each row
   tagged with the ``file_date`` of the drop that delivered it.
-* Drop folders: ``<root>/<yyyy-MM-dd>/<feed path>`` holding CSV or JSON
-  files, one folder per weekly drop (the landing zone of the upstream feed).
+* The landing zone: ``<root>/<feed path>/file_date=<yyyy-MM-dd>/`` holding
+  CSV or JSON files, one folder per weekly drop, as the upstream feed
+  delivers them.
 
 Every reader takes a declared schema, so no job infers types, and Spark's
 PERMISSIVE mode keeps a row whose single field is malformed (that field
@@ -70,28 +71,53 @@ def read_feed_files(spark: SparkSession, fd: Feed, path: str) -> DataFrame:
     raise ValueError(f"unknown format {fd.file_format!r}")
 
 
+def feed_folder(root: str, name: str) -> str:
+    """Landing folder of one feed: ``<root>/<feed path>``, holding one
+    ``file_date=<yyyy-MM-dd>`` folder per drop."""
+    return f"{root.rstrip('/')}/{feed(name).file_path}"
+
+
 def drop_path(root: str, name: str, file_date: str) -> str:
-    """Where a feed lies inside the drop folder of ``file_date``."""
-    fd = feed(name)
-    rel = fd.file_path
-    if name == "qualifying":
-        rel = f"{rel}/qualifying_split_*.json"
-    return f"{root.rstrip('/')}/{file_date}/{rel}"
+    """Where one feed of one drop lies in the landing zone."""
+    return f"{feed_folder(root, name)}/{FILE_DATE}={file_date}"
 
 
 def read_drop(spark: SparkSession, root: str, name: str, file_date: str) -> DataFrame:
-    """One feed of one dated drop, tagged with its ``file_date``."""
+    """One feed of one dated drop, tagged with its ``file_date`` (S11)."""
     fd = feed(name)
     return (read_feed_files(spark, fd, drop_path(root, name, file_date))
             .withColumn(FILE_DATE, F.lit(file_date)))
 
 
 def read_all_drops(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One feed across every drop folder under ``root``, each row tagged with
-    the date of the folder it was read from."""
+    """One feed across every drop folder, each row tagged with the date of
+    the folder it was read from (partition discovery on ``file_date``)."""
     fd = feed(name)
-    rel = drop_path(root, name, "*")
-    return read_feed_files(spark, fd, rel).withColumn(FILE_DATE, file_date_from_path())
+    return _reader_for(spark.read, fd, with_file_date(fd.raw_schema)).load(feed_folder(root, name))
+
+
+def stream_drops(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One feed's landing folder as a file stream; new drop folders are
+    picked up as they land, and ``file_date`` comes from the folder."""
+    fd = feed(name)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _reader_for(reader, fd, with_file_date(fd.raw_schema)).load(feed_folder(root, name))
+
+
+def _reader_for(reader, fd: Feed, schema: T.StructType):
+    reader = reader.schema(schema)
+    if fd.file_format == "csv":
+        return reader.format("csv").option("header", True)
+    if fd.file_format == "csv_headerless":
+        return reader.format("csv").option("header", False)
+    if fd.file_format == "json":
+        return reader.format("json")
+    if fd.file_format == "json_multiline":
+        return reader.format("json").option("multiLine", True)
+    raise ValueError(f"unknown format {fd.file_format!r}")
 
 
 def file_date_from_path() -> Column:
