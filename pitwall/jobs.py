@@ -27,6 +27,14 @@ def feed_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_feed_table(spark, tables_dir, name) for name in FEED_ORDER}
 
 
+def feed_drops(raw: DataFrame, last_drop: str | None = None) -> list[str]:
+    """The drops one feed delivered, up to ``last_drop``, ascending."""
+    d = raw.select("file_date").distinct()
+    if last_drop is not None:
+        d = d.where(F.col("file_date") <= last_drop)
+    return sorted(r[0] for r in d.collect() if r[0] is not None)
+
+
 def new_lakehouse(spark: SparkSession, label: str, source: str = DEFAULT_SOURCE) -> Lakehouse:
     return Lakehouse(spark, new_warehouse(spark, label), source)
 
@@ -47,8 +55,8 @@ def ingest(spark: SparkSession, tables_dir: str, name: str, last_drop: str | Non
     if fd.kind == "dimension":
         ingest_dimension(spark, raw, name, lake.path(name), last_drop, source)
     else:
-        last = last_drop or latest_drop(raw)
-        drops = [d for d in all_drops({n: raw for n in FEED_ORDER}) if d <= last]
+        drops = feed_drops(raw, last_drop)
+        last = drops[-1] if drops else None
         if drops:
             first = drops[0]
             ingest_fact(spark, raw.where(F.col("file_date") == first), name,
@@ -555,8 +563,8 @@ def replace_race_partitions(spark: SparkSession, tables_dir: str,
     raw = read_feed_table(spark, tables_dir, "lap_times")
     lake = new_lakehouse(spark, "replace-races")
     path = f"{lake.root}/silver/lap_times_by_race"
-    last = last_drop or latest_drop(raw)
-    drops = [d for d in all_drops({n: raw for n in FEED_ORDER}) if d <= last]
+    drops = feed_drops(raw, last_drop)
+    last = drops[-1] if drops else None
     if drops:
         replace_races(spark, raw.where(F.col("file_date") == drops[0]), path)
     if len(drops) > 1:
@@ -564,3 +572,18 @@ def replace_race_partitions(spark: SparkSession, tables_dir: str,
                                        & (F.col("file_date") <= last)), path)
     return spark.read.parquet(path).select("race_id", "driver_id", "lap", "position", "time",
                                            "milliseconds", "file_date")
+
+
+# -- ratings ------------------------------------------------------------------------
+
+def driver_beat_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import ratings
+    return ratings.driver_beat_rank(_results(spark, tables_dir),
+                                    row_bound(spark, tables_dir, "drivers")
+                                    + row_bound(spark, tables_dir, "results"))
+
+
+def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import ratings
+    return ratings.teammate_components(_results(spark, tables_dir),
+                                       row_bound(spark, tables_dir, "results"))

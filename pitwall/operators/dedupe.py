@@ -30,27 +30,10 @@ def lowest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def reject_conflicts(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
-                     within: str = FILE_DATE, what: str = "rows") -> DataFrame:
-    """Fail the job when two different rows of one drop share a non-NULL key.
-
-    The check is part of the same plan as the write that follows, so a
-    conflict aborts the job before anything is committed.
-    """
-    w = Window.partitionBy(*keys, within)
-    row = F.struct(*[F.col(c) for c in value_cols])
-    conflict = all_not_null(keys) & ~F.min(row).over(w).eqNullSafe(F.max(row).over(w))
-    msg = F.concat(F.lit(f"conflicting {what} for key ("),
-                   F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]),
-                   F.lit(") in drop "), F.col(within).cast("string"))
-    return (df.withColumn("_conflict", conflict)
-            .where(F.when(F.col("_conflict"), F.raise_error(msg)).otherwise(F.lit(True)))
-            .drop("_conflict"))
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = FILE_DATE,
                    all_rows_of_latest: bool = False,
-                   value_cols: Sequence[str] | None = None) -> DataFrame:
+                   value_cols: Sequence[str] | None = None,
+                   reject_conflicting: bool = False) -> DataFrame:
     """Fold a batch of drops as if they were applied one after another.
 
     Per non-NULL key, the rows of the latest drop survive. A row with a NULL
@@ -59,7 +42,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = FILE_DAT
 
     With ``all_rows_of_latest`` every row of the latest drop is kept (a key
     may carry several rows); otherwise one row, the key being unique within
-    a drop up to exact copies.
+    a drop up to exact copies. ``reject_conflicting`` then fails the job
+    when two different rows of one drop share a non-NULL key; the check
+    rides on the same sorted window, so it costs no extra pass.
     """
     nonnull = all_not_null(keys)
     value_cols = list(value_cols or df.columns)
@@ -71,6 +56,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = FILE_DAT
     # NULL-key rows form one window partition per distinct row and drop.
     compared = [c for c in dict.fromkeys(value_cols + [order_col]) if c in df.columns]
     group = F.when(~nonnull, F.struct(*[F.col(c) for c in compared]))
-    wo = Window.partitionBy(*keys, group).orderBy(F.col(order_col).desc())
-    return (df.withColumn("_rn", F.row_number().over(wo))
-            .where(F.col("_rn") == 1).drop("_rn"))
+    row = F.struct(*[F.col(c) for c in compared if c != order_col])
+    if not reject_conflicting:
+        wo = Window.partitionBy(*keys, group).orderBy(F.col(order_col).desc())
+        return (df.withColumn("_rn", F.row_number().over(wo))
+                .where(F.col("_rn") == 1).drop("_rn"))
+    # Sorted by drop, then row: two different rows of one drop are adjacent.
+    wo = Window.partitionBy(*keys, group).orderBy(F.col(order_col).desc(), row)
+    prev = F.lag(F.struct(F.col(order_col).alias("d"), row.alias("r"))).over(wo)
+    out = (df.withColumn("_rn", F.row_number().over(wo)).withColumn("_prev", prev)
+           .withColumn("_clash", nonnull & (F.col("_prev.d") == F.col(order_col))
+                       & ~F.col("_prev.r").eqNullSafe(row)))
+    msg = F.concat(F.lit("conflicting rows for key ("),
+                   F.concat_ws(", ", *[F.col(k).cast("string") for k in keys]),
+                   F.lit(") in drop "), F.col(order_col).cast("string"))
+    return (out.where(F.when(F.col("_clash"), F.raise_error(msg))
+                      .otherwise(F.col("_rn") == 1))
+            .drop("_rn", "_prev", "_clash"))

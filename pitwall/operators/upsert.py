@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from pitwall.operators.dedupe import all_not_null, latest_per_key, reject_conflicts
+from pitwall.operators.dedupe import all_not_null, latest_per_key
 
 FILE_DATE = "file_date"
 
@@ -117,10 +117,8 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
     if order_col is None:
         pass
     elif rows_per_key == "one":
-        if check_conflicts:
-            src = reject_conflicts(src, keys, [c for c in compare if c != order_col],
-                                   within=order_col)
-        src = latest_per_key(src, keys, order_col, value_cols=compare)
+        src = latest_per_key(src, keys, order_col, value_cols=compare,
+                             reject_conflicting=check_conflicts)
     else:
         src = latest_per_key(src, keys, order_col, all_rows_of_latest=True)
     src = src.persist(StorageLevel.MEMORY_AND_DISK)

@@ -95,13 +95,22 @@ def standings_batch(stored: DataFrame | None, batch: DataFrame, group_cols: Sequ
     group with a NULL name never matches, so each recompute adds it again.
     Hence: non-NULL names come from the last recompute of their season;
     NULL-name groups from every recompute.
+    """
+    return rank_recomputes(current_rows(stored, batch, group_cols), group_cols, name_col)
+
+
+def current_rows(stored: DataFrame | None, batch: DataFrame,
+                 group_cols: Sequence[str]) -> DataFrame:
+    """Race-result rows of the touched seasons, each repeated once for
+    every recompute of its season during which it is current.
 
     ``stored`` holds race results from before the batch (only touched
-    seasons are read); ``batch`` the batch's new race-result rows. Each row
-    gets the range of recomputes during which it is current; rows are
-    expanded only over the recomputes of their own season (a relation of
-    seasons x drops, bounded by the calendar, broadcast) and aggregated with
-    partial aggregation.
+    seasons are read); ``batch`` the batch's new race-result rows. A row is
+    current from its own drop until the next delivery of its key (race,
+    driver name); a NULL name is never replaced. Rows are expanded only
+    over the recomputes of their own season: a relation of seasons x drops,
+    bounded by the calendar and broadcast, so the rows are never shuffled
+    by season.
     """
     key = ["race_id", "driver_name"]
     cols = ["race_id", "race_year", "driver_name", "points", "position", FILE_DATE,
@@ -122,10 +131,14 @@ def standings_batch(stored: DataFrame | None, batch: DataFrame, group_cols: Sequ
                .distinct())
     last = touches.groupBy("race_year").agg(F.max("_t").alias("_last"))
     touches = touches.join(last, "race_year")
-    live = rows.join(F.broadcast(touches), "race_year").where(
+    return rows.join(F.broadcast(touches), "race_year").where(
         (F.col("_o") <= F.col("_t")) & (F.col("_until").isNull() | (F.col("_t") < F.col("_until"))))
-    # Only recomputes that leave a row behind are needed: the last one per
-    # season, and earlier ones for NULL-name groups.
+
+
+def rank_recomputes(live: DataFrame, group_cols: Sequence[str], name_col: str) -> DataFrame:
+    """Aggregate and rank each recompute; keep the rows a drop-by-drop
+    upsert leaves: the last recompute per season, and every recompute's
+    NULL-name groups. Partial aggregation runs before the shuffle."""
     g = (live.groupBy("race_year", "_t", "_last", *group_cols)
          .agg(F.sum("points").alias("total_points"),
               F.count_if(F.col("position") == 1).alias("win")))

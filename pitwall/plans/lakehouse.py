@@ -134,20 +134,24 @@ class Lakehouse:
         read the race results stored before the batch.
         """
         drops = sorted(drops)
-        v = self.reference_versions(raw, drops[-1])
+        v = {k: d.persist(StorageLevel.MEMORY_AND_DISK)
+             for k, d in self.reference_versions(raw, drops[-1]).items()}
         results = self.results_batch(raw, drops).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],
                                        v["constructors"])
             rr = rr.persist(StorageLevel.MEMORY_AND_DISK)
             stored_rr = self.table("race_results")
+            live = gold.current_rows(stored_rr, rr, ["driver_nationality", "team"])
+            live = live.persist(StorageLevel.MEMORY_AND_DISK)
             for name, cols, name_col in (
                     ("driver_standings", ["driver_name", "driver_nationality"], "driver_name"),
                     ("constructor_standings", ["team"], "team")):
-                rows = gold.standings_batch(stored_rr, rr, cols, name_col)
+                rows = gold.rank_recomputes(live, cols, name_col)
                 upsert(self.spark, rows.select(*self.columns(name)), self.path(name),
                        ["race_year", name_col], "race_year", order_col=None,
                        rows_per_key="all")
+            live.unpersist()
             upsert(self.spark, rr.withColumn(RACE_BUCKET, race_bucket("race_id")),
                    self.path("race_results"), ["race_id", "driver_name"], RACE_BUCKET,
                    rows_per_key="all")
@@ -159,6 +163,8 @@ class Lakehouse:
             rr.unpersist()
         finally:
             results.unpersist()
+            for d in v.values():
+                d.unpersist()
 
     def process_batch(self, raw: RawFeeds, drops: Sequence[str]) -> bool:
         """One drop, or several in date order, from raw feeds to the four
