@@ -587,3 +587,17 @@ def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import ratings
     return ratings.teammate_components(_results(spark, tables_dir),
                                        row_bound(spark, tables_dir, "results"))
+
+
+# -- models ------------------------------------------------------------------------
+
+def finish_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import models
+    return models.finish_classifier(_results(spark, tables_dir), calendar(spark, tables_dir),
+                                    silver(spark, tables_dir, "qualifying"))
+
+
+def lap_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import models
+    return models.lap_time_model(_laps(spark, tables_dir), calendar(spark, tables_dir),
+                                 _pits(spark, tables_dir))
