@@ -7,6 +7,8 @@ split across many tasks in order; each task numbers its rows locally; a
 tiny table of per-(group, task) counts gives each slice its offset; and
 the offsets are attached back by a join that is broadcast when the table's
 bound allows it. Every step is bounded by partition size, not group size.
+The numbered slices are written to the shared checkpoint folder once, so
+every consumer, and any retry, sees the same numbering.
 """
 
 from __future__ import annotations
@@ -30,9 +32,12 @@ def ordered_sequence(df: DataFrame, group: Sequence[str], order: Sequence[str],
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [*group, *order]
+    # Numbered once and stored: both uses below must see the same slices,
+    # and a recomputation could sample different range bounds.
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                                 F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
