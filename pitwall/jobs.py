@@ -438,8 +438,9 @@ def quarantine_bad_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     qpath = f"{lake.root}/silver/results_quarantine"
     overwrite_table(quality.quarantined(problems), qpath, "file_date")
     problems.unpersist()
-    return spark.read.parquet(qpath).select("result_id", "race_id", "driver_id", "file_date",
-                                            "reason")
+    return (spark.read.schema("result_id bigint, race_id bigint, driver_id bigint, "
+                              "reason string, file_date string").parquet(qpath)
+            .select("result_id", "race_id", "driver_id", "file_date", "reason"))
 
 
 def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,16 +127,16 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         parts = touched_partitions(src, partition_by)
         if not parts:
             return 0
-        target = read_table(spark, path)
+        # Read with the source's schema: the layout column keeps its declared
+        # type instead of one inferred from folder names.
+        target = read_table(spark, path, src.select(*columns).schema)
         if target is None:
             overwrite_partitions(src, path, partition_by)
             return len(parts)
-        stored = conform(read_table(spark, path, target.schema)
-                         .where(_partition_filter(partition_by, parts)),
-                         columns, None)
+        stored = conform(target.where(_partition_filter(partition_by, parts)), columns, None)
         src_keys = src.where(all_not_null(keys)).select(*keys)
         kept = stored.join(src_keys, list(keys), "left_anti")
-        merged = kept.unionByName(conform(src, columns, target.schema))
+        merged = kept.unionByName(src.select(*columns))
         overwrite_partitions(merged, path, partition_by)
         return len(parts)
     finally:
@@ -164,12 +164,11 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str,
         parts = touched_partitions(src, partition_by)
         if not parts:
             return 0
-        target = read_table(spark, path)
+        target = read_table(spark, path, src.schema)
         if target is None:
             overwrite_partitions(src, path, partition_by)
             return len(parts)
-        stored = conform(read_table(spark, path, target.schema)
-                         .where(_partition_filter(partition_by, parts)), list(columns))
+        stored = conform(target.where(_partition_filter(partition_by, parts)), list(columns))
         s = src.withColumn("_in_s", F.lit(True)).alias("s")
         t = stored.withColumn("_in_t", F.lit(True)).alias("t")
         cond = [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys]

@@ -106,7 +106,8 @@ def late_monitor_stream(spark: SparkSession, root: str, race_weeks: DataFrame,
 
 def late_report(spark: SparkSession, table_path: str) -> DataFrame:
     """Per drop with late rows: late rows, late races, largest delay."""
-    t = spark.read.parquet(table_path)
+    t = spark.read.schema("race_id bigint, late_rows bigint, max_delay_weeks int, "
+                          "file_date string").parquet(table_path)
     return (t.groupBy(FILE_DATE)
             .agg(F.sum("late_rows").cast("bigint").alias("late_rows"),
                  F.count(F.lit(1)).alias("late_races"),
