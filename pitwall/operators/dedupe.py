@@ -53,16 +53,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = FILE_DAT
         return (df.withColumn("_latest", F.max(order_col).over(w))
                 .where(~nonnull | (F.col(order_col) == F.col("_latest")))
                 .drop("_latest"))
-    # NULL-key rows form one window partition per distinct row and drop.
     compared = [c for c in dict.fromkeys(value_cols + [order_col]) if c in df.columns]
-    group = F.when(~nonnull, F.struct(*[F.col(c) for c in compared]))
     row = F.struct(*[F.col(c) for c in compared if c != order_col])
+    # Rows with a NULL key part: each drop's distinct copy, in a branch of
+    # their own, so the keyed branch reads only the columns asked for (and
+    # Parquet null counts skip the row groups without such rows).
+    nulls = df.where(~nonnull).dropDuplicates(compared)
+    keyed = df.where(nonnull)
     if not reject_conflicting:
-        wo = Window.partitionBy(*keys, group).orderBy(F.col(order_col).desc())
-        return (df.withColumn("_rn", F.row_number().over(wo))
-                .where(F.col("_rn") == 1).drop("_rn"))
+        wo = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+        return (keyed.withColumn("_rn", F.row_number().over(wo))
+                .where(F.col("_rn") == 1).drop("_rn").unionByName(nulls))
     # Sorted by drop, then row: two different rows of one drop are adjacent.
-    wo = Window.partitionBy(*keys, group).orderBy(F.col(order_col).desc(), row)
+    df = keyed
+    wo = Window.partitionBy(*keys).orderBy(F.col(order_col).desc(), row)
     prev = F.lag(F.struct(F.col(order_col).alias("d"), row.alias("r"))).over(wo)
     out = (df.withColumn("_rn", F.row_number().over(wo)).withColumn("_prev", prev)
            .withColumn("_clash", nonnull & (F.col("_prev.d") == F.col(order_col))
@@ -72,4 +76,4 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str = FILE_DAT
                    F.lit(") in drop "), F.col(order_col).cast("string"))
     return (out.where(F.when(F.col("_clash"), F.raise_error(msg))
                       .otherwise(F.col("_rn") == 1))
-            .drop("_rn", "_prev", "_clash"))
+            .drop("_rn", "_prev", "_clash").unionByName(nulls))
