@@ -118,7 +118,7 @@ def scored_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = feed_tables(spark, tables_dir)
     lake = Lakehouse(spark, "unused")
     drops = all_drops(raw)
-    v = lake.reference_versions(raw, drops[-1])
+    v = lake.dimension_versions(raw, drops[-1])
     results = lake.results_batch(raw, drops)
     scored = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
     return fold_selected(scored, ["driver_id", "race_id"], gold.SCORED_COLUMNS,

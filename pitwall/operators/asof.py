@@ -1,6 +1,6 @@
-"""As-of joins of facts to versioned reference rows.
+"""As-of joins of facts to versioned dimension rows.
 
-A fact delivered in drop D must see each reference row (race, driver, team,
+A fact delivered in drop D must see each dimension row (race, driver, team,
 circuit) as it stood after drop D: the latest delivery with ``file_date <=
 D``. Versions are turned into validity ranges ``[valid_from, valid_to)`` and
 the join is an equi-join on the id with a range filter, so every fact row
@@ -44,7 +44,7 @@ def as_of_join(facts: DataFrame, ranges: DataFrame, fact_key: str, version_key:
     """Attach ``columns`` of the version of ``version_key`` valid at ``at``.
 
     ``ranges`` comes from :func:`version_ranges` or :func:`current_versions`.
-    Reference tables are small next to facts; Spark's adaptive execution
+    Dimension tables are small next to facts; Spark's adaptive execution
     broadcasts the ranges when their measured size is under the broadcast
     threshold and otherwise sort-merges, splitting a skewed key.
     """

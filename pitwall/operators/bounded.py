@@ -22,5 +22,5 @@ def broadcast_bounded(df: DataFrame, bound_rows: int, max_rows: int = MAX_BROADC
 
 
 def row_bound(df: DataFrame) -> int:
-    """Rows of a small reference relation, counted (one cheap job)."""
+    """Rows of a small dimension relation, counted (one cheap job)."""
     return df.count()

@@ -40,9 +40,9 @@ TOP_TEN = 10
 def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
                      drivers: DataFrame, constructors: DataFrame,
                      created: Column | None = None) -> DataFrame:
-    """Join a batch of cleaned result rows to the reference rows valid at
+    """Join a batch of cleaned result rows to the dimension rows valid at
     each row's drop (J1, J2). A missing race, circuit, driver or team drops
-    the row. Reference inputs are version ranges (see ``asof``)."""
+    the row. Dimension inputs are version ranges (see ``asof``)."""
     r = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                        F.col("time").alias("race_time"), "points", "position", FILE_DATE)
     r = as_of_join(r, races, "race_id", "race_id",

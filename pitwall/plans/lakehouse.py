@@ -111,8 +111,8 @@ class Lakehouse:
                 batch = rows.where(F.col(FILE_DATE).isin(list(drops)))
                 ingest_fact(self.spark, batch, name, self.path(name), self.source)
 
-    def reference_versions(self, raw: RawFeeds, last_drop: str) -> dict[str, DataFrame]:
-        """Version ranges of the four reference feeds up to ``last_drop``."""
+    def dimension_versions(self, raw: RawFeeds, last_drop: str) -> dict[str, DataFrame]:
+        """Version ranges of the four dimension feeds up to ``last_drop``."""
         out = {}
         for name in ("races", "circuits", "drivers", "constructors"):
             fd = feed(name)
@@ -135,7 +135,7 @@ class Lakehouse:
         """
         drops = sorted(drops)
         v = {k: d.persist(StorageLevel.MEMORY_AND_DISK)
-             for k, d in self.reference_versions(raw, drops[-1]).items()}
+             for k, d in self.dimension_versions(raw, drops[-1]).items()}
         results = self.results_batch(raw, drops).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],

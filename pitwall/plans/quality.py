@@ -1,8 +1,8 @@
 """Data-quality audits over the raw feeds as delivered.
 
 Raw rows are audited with repeats included. Each audit is one or two
-aggregations per feed; reference id sets are broadcast only under the row
-bound of their (small) reference table.
+aggregations per feed; id sets of the dimension tables are broadcast only under the row
+bound of those (small) tables.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pitwall.sources.feeds import FEED_ORDER, feed
 
 FILE_DATE = "file_date"
 
-# Checked references: (table, column, referenced table, referenced column).
-REFERENCES = (
+# Checked links: (table, column, linked table, linked column).
+LINKS = (
     ("results", "raceId", "races", "raceId"),
     ("results", "driverId", "drivers", "driverId"),
     ("results", "constructorId", "constructors", "constructorId"),
@@ -44,10 +44,10 @@ NATURAL_KEYS = {
 
 
 def orphan_facts(raw: Mapping[str, DataFrame], bounds: Mapping[str, int]) -> DataFrame:
-    """Per checked reference: rows and distinct values pointing at no row of
-    the referenced table in any drop (NULL is not an orphan)."""
+    """Per checked link: rows and distinct values pointing at no row of
+    the linked table in any drop (NULL is not an orphan)."""
     parts = []
-    for table, col, ref, ref_col in REFERENCES:
+    for table, col, ref, ref_col in LINKS:
         ids = raw[ref].select(F.col(ref_col).alias("_id")).distinct()
         ids = broadcast_bounded(ids, bounds[ref])
         rows = raw[table].select(F.col(col).alias("_id")).where(F.col("_id").isNotNull())

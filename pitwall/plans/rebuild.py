@@ -15,7 +15,7 @@ from pitwall.sources.feeds import RACE_BUCKET
 
 def rebuild_presentation(lake) -> None:
     """Replace the four presentation tables from the final cleaned tables:
-    current reference details for every stored result, standings over all
+    current dimension details for every stored result, standings over all
     seasons, and every top-ten result scored once (never updated)."""
     v = {n: current_versions(lake.table(n), feed_key) for n, feed_key in (
         ("races", "race_id"), ("circuits", "circuit_id"), ("drivers", "driver_id"),

@@ -49,13 +49,13 @@ def ingest_stream(spark: SparkSession, root: str, name: str, table_path: str,
 
 
 def standings_stream(spark: SparkSession, root: str, lake: Lakehouse,
-                     reference: Mapping[str, DataFrame], checkpoint: str,
+                     dimensions: Mapping[str, DataFrame], checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Keep results, race results and standings current from a stream of
     result drops (N4): each micro-batch is ingested, then its drops go
     through the presentation jobs, re-ranking only the seasons they touch.
-    ``reference`` holds the raw reference feeds (races, circuits, drivers,
+    ``dimensions`` holds the raw dimension feeds (races, circuits, drivers,
     constructors); each drop sees them as they stood at that drop."""
     stream = stream_drops(spark, root, "results", max_files_per_trigger)
 
@@ -64,7 +64,7 @@ def standings_stream(spark: SparkSession, root: str, lake: Lakehouse,
         drops = sorted(r[0] for r in batch.select(FILE_DATE).distinct().collect())
         if drops:
             ingest_fact(batch.sparkSession, batch, "results", lake.path("results"), lake.source)
-            lake.transform({**reference, "results": batch}, drops)
+            lake.transform({**dimensions, "results": batch}, drops)
         batch.unpersist()
 
     q = (stream.writeStream.foreachBatch(apply)
