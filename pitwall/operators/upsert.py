@@ -65,7 +65,7 @@ def touched_partitions(source: DataFrame, partition_col: str) -> list:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a whole table (K1), laid out by a column if given (K2).
+    """Replace a whole table, laid out by a column if given.
 
     ``df`` must not read ``path`` itself: a static overwrite removes the old
     files before the job runs.
@@ -81,7 +81,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions present in ``df``; create the table on
-    first use; leave every other partition's files untouched (K3)."""
+    first use; leave every other partition's files untouched."""
     (df.repartition(partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by).parquet(path))
@@ -100,7 +100,7 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
            partition_by: str, *, order_col: str | None = FILE_DATE,
            rows_per_key: str = "one", check_conflicts: bool = True,
            compare_cols: Sequence[str] | None = None) -> int:
-    """Fold ``source`` into the table at ``path`` by key (K4, K5).
+    """Fold ``source`` into the table at ``path`` by key.
 
     ``source`` may hold several drops (``order_col``); they are applied in
     ascending order: per key the latest drop wins. ``rows_per_key="one"``
@@ -147,7 +147,7 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str,
                    keys: Sequence[str], partition_by: str, columns: Sequence[str],
                    update_cols: Sequence[str], *, created_col: str, updated_col: str,
                    order_col: str = FILE_DATE, now: Column | None = None) -> int:
-    """Merge with per-column actions (K6).
+    """Merge with per-column actions.
 
     On a key match only ``update_cols`` change and ``updated_col`` is set to
     ``now``; a new key is inserted with ``created_col`` = ``now`` and

@@ -41,7 +41,7 @@ def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
                      drivers: DataFrame, constructors: DataFrame,
                      created: Column | None = None) -> DataFrame:
     """Join a batch of cleaned result rows to the dimension rows valid at
-    each row's drop (J1, J2). A missing race, circuit, driver or team drops
+    each row's drop. A missing race, circuit, driver or team drops
     the row. Dimension inputs are version ranges (see ``asof``)."""
     r = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                        F.col("time").alias("race_time"), "points", "position", FILE_DATE)
@@ -64,8 +64,8 @@ def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
 def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
                 constructors: DataFrame, cutoff: int = TOP_TEN) -> DataFrame:
-    """Top-ten finishes of a batch, scored ``cutoff + 1 - position`` (F4, J3,
-    X5, X6). Circuits are not joined, so an unknown circuit keeps the row."""
+    """Top-ten finishes of a batch, scored ``cutoff + 1 - position``.
+    Circuits are not joined, so an unknown circuit keeps the row."""
     r = results.where(F.col("position").between(1, cutoff)).select(
         "race_id", "driver_id", "constructor_id", "position", "points", FILE_DATE)
     r = as_of_join(r, races, "race_id", "race_id", ["race_year"], prefix="r_")
@@ -81,8 +81,8 @@ def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
 
 
 def touched_seasons(batch_rows: DataFrame) -> DataFrame:
-    """Seasons a batch touches (A2), as a small relation for a semi-join
-    (J5) instead of a list collected to the driver."""
+    """Seasons a batch touches, as a small relation for a semi-join
+    instead of a list collected to the driver."""
     return batch_rows.select("race_year").distinct()
 
 
@@ -150,7 +150,7 @@ def rank_recomputes(live: DataFrame, group_cols: Sequence[str], name_col: str) -
 
 
 def standings_full(race_results: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Standings over every season of a race-results table (A3, A4, W1)."""
+    """Standings over every season of a race-results table."""
     g = (race_results.groupBy("race_year", *group_cols)
          .agg(F.sum("points").alias("total_points"),
               F.count_if(F.col("position") == 1).alias("win")))
@@ -169,8 +169,8 @@ def latest_race_results(rows: DataFrame) -> DataFrame:
 def dominance(scored: DataFrame, name_col: str, min_races: int,
               years: tuple[int, int] | None = None) -> DataFrame:
     """Count, total and mean score per name over scored finishes, keeping
-    names with at least ``min_races`` finishes, best mean first (F5, A5, F6,
-    O2). ``total_races`` counts top-ten finishes, not starts."""
+    names with at least ``min_races`` finishes, best mean first.
+    ``total_races`` counts top-ten finishes, not starts."""
     df = scored
     if years is not None:
         df = df.where(F.col("race_year").between(years[0], years[1]))
@@ -183,7 +183,7 @@ def dominance(scored: DataFrame, name_col: str, min_races: int,
 
 
 def classification(race_results: DataFrame, year: int, race_name: str) -> DataFrame:
-    """One race's presentation rows, best points first (F2, O1)."""
+    """One race's presentation rows, best points first."""
     return (race_results.where((F.col("race_year") == year)
                                & (F.col("race_name") == race_name))
             .orderBy(F.col("points").desc()))

@@ -56,7 +56,7 @@ class Lakehouse:
         return f"{self.root}/_log/completed_drops"
 
     def table(self, name: str) -> DataFrame | None:
-        """A stored table by location (S9), without its layout column when
+        """A stored table by location, without its layout column when
         that column is not part of the table."""
         df = read_table(self.spark, self.path(name))
         if df is None:
@@ -99,7 +99,7 @@ class Lakehouse:
 
     # -- jobs ------------------------------------------------------------
     def ingest(self, raw: RawFeeds, drops: Sequence[str]) -> None:
-        """The eight ingestion jobs for a batch of drops (E1-E8)."""
+        """The eight ingestion jobs for a batch of drops."""
         drops = sorted(drops)
         last = drops[-1]
         for name in FEED_ORDER:
@@ -128,7 +128,7 @@ class Lakehouse:
                      self.source)
 
     def transform(self, raw: RawFeeds, drops: Sequence[str]) -> None:
-        """The four presentation jobs for a batch of drops (G1-G4).
+        """The four presentation jobs for a batch of drops.
 
         Standings are computed before race results are rewritten, since they
         read the race results stored before the batch.

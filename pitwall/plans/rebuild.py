@@ -46,7 +46,7 @@ def rebuild_presentation(lake) -> None:
 
 def replace_races(spark: SparkSession, raw_laps: DataFrame, path: str) -> None:
     """Apply lap-time drops in order, each replacing the races it contains
-    as a whole (K3 at race granularity); exact repeats within a drop once."""
+    as a whole; exact repeats within a drop once."""
     laps = raw_laps.repartition("raceId")
     laps = lowest_per_key(laps, ["raceId", "driverId", "lap", "file_date"], ["position"])
     rows = laps.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),

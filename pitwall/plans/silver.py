@@ -115,9 +115,9 @@ def silver_view(fd_name: str, raw: DataFrame, last_drop: str | None = None,
 
 def ingest_dimension(spark: SparkSession, raw: DataFrame, fd_name: str, path: str,
                      last_drop: str | None = None, source: str = DEFAULT_SOURCE) -> None:
-    """Replace a dimension table by its snapshot as of ``last_drop``
-    (E1-E4). The snapshot is built from the raw drops, never from the table
-    being replaced."""
+    """Replace a dimension table by its snapshot as of ``last_drop``. The
+    snapshot is built from the raw drops, never from the table being
+    replaced."""
     fd = feed(fd_name)
     snap = clean(fd, dimension_snapshot(fd, raw, last_drop), source)
     overwrite_table(snap, path, fd.partition)
@@ -125,8 +125,8 @@ def ingest_dimension(spark: SparkSession, raw: DataFrame, fd_name: str, path: st
 
 def ingest_fact(spark: SparkSession, raw_batch: DataFrame, fd_name: str, path: str,
                 source: str = DEFAULT_SOURCE, width: int = RACE_BUCKET_WIDTH) -> int:
-    """Fold a batch of drops of a fact feed into its table by upsert
-    (E5-E8). The first load creates the table laid out by race bucket."""
+    """Fold a batch of drops of a fact feed into its table by upsert. The
+    first load creates the table laid out by race bucket."""
     fd = feed(fd_name)
     batch = clean(fd, reduce_drop(fd, raw_batch.repartition("raceId")), source, width)
     return upsert(spark, batch, path, list(fd.keys), RACE_BUCKET,

@@ -32,7 +32,7 @@ def utc_midnight(date: str | Column) -> Column:
 
 
 def with_batch_window(df: DataFrame, ts_col: str) -> DataFrame:
-    """Add the weekly window of ``ts_col`` and its label, the end date (N1)."""
+    """Add the weekly window of ``ts_col`` and its label, the end date."""
     w = F.window(F.col(ts_col), WEEK, WEEK, WINDOW_OFFSET)
     return (df.withColumn("_w", w)
             .withColumn("window_start", F.col("_w.start"))
@@ -53,7 +53,7 @@ def weekly_race_windows(races: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def available_drops(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Every Sunday from the first to the last drop: whether a drop landed
-    and which feeds it holds (N2)."""
+    and which feeds it holds."""
     seen = None
     for name in FEED_ORDER:
         d = raw[name].select(FILE_DATE).distinct().withColumn("feed", F.lit(name))

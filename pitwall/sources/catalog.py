@@ -35,7 +35,7 @@ def _quote(text: str) -> str:
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a namespace if absent, optionally at a location (D1)."""
+    """Create a namespace if absent, optionally at a location."""
     sql = f"CREATE DATABASE IF NOT EXISTS {_ident(name)}"
     if location:
         sql += f" LOCATION {_quote(location)}"
@@ -44,8 +44,8 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 def register_external(spark: SparkSession, name: str, ddl: str, fmt: str, path: str,
                       options: dict[str, str] | None = None, replace: bool = True) -> None:
-    """An SQL table over existing files (D2, D3); with ``replace`` an earlier
-    definition is dropped first (D4). The files are never touched."""
+    """An SQL table over existing files; with ``replace`` an earlier
+    definition is dropped first. The files are never touched."""
     if fmt not in ("csv", "json", "parquet"):
         raise ValueError(f"unsupported format {fmt!r}")
     name = _ident(name)
@@ -57,7 +57,7 @@ def register_external(spark: SparkSession, name: str, ddl: str, fmt: str, path:
 
 
 def ensure_table(spark: SparkSession, name: str, ddl: str, location: str | None = None) -> None:
-    """An empty Parquet table with declared types, created if absent (D5)."""
+    """An empty Parquet table with declared types, created if absent."""
     sql = f"CREATE TABLE IF NOT EXISTS {_ident(name)} ({ddl}) USING parquet"
     if location:
         sql += f" LOCATION {_quote(location)}"
@@ -65,16 +65,16 @@ def ensure_table(spark: SparkSession, name: str, ddl: str, location: str | None
 
 
 def describe(spark: SparkSession, name: str) -> DataFrame:
-    """Columns and types of a table or view as rows (D7)."""
+    """Columns and types of a table or view as rows."""
     d = spark.sql(f"DESCRIBE TABLE {_ident(name)}")
     return d.where(~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
 
 
 def register_raw_drop(spark: SparkSession, tables_dir: str, drop: str,
                       database: str = "raw", location: str | None = None) -> list[str]:
-    """Expose the eight feeds of one drop to SQL as ``<database>.<feed>``
-    (E9): an external table over each feed table, and a view of that
-    table's rows of ``drop`` under the raw names and declared types."""
+    """Expose the eight feeds of one drop to SQL as ``<database>.<feed>``:
+    an external table over each feed table, and a view of that table's rows
+    of ``drop`` under the raw names and declared types."""
     drop = _drop_date(drop)
     ensure_database(spark, database, location)
     names = []
@@ -101,6 +101,6 @@ def raw_row_counts(spark: SparkSession, database: str = "raw") -> DataFrame:
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text (S2): whole numbers in plain decimal, dates as
+    """Every column as text: whole numbers in plain decimal, dates as
     ``yyyy-MM-dd``, text unchanged, NULL stays NULL."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

@@ -33,7 +33,7 @@ def ingest_stream(spark: SparkSession, root: str, name: str, table_path: str,
                   checkpoint: str, source: str = DEFAULT_SOURCE,
                   max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
-    """Fold a fact feed's drops into its cleaned table as they land (N3).
+    """Fold a fact feed's drops into its cleaned table as they land.
 
     With ``available_now`` the stream consumes everything landed so far and
     stops, which suits a scheduled catch-up; otherwise it keeps running."""
@@ -53,7 +53,7 @@ def standings_stream(spark: SparkSession, root: str, lake: Lakehouse,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     """Keep results, race results and standings current from a stream of
-    result drops (N4): each micro-batch is ingested, then its drops go
+    result drops: each micro-batch is ingested, then its drops go
     through the presentation jobs, re-ranking only the seasons they touch.
     ``dimensions`` holds the raw dimension feeds (races, circuits, drivers,
     constructors); each drop sees them as they stood at that drop."""
