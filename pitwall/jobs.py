@@ -81,15 +81,14 @@ ingest_qualifying = partial(ingest, name="qualifying")
 
 def presentation_lake(spark: SparkSession, tables_dir: str,
                       source: str = DEFAULT_SOURCE) -> Lakehouse:
-    """Maintain the four presentation tables over every drop: the first drop
-    creates them, then the backlog is folded in as one batch."""
+    """Maintain the four presentation tables over every drop: the whole
+    backlog is folded in as one batch, which creates the tables and leaves
+    them as processing the drops one by one would."""
     raw = feed_tables(spark, tables_dir)
     lake = new_lakehouse(spark, "presentation", source)
     drops = all_drops(raw)
     if drops:
-        lake.transform(raw, drops[:1])
-    if len(drops) > 1:
-        lake.transform(raw, drops[1:])
+        lake.transform(raw, drops)
     return lake
 
 

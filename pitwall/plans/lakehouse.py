@@ -15,6 +15,7 @@ over feed tables or over drop folders.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,20 @@ ALL_TABLES = FEED_ORDER + GOLD_TABLES
 
 RawFeeds = Mapping[str, DataFrame] | Callable[[str], DataFrame]
 
+# Independent jobs (the eight loads, the standings tables) are submitted
+# together, so their stages share the cluster instead of queueing.
+PARALLEL_JOBS = 4
+
+
+def run_together(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_JOBS) -> list:
+    """Run independent Spark jobs concurrently from one application and
+    return their results in order; the first failure is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
 
 def _raw(raw: RawFeeds, name: str) -> DataFrame:
     return raw(name) if callable(raw) else raw[name]
@@ -74,10 +89,10 @@ class Lakehouse:
     def row_counts(self, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
         """One row per stored table: its name and row count. Counts come
         from a single aggregation per table."""
-        rows = []
-        for t in tables:
+        def count(t):
             df = self.table(t)
-            rows.append((t, 0 if df is None else df.count()))
+            return (t, 0 if df is None else df.count())
+        rows = run_together([lambda t=t: count(t) for t in tables])
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     # -- the completed-drops log ---------------------------------------
@@ -102,7 +117,8 @@ class Lakehouse:
         """The eight ingestion jobs for a batch of drops."""
         drops = sorted(drops)
         last = drops[-1]
-        for name in FEED_ORDER:
+
+        def load(name):
             fd = feed(name)
             rows = _raw(raw, name)
             if fd.kind == "dimension":
@@ -110,6 +126,10 @@ class Lakehouse:
             else:
                 batch = rows.where(F.col(FILE_DATE).isin(list(drops)))
                 ingest_fact(self.spark, batch, name, self.path(name), self.source)
+        # Largest feeds first, so they start before the small ones.
+        order = ["lap_times", "results", "qualifying", "pit_stops",
+                 "races", "drivers", "constructors", "circuits"]
+        run_together([lambda n=n: load(n) for n in order])
 
     def dimension_versions(self, raw: RawFeeds, last_drop: str) -> dict[str, DataFrame]:
         """Version ranges of the four dimension feeds up to ``last_drop``."""
@@ -144,22 +164,31 @@ class Lakehouse:
             stored_rr = self.table("race_results")
             live = gold.current_rows(stored_rr, rr, ["driver_nationality", "team"])
             live = live.persist(StorageLevel.MEMORY_AND_DISK)
-            for name, cols, name_col in (
-                    ("driver_standings", ["driver_name", "driver_nationality"], "driver_name"),
-                    ("constructor_standings", ["team"], "team")):
+
+            def standings(name, cols, name_col):
                 rows = gold.rank_recomputes(live, cols, name_col)
                 upsert(self.spark, rows.select(*self.columns(name)), self.path(name),
                        ["race_year", name_col], "race_year", order_col=None,
                        rows_per_key="all")
+
+            def scored():
+                rows = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
+                merge_selected(self.spark, rows, self.path("calculated_race_results"),
+                               ["driver_id", "race_id"], RACE_BUCKET,
+                               gold.SCORED_COLUMNS + [RACE_BUCKET], gold.SCORED_UPDATES,
+                               created_col="created_date", updated_col="updated_date")
+
+            # Both standings read the race results stored before the batch,
+            # so they finish before race results are rewritten.
+            run_together([
+                lambda: standings("driver_standings", ["driver_name", "driver_nationality"],
+                                  "driver_name"),
+                lambda: standings("constructor_standings", ["team"], "team"),
+                scored])
             live.unpersist()
             upsert(self.spark, rr.withColumn(RACE_BUCKET, race_bucket("race_id")),
                    self.path("race_results"), ["race_id", "driver_name"], RACE_BUCKET,
                    rows_per_key="all")
-            scored = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
-            merge_selected(self.spark, scored, self.path("calculated_race_results"),
-                           ["driver_id", "race_id"], RACE_BUCKET,
-                           gold.SCORED_COLUMNS + [RACE_BUCKET], gold.SCORED_UPDATES,
-                           created_col="created_date", updated_col="updated_date")
             rr.unpersist()
         finally:
             results.unpersist()
