@@ -202,3 +202,49 @@ def results_lap_reconciliation(results: DataFrame, laps: DataFrame) -> DataFrame
     return (r.withColumn("issue", issue).where(F.col("issue").isNotNull())
             .select("result_id", "race_id", "driver_id", "laps", "lap_rows", "milliseconds",
                     "lap_ms_sum", "issue"))
+
+
+# Reference SQL over the raw feed tables (views named like the feeds), for
+# checking the jobs above with another engine. The cleaned lap table: per
+# race, car and lap, the row of the latest drop.
+CLEANED_LAPS_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds
+FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, lap
+                                   ORDER BY file_date DESC) AS rn
+      FROM lap_times) AS t
+WHERE rn = 1
+"""
+
+LAP_TIME_STATS_SQL = f"""
+WITH laps AS ({CLEANED_LAPS_SQL})
+SELECT race_id, driver_id, count(*) AS laps, min(milliseconds) AS best_ms,
+       avg(milliseconds) AS mean_ms,
+       CAST(quantile_cont(milliseconds, 0.5) AS DOUBLE) AS median_ms,
+       CAST(sum(milliseconds) AS BIGINT) AS total_ms
+FROM laps GROUP BY race_id, driver_id
+"""
+
+FASTEST_LAP_PER_RACE_SQL = f"""
+WITH laps AS ({CLEANED_LAPS_SQL})
+SELECT race_id, driver_id, lap, milliseconds, time
+FROM (SELECT *, min(milliseconds) OVER (PARTITION BY race_id) AS best FROM laps) AS t
+WHERE milliseconds = best
+"""
+
+LAPS_LED_SQL = f"""
+WITH laps AS ({CLEANED_LAPS_SQL})
+SELECT race_id, driver_id, count(*) AS laps_led
+FROM laps WHERE position = 1 GROUP BY race_id, driver_id
+"""
+
+PIT_STOP_SUMMARY_SQL = """
+WITH stops AS (
+  SELECT raceId AS race_id, driverId AS driver_id, stop, lap, milliseconds
+  FROM (SELECT *, row_number() OVER (PARTITION BY raceId, driverId, stop
+                                     ORDER BY file_date DESC) AS rn
+        FROM pit_stops WHERE driverId IS NOT NULL) AS t
+  WHERE rn = 1)
+SELECT race_id, driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_pit_ms,
+       min(milliseconds) AS fastest_stop_ms, max(lap) AS last_stop_lap
+FROM stops GROUP BY race_id, driver_id
+"""

@@ -237,3 +237,21 @@ def late_corrections(results_by_drop: DataFrame) -> DataFrame:
                     F.col("_l.position").alias("last_position"),
                     F.col("_f.points").alias("first_points"),
                     F.col("_l.points").alias("last_points")))
+
+
+# Reference SQL over the raw feed tables (views named like the feeds).
+ORPHAN_FACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS orphan_rows, "
+    f"count(DISTINCT {c}) AS orphan_ids FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {rc} FROM {r} WHERE {rc} IS NOT NULL)"
+    for t, c, r, rc in LINKS)
+
+RACE_CALENDAR_CHANGES_SQL = """
+WITH per_drop AS (SELECT DISTINCT ON (raceId, file_date) raceId, file_date, date, time
+                  FROM races ORDER BY raceId, file_date)
+SELECT raceId AS race_id, count(*) AS deliveries, min(file_date) AS first_file_date,
+       max(file_date) AS last_file_date, arg_min(date, file_date) AS first_date,
+       arg_min(time, file_date) AS first_time, arg_max(date, file_date) AS last_date,
+       arg_max(time, file_date) AS last_time
+FROM per_drop GROUP BY raceId HAVING count(*) >= 2
+"""

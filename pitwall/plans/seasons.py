@@ -312,3 +312,33 @@ def championship_clinch(results: DataFrame, calendar: DataFrame,
             .select("race_year", "champion_id", "champion_points", "rounds",
                     F.coalesce("clinch_round", "rounds").alias("clinch_round"),
                     (F.col("rounds") - F.coalesce("clinch_round", "rounds")).alias("rounds_to_spare")))
+
+
+# Reference SQL over the raw feed tables (views named like the feeds). The
+# cleaned results: per drop, race and driver the lowest result id; then per
+# result the latest drop's version.
+CLEANED_RESULTS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) AS rn2
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId
+                                     ORDER BY resultId) AS rn1
+        FROM results) AS a
+  WHERE rn1 = 1) AS b
+WHERE rn2 = 1
+"""
+
+GRID_TO_FINISH_GAIN_SQL = f"""
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, grid, position,
+       grid - position AS gain
+FROM ({CLEANED_RESULTS_SQL}) AS r
+WHERE grid > 0 AND position IS NOT NULL
+"""
+
+SEASON_CALENDAR_SQL = """
+SELECT year AS race_year, count(*) AS races, min(date) AS first_race, max(date) AS last_race,
+       count(DISTINCT circuitId) AS circuits
+FROM (SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY file_date DESC) AS rn
+      FROM races) AS r
+WHERE rn = 1
+GROUP BY year
+"""
