@@ -161,7 +161,7 @@ class Lakehouse:
             rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],
                                        v["constructors"])
             rr = rr.persist(StorageLevel.MEMORY_AND_DISK)
-            stored_rr = self.table("race_results")
+            stored_rr = self.touched_race_results(rr, v["races"])
             live = gold.current_rows(stored_rr, rr, ["driver_nationality", "team"])
             live = live.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -195,6 +195,22 @@ class Lakehouse:
             for d in v.values():
                 d.unpersist()
 
+    def touched_race_results(self, batch_rows: DataFrame, races: DataFrame) -> DataFrame | None:
+        """Stored race results of the seasons a batch touches, reading only
+        the race-bucket folders that hold races of those seasons (a short
+        list: a season's races span few buckets)."""
+        path = self.path("race_results")
+        stored = read_table(self.spark, path)
+        if stored is None:
+            return None
+        seasons = batch_rows.select("race_year").distinct()
+        buckets = [r[0] for r in races.join(F.broadcast(seasons), "race_year", "left_semi")
+                   .select(race_bucket("race_id").alias("b")).distinct().collect()]
+        if not buckets:
+            return stored.select(*self.columns("race_results")).limit(0)
+        return (stored.where(F.col(RACE_BUCKET).isin(buckets))
+                .select(*self.columns("race_results")))
+
     def process_batch(self, raw: RawFeeds, drops: Sequence[str]) -> bool:
         """One drop, or several in date order, from raw feeds to the four
         presentation tables. Drops with no rows in any feed are skipped;
