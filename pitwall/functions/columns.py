@@ -24,12 +24,13 @@ def full_name(first: str | Column, last: str | Column) -> Column:
 
 
 def race_timestamp(date: str | Column, time: str | Column) -> Column:
-    """Race start from a DATE and an ``HH:mm:ss`` text, read in the session
-    time zone. NULL, without error, for a NULL, ``\\N`` or malformed time."""
+    """Race start from a DATE and an ``HH:mm:ss`` text, read as UTC. NULL,
+    without error, for a NULL, ``\\N`` or malformed time."""
     t = col_(time)
-    text = F.concat(F.date_format(col_(date), "yyyy-MM-dd"), F.lit(" "), t)
+    # Read as UTC whatever the session time zone: the text carries "Z".
+    text = F.concat(col_(date).cast("string"), F.lit(" "), t, F.lit("Z"))
     return F.when(t.rlike(HH_MM_SS),
-                  F.try_to_timestamp(text, F.lit(RACE_TIME_FORMAT)))
+                  F.try_to_timestamp(text, F.lit(RACE_TIME_FORMAT + "XXX")))
 
 
 def position_score(position: str | Column, cutoff: int = 10) -> Column:
