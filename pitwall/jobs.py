@@ -340,6 +340,18 @@ def standings_after_each_round(spark: SparkSession, tables_dir: str) -> DataFram
                                               row_bound(spark, tables_dir, "races"))
 
 
+def constructor_standings_after_each_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.constructor_standings_after_each_round(
+        _results(spark, tables_dir), calendar(spark, tables_dir),
+        row_bound(spark, tables_dir, "races"))
+
+
+def driver_circuit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.driver_circuit_record(_results(spark, tables_dir), calendar(spark, tables_dir))
+
+
 def championship_clinch(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import seasons
     return seasons.championship_clinch(_results(spark, tables_dir), calendar(spark, tables_dir),

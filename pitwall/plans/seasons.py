@@ -178,23 +178,23 @@ def approx_distinct_drivers(results: DataFrame, calendar: DataFrame, rsd: float
 
 
 def cumulative_by_round(results: DataFrame, calendar: DataFrame,
-                        races_bound: int | None = None) -> DataFrame:
-    """Per season, round and driver seen by then: cumulative points and wins
-    over the season's races up to that round."""
+                        races_bound: int | None = None, who: str = "driver_id") -> DataFrame:
+    """Per season, round and entrant (``who``: driver or team) seen by then:
+    cumulative points and wins over the season's races up to that round."""
     r = known_races(results, calendar, cols=("race_year", "round"))
-    per_round = (r.groupBy("race_year", "round", "driver_id")
+    per_round = (r.groupBy("race_year", "round", who)
                  .agg(F.sum("points").cast("double").alias("_p"),
                       F.count_if(F.col("position") == 1).alias("_w")))
-    first = per_round.groupBy("race_year", "driver_id").agg(F.min("round").alias("_first"))
+    first = per_round.groupBy("race_year", who).agg(F.min("round").alias("_first"))
     rounds = calendar.select("race_year", "round").distinct()
     if races_bound is not None:
         rounds = broadcast_bounded(rounds, races_bound)
     grid = (first.join(rounds, "race_year").where(F.col("round") >= F.col("_first"))
-            .select("race_year", "round", "driver_id"))
-    g = grid.join(per_round, ["race_year", "round", "driver_id"], "left")
-    w = (Window.partitionBy("race_year", "driver_id").orderBy("round")
+            .select("race_year", "round", who))
+    g = grid.join(per_round, ["race_year", "round", who], "left")
+    w = (Window.partitionBy("race_year", who).orderBy("round")
          .rowsBetween(Window.unboundedPreceding, 0))
-    return g.select("race_year", "round", "driver_id",
+    return g.select("race_year", "round", who,
                     F.coalesce(F.sum("_p").over(w), F.lit(0.0)).alias("cumulative_points"),
                     F.coalesce(F.sum("_w").over(w), F.lit(0)).cast("bigint").alias("cumulative_wins"))
 
@@ -208,6 +208,30 @@ def standings_after_each_round(results: DataFrame, calendar: DataFrame,
     return c.withColumn("rank", F.rank().over(w))
 
 
+def constructor_standings_after_each_round(results: DataFrame, calendar: DataFrame,
+                                           races_bound: int | None = None) -> DataFrame:
+    """Team standings as they stood after every round of every season:
+    cumulative points and wins of all the team's cars, and rank."""
+    c = cumulative_by_round(results, calendar, races_bound, who="constructor_id")
+    w = Window.partitionBy("race_year", "round").orderBy(
+        F.col("cumulative_points").desc(), F.col("cumulative_wins").desc())
+    return c.withColumn("rank", F.rank().over(w))
+
+
+def driver_circuit_record(results: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each driver's record at each circuit: starts, wins, podiums, best
+    and mean classified finish, points. Partial aggregation per (driver,
+    circuit), so a driver with many starts costs no more than others."""
+    r = known_races(results, calendar, cols=("circuit_id",))
+    return (r.groupBy("driver_id", "circuit_id")
+            .agg(F.count(F.lit(1)).alias("starts"),
+                 F.count_if(F.col("position") == 1).alias("wins"),
+                 F.count_if(F.col("position").between(1, 3)).alias("podiums"),
+                 F.min("position").alias("best_finish"),
+                 F.avg("position").alias("mean_finish"),
+                 F.sum("points").cast("double").alias("points")))
+
+
 def teammate_head_to_head(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """For teammate pairs per season: shared races and who finished ahead.
     Pairs come from a self-join within (race, team), a group of a few cars."""
