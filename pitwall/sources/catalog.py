@@ -104,3 +104,11 @@ def as_text(df: DataFrame) -> DataFrame:
     """Every column as text: whole numbers in plain decimal, dates as
     ``yyyy-MM-dd``, text unchanged, NULL stays NULL."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
+def view(spark: SparkSession, name: str, query: str, file_date: str) -> DataFrame:
+    """Name a query that takes the drop date as the bound parameter
+    ``:file_date`` (never pasted into the text) as a temporary view."""
+    df = spark.sql(query, args={"file_date": _drop_date(file_date)})
+    df.createOrReplaceTempView(_ident(name))
+    return df

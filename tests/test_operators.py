@@ -182,3 +182,12 @@ def test_race_timestamp_parsing(spark):
                                "d date, t string")
     got = [r.ts for r in df.select(race_timestamp("d", "t").alias("ts")).collect()]
     assert got == [dt.datetime(2021, 3, 28, 15, 0), None, None, None, None]
+
+
+def test_catalog_view_binds_the_drop(spark):
+    from pitwall.sources.catalog import view
+    spark.createDataFrame([(1, D1), (2, D2)], "id int, file_date string").createOrReplaceTempView("drops_t")
+    df = view(spark, "one_drop", "SELECT id FROM drops_t WHERE file_date = :file_date", D2)
+    assert [r.id for r in spark.table("one_drop").collect()] == [2] and df.count() == 1
+    with pytest.raises(ValueError):
+        view(spark, "bad", "SELECT 1", "2021-3-1' OR '1'='1")
