@@ -19,8 +19,3 @@ def broadcast_bounded(df: DataFrame, bound_rows: int, max_rows: int = MAX_BROADC
     """``df`` marked for broadcast when ``bound_rows`` (an upper bound of its
     rows) is at most ``max_rows``; otherwise ``df`` unchanged."""
     return F.broadcast(df) if bound_rows <= max_rows else df
-
-
-def row_bound(df: DataFrame) -> int:
-    """Rows of a small dimension relation, counted (one cheap job)."""
-    return df.count()

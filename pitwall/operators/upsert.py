@@ -47,10 +47,6 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         raise
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return read_table(spark, path) is not None
-
-
 def _partition_filter(col: str, values: list) -> Column:
     present = [v for v in values if v is not None]
     cond = F.col(col).isin(present) if present else F.lit(False)

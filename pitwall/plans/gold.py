@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_day, position_score, truncate_points
 from pitwall.operators.asof import as_of_join
-from pitwall.operators.dedupe import all_not_null, latest_per_key
+from pitwall.operators.dedupe import all_not_null
 from pitwall.plans.silver import race_bucket
 
 FILE_DATE = "file_date"
@@ -159,13 +159,6 @@ def standings_full(race_results: DataFrame, group_cols: Sequence[str]) -> DataFr
     return g.withColumn("rank", F.rank().over(w))
 
 
-def latest_race_results(rows: DataFrame) -> DataFrame:
-    """Race results that a drop-by-drop upsert on (race_id, driver_name)
-    leaves: per non-NULL key all rows of its latest drop; every NULL-name
-    row."""
-    return latest_per_key(rows, ["race_id", "driver_name"], all_rows_of_latest=True)
-
-
 def dominance(scored: DataFrame, name_col: str, min_races: int,
               years: tuple[int, int] | None = None) -> DataFrame:
     """Count, total and mean score per name over scored finishes, keeping

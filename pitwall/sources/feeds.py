@@ -8,7 +8,7 @@ so one feed is added or changed in one place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -45,7 +45,6 @@ class Feed:
     file_format: str = "json"
     # Path of the feed inside a drop folder.
     file_path: str = ""
-    extra: dict = field(default_factory=dict)
 
     @property
     def raw_columns(self) -> list[str]:

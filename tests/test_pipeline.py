@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.sources.feeds import FEED_ORDER

@@ -8,7 +8,7 @@ import pytest
 
 from pitwall import jobs
 from pitwall.sources.feeds import FEED_ORDER, FEEDS
-from tests.helpers import frame_bag, latest, raw, silver_pits, silver_results, spark_bag
+from tests.helpers import frame_bag, latest, raw, silver_results, spark_bag
 
 NATURAL = {"circuits": ["circuitId"], "races": ["raceId"], "constructors": ["constructorId"],
            "drivers": ["driverId"], "results": ["raceId", "driverId"], "qualifying": ["qualifyId"],
