@@ -295,7 +295,8 @@ def circuit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import seasons
     return seasons.driver_career_summary(_results(spark, tables_dir), calendar(spark, tables_dir),
-                                         silver(spark, tables_dir, "drivers"))
+                                         silver(spark, tables_dir, "drivers"),
+                                         row_bound(spark, tables_dir, "drivers"))
 
 
 def constructor_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -546,9 +547,7 @@ def replay_latest_drop(spark: SparkSession, tables_dir: str,
     raw = feed_tables(spark, tables_dir)
     lake = new_lakehouse(spark, "replay", source)
     drops = all_drops(raw)
-    lake.process_batch(raw, drops[:1])
-    if len(drops) > 1:
-        lake.process_batch(raw, drops[1:])
+    lake.process_batch(raw, drops)
     lake.process_batch(raw, drops[-1:])
     return lake.table("race_results")
 
@@ -606,10 +605,13 @@ def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def finish_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import models
     return models.finish_classifier(_results(spark, tables_dir), calendar(spark, tables_dir),
-                                    silver(spark, tables_dir, "qualifying"))
+                                    silver(spark, tables_dir, "qualifying"),
+                                    row_bound(spark, tables_dir, "drivers"))
 
 
 def lap_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import models
     return models.lap_time_model(_laps(spark, tables_dir), calendar(spark, tables_dir),
-                                 _pits(spark, tables_dir))
+                                 _pits(spark, tables_dir),
+                                 drivers_bound=row_bound(spark, tables_dir, "drivers"),
+                                 races_bound=row_bound(spark, tables_dir, "races"))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from pitwall.operators.asof import version_ranges
+from pitwall.operators.bounded import broadcast_bounded
 from pitwall.operators.upsert import merge_selected, read_table, upsert
 from pitwall.plans import gold
 from pitwall.plans.silver import (DEFAULT_SOURCE, clean, ingest_dimension, ingest_fact,
@@ -154,8 +155,12 @@ class Lakehouse:
         read the race results stored before the batch.
         """
         drops = sorted(drops)
-        v = {k: d.persist(StorageLevel.MEMORY_AND_DISK)
-             for k, d in self.dimension_versions(raw, drops[-1]).items()}
+        cached = {k: d.persist(StorageLevel.MEMORY_AND_DISK)
+                  for k, d in self.dimension_versions(raw, drops[-1]).items()}
+        # Dimension versions are few next to results; broadcast each under
+        # its counted size so a driver with many results is never gathered
+        # by a shuffle on driver id.
+        v = {k: broadcast_bounded(d, d.count()) for k, d in cached.items()}
         results = self.results_batch(raw, drops).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],
@@ -192,7 +197,7 @@ class Lakehouse:
             rr.unpersist()
         finally:
             results.unpersist()
-            for d in v.values():
+            for d in cached.values():
                 d.unpersist()
 
     def touched_race_results(self, batch_rows: DataFrame, races: DataFrame) -> DataFrame | None:

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_text_ms
+from pitwall.operators.bounded import broadcast_bounded
+
+# Seasons a driver's history can span (bounds the per-driver-season table).
+MAX_SEASONS = 100
 
 
 def _held_out(race_id: str = "race_id", folds: int = 5) -> F.Column:
@@ -41,8 +45,13 @@ def driver_history(results: DataFrame, calendar: DataFrame) -> DataFrame:
         (F.sum("_classified").over(w) / F.sum("_starts").over(w)).alias("prior_finish_rate"))
 
 
-def finish_features(results: DataFrame, calendar: DataFrame, qualifying: DataFrame) -> DataFrame:
+def finish_features(results: DataFrame, calendar: DataFrame, qualifying: DataFrame,
+                    drivers_bound: int | None = None) -> DataFrame:
     hist = driver_history(results, calendar)
+    if drivers_bound is not None:
+        # One row per driver and season: broadcast, so the results of a
+        # driver with many starts are never gathered by a shuffle.
+        hist = broadcast_bounded(hist, drivers_bound * MAX_SEASONS)
     quali = (qualifying.groupBy("race_id", "driver_id")
              .agg(F.min("position").alias("quali_position"),
                   F.min(F.least(lap_text_ms("q1"), lap_text_ms("q2"), lap_text_ms("q3")))
@@ -65,13 +74,15 @@ def finish_features(results: DataFrame, calendar: DataFrame, qualifying: DataFra
         F.col("position").isNotNull().cast("double").alias("label"))
 
 
-def finish_classifier(results: DataFrame, calendar: DataFrame, qualifying: DataFrame) -> DataFrame:
+def finish_classifier(results: DataFrame, calendar: DataFrame, qualifying: DataFrame,
+                      drivers_bound: int | None = None) -> DataFrame:
     """Fit a logistic model of "classified at the finish" on four races in
-    five and score the held-out fifth. Returns one row per held-out result:
-    the truth, the predicted probability and the predicted class."""
-    data = finish_features(results, calendar, qualifying).withColumn("_test", _held_out())
+    five and score every result. Returns one row per result: the truth, the
+    predicted probability and class, and whether its race was held out of
+    training (accuracy is judged on those)."""
+    data = (finish_features(results, calendar, qualifying, drivers_bound)
+            .withColumn("_test", _held_out()))
     train = data.where(~F.col("_test"))
-    test = data.where(F.col("_test"))
     stages = [
         StringIndexer(inputCols=["circuit", "team"], outputCols=["_ci", "_ti"],
                       handleInvalid="keep"),
@@ -82,11 +93,12 @@ def finish_classifier(results: DataFrame, calendar: DataFrame, qualifying: DataF
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+    scored = model.transform(data)
     return scored.select("result_id", "race_id", "driver_id", "race_year",
                          (F.col("label") == 1.0).alias("classified"),
                          vector_to_array("probability")[1].alias("probability"),
-                         (F.col("prediction") == 1.0).alias("predicted"))
+                         (F.col("prediction") == 1.0).alias("predicted"),
+                         F.col("_test").alias("held_out"))
 
 
 def lap_features(laps: DataFrame, calendar: DataFrame, pits: DataFrame) -> DataFrame:
@@ -108,7 +120,8 @@ def lap_features(laps: DataFrame, calendar: DataFrame, pits: DataFrame) -> DataF
 
 
 def lap_time_model(laps: DataFrame, calendar: DataFrame, pits: DataFrame,
-                   unusual_ratio: float = 1.5) -> DataFrame:
+                   unusual_ratio: float = 1.5, drivers_bound: int | None = None,
+                   races_bound: int | None = None) -> DataFrame:
     """Learn expected lap time and flag unusual laps.
 
     log(lap time) = circuit-season pace (approximate median, a mergeable
@@ -122,12 +135,16 @@ def lap_time_model(laps: DataFrame, calendar: DataFrame, pits: DataFrame,
     train = f.where(~F.col("_test"))
     pace = (train.groupBy("circuit_id", "race_year")
             .agg(F.percentile_approx("_y", 0.5, 1000).alias("_pace")))
+    if races_bound is not None:
+        pace = broadcast_bounded(pace, races_bound)
     f = f.join(pace, ["circuit_id", "race_year"], "left")
     overall = train.agg(F.percentile_approx("_y", 0.5, 1000)).first()[0]
     f = f.withColumn("_pace", F.coalesce("_pace", F.lit(overall)))
     clean_train = f.where(~F.col("_test") & (F.col("_y") - F.col("_pace") < F.log(F.lit(1.3))))
     driver = (clean_train.groupBy("driver_id")
               .agg(F.avg(F.col("_y") - F.col("_pace")).alias("_driver")))
+    if drivers_bound is not None:
+        driver = broadcast_bounded(driver, drivers_bound)
     f = (f.join(driver, "driver_id", "left")
          .withColumn("_driver", F.coalesce("_driver", F.lit(0.0)))
          .withColumn("_target", F.col("_y") - F.col("_pace") - F.col("_driver"))

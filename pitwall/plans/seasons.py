@@ -86,11 +86,17 @@ def circuit_summary(circuits: DataFrame, calendar: DataFrame, results: DataFrame
                     "best_lap_ms"))
 
 
-def driver_career_summary(results: DataFrame, calendar: DataFrame, drivers: DataFrame) -> DataFrame:
+def driver_career_summary(results: DataFrame, calendar: DataFrame, drivers: DataFrame,
+                          drivers_bound: int | None = None) -> DataFrame:
     """Per driver: starts, wins, podiums, pole starts, points, best finish,
-    first and last season; results of unknown races or drivers left out."""
+    first and last season; results of unknown races or drivers left out.
+    The known-driver check is a broadcast semi-join under the drivers'
+    bound, so no driver's results are gathered by a shuffle."""
+    ids = drivers.select("driver_id")
+    if drivers_bound is not None:
+        ids = broadcast_bounded(ids, drivers_bound)
     r = (known_races(results, calendar, cols=("race_year",))
-         .join(drivers.select("driver_id"), "driver_id", "left_semi"))
+         .join(ids, "driver_id", "left_semi"))
     agg = (r.groupBy("driver_id")
            .agg(F.count(F.lit(1)).alias("starts"),
                 F.count_if(F.col("position") == 1).alias("wins"),

@@ -86,8 +86,10 @@ def test_finish_classifier_learns_a_planted_signal(spark):
     calendar = spark.createDataFrame(cal, "race_id bigint, race_year int, circuit_id bigint")
     qualifying = spark.createDataFrame([], "race_id bigint, driver_id bigint, position int, "
                                        "q1 string, q2 string, q3 string")
-    out = models.finish_classifier(results, calendar, qualifying).toPandas()
-    assert len(out) > 0 and out.probability.between(0, 1).all()
+    everything = models.finish_classifier(results, calendar, qualifying).toPandas()
+    assert len(everything) == len(rows) and everything.probability.between(0, 1).all()
+    out = everything[everything.held_out]
+    assert 0 < len(out) < len(rows)
     accuracy = (out.classified == out.predicted).mean()
     base = max(out.classified.mean(), 1 - out.classified.mean())
     assert accuracy > base + 0.2
