@@ -63,7 +63,8 @@ def beat_rank(entries: DataFrame, node_bound: int, damping: float = 0.85,
     out_w = (e.groupBy("node").agg(F.sum("_ahead").cast("double").alias("_w"))
              .persist(StorageLevel.MEMORY_AND_DISK))
     n = out_w.count()
-    scores = out_w.select("node", F.lit(1.0 / n).alias("score"), "_w")
+    scores = out_w.select("node", F.lit(1.0 / n).alias("score"), "_w",
+                          F.lit(0.0).alias("_tprev"))
     behind = race.orderBy("order").rangeBetween(1, Window.unboundedFollowing)
     for _ in range(max_rounds):
         x = broadcast_bounded(
@@ -72,16 +73,16 @@ def beat_rank(entries: DataFrame, node_bound: int, damping: float = 0.85,
         inflow = (e.join(x, "node")
                   .withColumn("_in", F.coalesce(F.sum("_x").over(behind), F.lit(0.0)))
                   .groupBy("node").agg(F.sum("_in").alias("_in")))
-        t = (scores.select("node", "_w", F.col("score").alias("_old"))
+        t = (scores.select("node", "_w", "_tprev")
              .join(inflow, "node", "left")
              .withColumn("_t", F.lit(damping) * F.coalesce("_in", F.lit(0.0))))
         t = t.checkpoint(eager=True)
-        total_t = t.agg(F.sum("_t")).first()[0] or 0.0
-        new = t.select("node", "_w", "_old",
-                       (F.col("_t") + F.lit((1.0 - total_t) / n)).alias("score"))
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        scores = new.select("node", "score", "_w")
-        if delta < tolerance:
+        # Scores are t plus one shared shift, so twice the change of t bounds
+        # the change of the scores: one aggregation gives both numbers.
+        total_t, moved = t.agg(F.sum("_t"), F.sum(F.abs(F.col("_t") - F.col("_tprev")))).first()
+        scores = t.select("node", "_w", F.col("_t").alias("_tprev"),
+                          (F.col("_t") + F.lit((1.0 - (total_t or 0.0)) / n)).alias("score"))
+        if 2.0 * moved < tolerance:
             break
     e.unpersist()
     out_w.unpersist()
