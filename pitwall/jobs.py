@@ -499,7 +499,7 @@ def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.sources.catalog import describe
     raw = feed_tables(spark, tables_dir)
     lake = new_lakehouse(spark, "describe")
-    lake.process_batch(raw, all_drops(raw)[:1])
+    lake.process_batch(raw, all_drops(raw)[:1], known_present=True)
     out = None
     for name in ALL_TABLES:
         view = f"pitwall_{name}"
@@ -523,7 +523,7 @@ def process_drop(spark: SparkSession, tables_dir: str, drop: str | None = None,
     drop = drop or (drops[-1] if drops else None)
     earlier = [d for d in drops if drop is not None and d < drop]
     if earlier:
-        lake.process_batch(raw, earlier)
+        lake.process_batch(raw, earlier, known_present=True)
     if drop is None or not lake.process_batch(raw, [drop]):
         return spark.createDataFrame([], "table_name string, row_count bigint")
     return lake.row_counts()
@@ -547,8 +547,8 @@ def replay_latest_drop(spark: SparkSession, tables_dir: str,
     raw = feed_tables(spark, tables_dir)
     lake = new_lakehouse(spark, "replay", source)
     drops = all_drops(raw)
-    lake.process_batch(raw, drops)
-    lake.process_batch(raw, drops[-1:])
+    lake.process_batch(raw, drops, known_present=True)
+    lake.process_batch(raw, drops[-1:], known_present=True)
     return lake.table("race_results")
 
 

@@ -160,7 +160,8 @@ class Lakehouse:
         # Dimension versions are few next to results; broadcast each under
         # its counted size so a driver with many results is never gathered
         # by a shuffle on driver id.
-        v = {k: broadcast_bounded(d, d.count()) for k, d in cached.items()}
+        sizes = run_together([lambda d=d: d.count() for d in cached.values()])
+        v = {k: broadcast_bounded(d, n) for (k, d), n in zip(cached.items(), sizes)}
         results = self.results_batch(raw, drops).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],
@@ -216,12 +217,15 @@ class Lakehouse:
         return (stored.where(F.col(RACE_BUCKET).isin(buckets))
                 .select(*self.columns("race_results")))
 
-    def process_batch(self, raw: RawFeeds, drops: Sequence[str]) -> bool:
+    def process_batch(self, raw: RawFeeds, drops: Sequence[str], known_present: bool = False) -> bool:
         """One drop, or several in date order, from raw feeds to the four
-        presentation tables. Drops with no rows in any feed are skipped;
-        returns False when nothing was written."""
-        present = set(drops_present(raw, drops))
-        drops = sorted(d for d in drops if d in present)
+        presentation tables. Drops with no rows in any feed are skipped
+        (``known_present`` skips that check for drops taken from
+        :func:`all_drops`); returns False when nothing was written."""
+        if not known_present:
+            present = set(drops_present(raw, drops))
+            drops = [d for d in drops if d in present]
+        drops = sorted(drops)
         if not drops:
             return False
         self.ingest(raw, drops)
@@ -242,7 +246,7 @@ class Lakehouse:
             if stop_after_batches is not None and i // size >= stop_after_batches:
                 break
             chunk = pending[i:i + size]
-            self.process_batch(raw, chunk)
+            self.process_batch(raw, chunk, known_present=True)
             processed += chunk
         return processed
 
