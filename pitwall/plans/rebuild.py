@@ -10,7 +10,7 @@ from pitwall.operators.dedupe import lowest_per_key
 from pitwall.operators.upsert import overwrite_table, upsert
 from pitwall.plans import gold
 from pitwall.plans.silver import race_bucket
-from pitwall.sources.feeds import RACE_BUCKET
+from pitwall.sources.feeds import LAP_BUCKET_WIDTH, RACE_BUCKET
 
 
 def rebuild_presentation(lake) -> None:
@@ -51,5 +51,5 @@ def replace_races(spark: SparkSession, raw_laps: DataFrame, path: str) -> None:
     laps = lowest_per_key(laps, ["raceId", "driverId", "lap", "file_date"], ["position"])
     rows = laps.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                        "lap", "position", "time", "milliseconds", "file_date",
-                       race_bucket("raceId").alias(RACE_BUCKET))
+                       race_bucket("raceId", LAP_BUCKET_WIDTH).alias(RACE_BUCKET))
     upsert(spark, rows, path, ["race_id"], RACE_BUCKET, rows_per_key="all")

@@ -52,7 +52,7 @@ def with_lineage(df: DataFrame, source: str, load_time: Column | None = None) ->
 
 
 def clean(fd: Feed, raw: DataFrame, source: str = DEFAULT_SOURCE,
-          width: int = RACE_BUCKET_WIDTH, load_time: Column | None = None) -> DataFrame:
+          width: int | None = None, load_time: Column | None = None) -> DataFrame:
     """Raw rows of one feed to cleaned columns, in declared order, with
     lineage. Values are kept as delivered."""
     cols: list[Column] = []
@@ -69,7 +69,7 @@ def clean(fd: Feed, raw: DataFrame, source: str = DEFAULT_SOURCE,
     out = with_lineage(out, source, load_time)
     order = silver_columns(fd)
     if fd.partition == RACE_BUCKET:
-        out = out.withColumn(RACE_BUCKET, race_bucket("race_id", width))
+        out = out.withColumn(RACE_BUCKET, race_bucket("race_id", width or fd.bucket_width))
         order = order + [RACE_BUCKET]
     return out.select(*order)
 
@@ -96,7 +96,7 @@ def dimension_snapshot(fd: Feed, raw: DataFrame, last_drop: str | None = None) -
 
 
 def silver_view(fd_name: str, raw: DataFrame, last_drop: str | None = None,
-                source: str = DEFAULT_SOURCE, width: int = RACE_BUCKET_WIDTH,
+                source: str = DEFAULT_SOURCE, width: int | None = None,
                 load_time: Column | None = None) -> DataFrame:
     """The cleaned table as of ``last_drop`` as a lazy DataFrame.
 
@@ -124,7 +124,7 @@ def ingest_dimension(spark: SparkSession, raw: DataFrame, fd_name: str, path: st
 
 
 def ingest_fact(spark: SparkSession, raw_batch: DataFrame, fd_name: str, path: str,
-                source: str = DEFAULT_SOURCE, width: int = RACE_BUCKET_WIDTH) -> int:
+                source: str = DEFAULT_SOURCE, width: int | None = None) -> int:
     """Fold a batch of drops of a fact feed into its table by upsert. The
     first load creates the table laid out by race bucket."""
     fd = feed(fd_name)

@@ -12,10 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-# Width of the race buckets that lay out race-keyed tables: one folder per
-# `width` consecutive race ids keeps folders few and files large at scale.
-RACE_BUCKET_WIDTH = 256
+# Race-keyed tables are laid out in folders of `width` consecutive race ids
+# (race_bucket = floor(race_id / width)). A race is bounded in size, so the
+# width sets the folder size: about 1,200 lap rows per race against about a
+# dozen result, qualifying or pit-stop rows. The widths below give folders
+# of a few million rows at any scale, few enough folders for a weekly
+# upsert to rewrite only the newest ones.
 RACE_BUCKET = "race_bucket"
+LAP_BUCKET_WIDTH = 2048
+RACE_BUCKET_WIDTH = 65536
 
 DRIVER_NAME = T.StructType([
     T.StructField("forename", T.StringType()),
@@ -45,6 +50,8 @@ class Feed:
     file_format: str = "json"
     # Path of the feed inside a drop folder.
     file_path: str = ""
+    # Race ids per layout folder, for race-keyed tables.
+    bucket_width: int = RACE_BUCKET_WIDTH
 
     @property
     def raw_columns(self) -> list[str]:
@@ -181,6 +188,7 @@ LAP_TIMES = Feed(
     partition=RACE_BUCKET,
     file_format="csv_headerless",
     file_path="lap_times",
+    bucket_width=LAP_BUCKET_WIDTH,
 )
 
 QUALIFYING = Feed(
