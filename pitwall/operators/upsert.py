@@ -75,12 +75,17 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str,
+                         sort_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; create the table on
-    first use; leave every other partition's files untouched."""
-    (df.repartition(partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_by).parquet(path))
+    first use; leave every other partition's files untouched. Rows are
+    sorted by ``sort_by`` within each folder, so Parquet statistics let
+    readers filtering on those columns skip row groups."""
+    out = df.repartition(partition_by)
+    if sort_by:
+        out = out.sortWithinPartitions(partition_by, *sort_by)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
 
 
 def conform(df: DataFrame, columns: Sequence[str], schema=None) -> DataFrame:
@@ -127,13 +132,13 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         # type instead of one inferred from folder names.
         target = read_table(spark, path, src.select(*columns).schema)
         if target is None:
-            overwrite_partitions(src, path, partition_by)
+            overwrite_partitions(src, path, partition_by, keys)
             return len(parts)
         stored = conform(target.where(_partition_filter(partition_by, parts)), columns, None)
         src_keys = src.where(all_not_null(keys)).select(*keys)
         kept = stored.join(src_keys, list(keys), "left_anti")
         merged = kept.unionByName(src.select(*columns))
-        overwrite_partitions(merged, path, partition_by)
+        overwrite_partitions(merged, path, partition_by, keys)
         return len(parts)
     finally:
         src.unpersist()
@@ -162,7 +167,7 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str,
             return 0
         target = read_table(spark, path, src.schema)
         if target is None:
-            overwrite_partitions(src, path, partition_by)
+            overwrite_partitions(src, path, partition_by, keys)
             return len(parts)
         stored = conform(target.where(_partition_filter(partition_by, parts)), list(columns))
         s = src.withColumn("_in_s", F.lit(True)).alias("s")
@@ -181,7 +186,7 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str,
             else:
                 expr = F.when(only_src, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
             out.append(expr.alias(c))
-        overwrite_partitions(joined.select(*out), path, partition_by)
+        overwrite_partitions(joined.select(*out), path, partition_by, keys)
         return len(parts)
     finally:
         src.unpersist()
