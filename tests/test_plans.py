@@ -44,3 +44,13 @@ def test_lap_analytics_shuffle_once_by_race(spark, data_root):
     # One shuffle by race per scanned branch, none between the reduction
     # and the per-car aggregation.
     assert tree.count("Exchange") == tree.count("Scan parquet"), plan
+
+
+def test_season_top_k_limits_before_the_shuffle(spark, data_root):
+    plan = plan_of(jobs.top_fastest_pit_stops(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_circuit_records_broadcast_the_per_circuit_minimum(spark, data_root):
+    plan = plan_of(jobs.circuit_lap_records(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
