@@ -275,6 +275,11 @@ def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasons.qualifying_best_times(silver(spark, tables_dir, "qualifying"))
 
 
+def qualifying_gap_to_pole(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pitwall.plans import seasons
+    return seasons.qualifying_gap_to_pole(silver(spark, tables_dir, "qualifying"))
+
+
 def pole_to_win(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import seasons
     return seasons.pole_to_win(_results(spark, tables_dir), calendar(spark, tables_dir))

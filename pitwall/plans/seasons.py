@@ -44,6 +44,19 @@ def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
     return q.withColumn("best_rank", F.rank().over(w))
 
 
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each car's best qualifying lap against the race's fastest: the gap in
+    milliseconds and as a share of the pole time. Cars without a valid time
+    are left out. A race is small, so the window per race is bounded."""
+    q = qualifying_best_times(qualifying).where(F.col("best_ms").isNotNull())
+    pole = F.min("best_ms").over(Window.partitionBy("race_id"))
+    return (q.withColumn("pole_ms", pole)
+            .select("qualify_id", "race_id", "driver_id", "best_ms", "best_rank", "pole_ms",
+                    (F.col("best_ms") - F.col("pole_ms")).alias("gap_ms"),
+                    ((F.col("best_ms") - F.col("pole_ms")) / F.col("pole_ms") * 100.0)
+                    .alias("gap_pct")))
+
+
 def pole_to_win(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per season: races with a pole sitter, races the pole sitter won, rate."""
     r = known_races(results, calendar, cols=("race_year",))
