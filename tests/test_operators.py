@@ -32,6 +32,7 @@ def golden(spark):
     """Four named drivers, driver 99 unknown; two teams; one 2020 race and
     two 2021 races; a duplicate, an orphan, a fractional score and a late
     correction, over two drops."""
+    # All rows below are made up for the test.
     circuits = feed_df(spark, "circuits", [(1, "ring", "Ring", "Town", "Land", 1.0, 2.0, None, "u", D1)])
     races = feed_df(spark, "races", [
         (1, 2020, 1, 1, "Opening Grand Prix", dt.date(2020, 7, 5), "13:10:00", "u", D1),
@@ -125,6 +126,7 @@ def test_replay_changes_only_audit_times(spark, golden, scratch_dir):
 
 
 def test_conflicting_keys_fail_before_any_write(spark, scratch_dir):
+    # Made-up pit stops: two different rows share a key in one drop.
     schema = "race_id bigint, driver_id bigint, stop string, lap int, file_date string, race_bucket bigint"
     good = spark.createDataFrame([(1, 1, "1", 10, D1, 0)], schema)
     path = f"{scratch_dir}/stops"
@@ -137,6 +139,7 @@ def test_conflicting_keys_fail_before_any_write(spark, scratch_dir):
 
 
 def test_null_keys_never_match_and_copies_count_once(spark, scratch_dir):
+    # Made-up pit stops with a missing driver, delivered in two drops.
     schema = "race_id bigint, driver_id bigint, stop string, lap int, file_date string, race_bucket bigint"
     path = f"{scratch_dir}/stops"
     first = spark.createDataFrame([(1, None, "1", 10, D1, 0), (1, None, "1", 10, D1, 0),

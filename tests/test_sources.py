@@ -30,6 +30,7 @@ def test_csv_with_header_binds_by_position(spark, scratch_dir):
 
 
 def test_headerless_folder_and_all_drops(spark, scratch_dir):
+    # Made-up lap rows in two drops.
     write(f"{scratch_dir}/lap_times/file_date={D1}/a.csv", "1,1,1,1,1:30.000,90000\n1,1,2,1,1:31.000,91000\n")
     write(f"{scratch_dir}/lap_times/file_date={D1}/b.csv", "1,2,1,2,1:32.000,92000\n")
     write(f"{scratch_dir}/lap_times/file_date={D2}/a.csv", "2,1,1,1,1:29.500,89500\n")
@@ -41,6 +42,7 @@ def test_headerless_folder_and_all_drops(spark, scratch_dir):
 
 
 def test_json_lines_nested_and_multiline(spark, scratch_dir):
+    # Made-up drivers and pit stops; "4.5" is a deliberately bad number.
     drivers = [{"driverId": 1, "driverRef": "a", "number": "4.5", "code": "AAA",
                 "name": {"forename": "Ann ", "surname": "Alpha"}, "dob": "1990-01-02",
                 "nationality": "x", "url": "u"},
@@ -60,6 +62,7 @@ def test_json_lines_nested_and_multiline(spark, scratch_dir):
 
 
 def test_glob_and_ddl_schema(spark, scratch_dir):
+    # Made-up qualifying and team rows; notes.json must not match the glob.
     q = {"qualifyId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "number": 5,
          "position": 1, "q1": "1:20.000", "q2": None, "q3": None}
     write(f"{scratch_dir}/q/qualifying_split_1.json", json.dumps([q], indent=1))
@@ -76,6 +79,7 @@ def test_glob_and_ddl_schema(spark, scratch_dir):
 
 
 def test_untyped_csv_keeps_text(spark, scratch_dir):
+    # A made-up race row.
     write(f"{scratch_dir}/races.csv", "raceId,year,date,time\n7,2021,2021-03-28,\\N\n")
     r = read_csv(spark, f"{scratch_dir}/races.csv").first()
     assert (r.raceId, r.year, r.date, r.time) == ("7", "2021", "2021-03-28", "\\N")
