@@ -114,11 +114,11 @@ def scored_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final scored table as a lazy DataFrame: every drop's top-ten
     finishes folded as the drop-by-drop merge would leave them."""
     from pitwall.operators.upsert import fold_selected
+    from pitwall.plans.lakehouse import dimension_versions, results_batch
     raw = feed_tables(spark, tables_dir)
-    lake = Lakehouse(spark, "unused")
     drops = all_drops(raw)
-    v = lake.dimension_versions(raw, drops[-1])
-    results = lake.results_batch(raw, drops)
+    v = dimension_versions(raw, drops[-1])
+    results = results_batch(raw, drops)
     scored = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
     return fold_selected(scored, ["driver_id", "race_id"], gold.SCORED_COLUMNS,
                          gold.SCORED_UPDATES, created_col="created_date",
@@ -433,7 +433,7 @@ def driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_feed_table(spark, tables_dir, "drivers")
     lake = new_lakehouse(spark, "driver-history")
     path = f"{lake.root}/silver/driver_history"
-    first = latest_drop(raw.select(F.min("file_date").alias("file_date")))
+    first = feed_drops(raw)[0]
     merge_driver_history(spark, raw.where(F.col("file_date") == first), path)
     merge_driver_history(spark, raw.where(F.col("file_date") > first), path)
     from pitwall.plans.history import read_history

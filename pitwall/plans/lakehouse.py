@@ -133,20 +133,10 @@ class Lakehouse:
         run_together([lambda n=n: load(n) for n in order])
 
     def dimension_versions(self, raw: RawFeeds, last_drop: str) -> dict[str, DataFrame]:
-        """Version ranges of the four dimension feeds up to ``last_drop``."""
-        out = {}
-        for name in ("races", "circuits", "drivers", "constructors"):
-            fd = feed(name)
-            cleaned = clean(fd, up_to(_raw(raw, name), last_drop), self.source)
-            out[name] = version_ranges(cleaned, fd.keys[0])
-        return out
+        return dimension_versions(raw, last_drop, self.source)
 
     def results_batch(self, raw: RawFeeds, drops: Sequence[str]) -> DataFrame:
-        """The batch's result rows as each drop left them in the cleaned
-        table: per drop, race and driver, the lowest result id."""
-        rows = _raw(raw, "results").where(F.col(FILE_DATE).isin(list(drops)))
-        return clean(feed("results"), reduce_drop(feed("results"), rows.repartition("raceId")),
-                     self.source)
+        return results_batch(raw, drops, self.source)
 
     def transform(self, raw: RawFeeds, drops: Sequence[str]) -> None:
         """The four presentation jobs for a batch of drops.
@@ -251,6 +241,25 @@ class Lakehouse:
         return processed
 
 
+def dimension_versions(raw: RawFeeds, last_drop: str,
+                       source: str = DEFAULT_SOURCE) -> dict[str, DataFrame]:
+    """Version ranges of the four dimension feeds up to ``last_drop``."""
+    out = {}
+    for name in ("races", "circuits", "drivers", "constructors"):
+        fd = feed(name)
+        cleaned = clean(fd, up_to(_raw(raw, name), last_drop), source)
+        out[name] = version_ranges(cleaned, fd.keys[0])
+    return out
+
+
+def results_batch(raw: RawFeeds, drops: Sequence[str], source: str = DEFAULT_SOURCE) -> DataFrame:
+    """A batch's result rows as each drop left them in the cleaned table:
+    per drop, race and driver, the lowest result id."""
+    rows = _raw(raw, "results").where(F.col(FILE_DATE).isin(list(drops)))
+    return clean(feed("results"), reduce_drop(feed("results"), rows.repartition("raceId")),
+                 source)
+
+
 def all_drops(raw: RawFeeds) -> list[str]:
     """Every drop date delivered by any feed, ascending."""
     dates = None
