@@ -81,9 +81,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str,
     first use; leave every other partition's files untouched. Rows are
     sorted by ``sort_by`` within each folder, so Parquet statistics let
     readers filtering on those columns skip row groups."""
-    out = df.repartition(partition_by)
     if sort_by:
-        out = out.sortWithinPartitions(partition_by, *sort_by)
+        # Range partitioning on (folder, key): the number of writing tasks
+        # follows the data volume (adaptive execution sizes them), a large
+        # folder is written by several tasks in parallel, and every file
+        # holds a contiguous key range, so Parquet statistics skip well.
+        out = (df.repartitionByRange(partition_by, *sort_by)
+               .sortWithinPartitions(partition_by, *sort_by))
+    else:
+        out = df.repartition(partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
