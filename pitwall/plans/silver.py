@@ -24,7 +24,8 @@ from pitwall.operators.upsert import overwrite_table, upsert
 from pitwall.sources.feeds import RACE_BUCKET, RACE_BUCKET_WIDTH, Feed, feed
 
 FILE_DATE = "file_date"
-DEFAULT_SOURCE = "Ergast API"
+# Name of the upstream feed provider stamped into data_source by default.
+DEFAULT_SOURCE = "Ergast"
 
 
 def race_bucket(race_id: str | Column = "race_id", width: int = RACE_BUCKET_WIDTH) -> Column:
