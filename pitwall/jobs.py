@@ -498,13 +498,13 @@ def races_as_text(spark: SparkSession, tables_dir: str, drop: str | None = None)
 
 
 def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns and types of the twelve stored tables, after the first drop
-    has gone through ingestion and presentation."""
+    """Columns and types of the twelve stored tables, after every drop has
+    gone through ingestion and presentation."""
     from pitwall.plans.lakehouse import ALL_TABLES
     from pitwall.sources.catalog import describe
     raw = feed_tables(spark, tables_dir)
     lake = new_lakehouse(spark, "describe")
-    lake.process_batch(raw, all_drops(raw)[:1], known_present=True)
+    lake.process_batch(raw, all_drops(raw), known_present=True)
     out = None
     for name in ALL_TABLES:
         view = f"pitwall_{name}"
@@ -594,15 +594,12 @@ def replace_race_partitions(spark: SparkSession, tables_dir: str,
 
 def driver_beat_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import ratings
-    return ratings.driver_beat_rank(_results(spark, tables_dir),
-                                    row_bound(spark, tables_dir, "drivers")
-                                    + row_bound(spark, tables_dir, "results"))
+    return ratings.driver_beat_rank(_results(spark, tables_dir))
 
 
 def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import ratings
-    return ratings.teammate_components(_results(spark, tables_dir),
-                                       row_bound(spark, tables_dir, "results"))
+    return ratings.teammate_components(_results(spark, tables_dir))
 
 
 # -- models ------------------------------------------------------------------------

@@ -15,35 +15,54 @@ from pyspark.storagelevel import StorageLevel
 from pitwall.operators.bounded import broadcast_bounded
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node_bound: int,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+def components(edges: DataFrame) -> DataFrame:
+    """``(id, label)`` for every node of ``edges`` (columns ``src``, ``dst``):
+    ``label`` is the smallest id reachable from ``id``.
 
-    ``nodes``: column ``id``; ``edges``: columns ``src``, ``dst`` (both
-    directions are followed). Min-label propagation: each round a node takes
-    the smallest label among itself and its neighbours, until no label
-    changes. Labels (one per node) are broadcast when ``node_bound`` allows.
+    Alternating star contraction: first every neighbour above a node, then
+    every neighbour below it, is linked to the smallest neighbour instead.
+    Paths shorten by a constant factor each time, so a long chain takes a few
+    rounds, and no round holds more edges than the one before. Runs until a
+    round changes nothing. Self-loops and repeated edges do no harm; nodes
+    without an edge to another node are not returned.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        lab = broadcast_bounded(labels.withColumnRenamed("id", "src"), node_bound)
-        msgs = both.join(lab, "src").select(F.col("dst").alias("id"), F.col("label").alias("_m"))
-        new = (labels.join(msgs.groupBy("id").agg(F.min("_m").alias("_m")), "id", "left")
-               .select("id", F.least("label", F.coalesce("_m", "label")).alias("label"),
-                       (F.col("_m") < F.col("label")).alias("_changed")))
-        new = new.checkpoint(eager=True)
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("id", "label")
-        if changed == 0:
+    src, dst = F.col("src"), F.col("dst")
+    links = (edges.where(src != dst)
+             .select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
+             .distinct().checkpoint(eager=True))
+    state = _fingerprint(links)
+    while state[0]:
+        both = links.unionByName(links.select(dst.alias("src"), src.alias("dst")))
+        lowest = both.groupBy("src").agg(F.min("dst").alias("_m"))
+        up = (both.join(lowest, "src").where(dst > src)
+              .select(dst.alias("src"), F.least("src", "_m").alias("dst")).distinct())
+        lowest = up.groupBy("src").agg(F.min("dst").alias("_m"))
+        down = (up.join(lowest, "src")
+                .select(F.explode(F.array(F.struct(src.alias("src"), F.col("_m").alias("dst")),
+                                          F.struct(dst.alias("src"), F.col("_m").alias("dst"))))
+                        .alias("e")).select("e.src", "e.dst").where(src != dst).distinct())
+        links = down.checkpoint(eager=True)
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    both.unpersist()
-    return labels
+    return links.select(src.alias("id"), dst.alias("label")).unionByName(
+        links.select(dst.alias("id"), dst.alias("label")).distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and order-free checksum of an edge table without repeats."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                           F.sum(F.xxhash64("dst", "src") % 1_000_003)).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node (column ``id``) with the smallest id of its component;
+    a node without edges is its own component."""
+    return (nodes.select("id").join(components(edges), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
 
 
-def beat_rank(entries: DataFrame, node_bound: int, damping: float = 0.85,
+def beat_rank(entries: DataFrame, damping: float = 0.85,
               tolerance: float = 1e-12, max_rounds: int = 300) -> DataFrame:
     """PageRank over the graph "finished behind" of every race, computed
     without materialising a single pair of entrants.
@@ -69,7 +88,7 @@ def beat_rank(entries: DataFrame, node_bound: int, damping: float = 0.85,
     for _ in range(max_rounds):
         x = broadcast_bounded(
             scores.select("node", F.when(F.col("_w") > 0, F.col("score") / F.col("_w"))
-                          .otherwise(F.lit(0.0)).alias("_x")), node_bound)
+                          .otherwise(F.lit(0.0)).alias("_x")), n)
         inflow = (e.join(x, "node")
                   .withColumn("_in", F.coalesce(F.sum("_x").over(behind), F.lit(0.0)))
                   .groupBy("node").agg(F.sum("_in").alias("_in")))
@@ -84,6 +103,8 @@ def beat_rank(entries: DataFrame, node_bound: int, damping: float = 0.85,
                           (F.col("_t") + F.lit((1.0 - (total_t or 0.0)) / n)).alias("score"))
         if 2.0 * moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still move by {moved} after {max_rounds} rounds")
     e.unpersist()
     out_w.unpersist()
     return scores.select("node", "score")

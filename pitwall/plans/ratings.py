@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.bounded import broadcast_bounded
 from pitwall.operators.graph import beat_rank, connected_components
 
 
-def driver_beat_rank(results: DataFrame, driver_bound: int, **kw) -> DataFrame:
+def driver_beat_rank(results: DataFrame, **kw) -> DataFrame:
     """Rank drivers over the "finished behind" graph of every race, so
     beating strong drivers counts more (PageRank, damping 0.85)."""
     entries = results.select("race_id", F.col("driver_id").alias("node"),
                              F.col("position_order").alias("order"))
-    return (beat_rank(entries, driver_bound, **kw)
+    return (beat_rank(entries, **kw)
             .select(F.col("node").alias("driver_id"), "score"))
 
 
-def teammate_components(results: DataFrame, driver_bound: int) -> DataFrame:
+def teammate_components(results: DataFrame) -> DataFrame:
     """Networks of drivers linked by having been teammates (same race and
     team), directly or through others; each labelled by its smallest id.
 
@@ -31,8 +30,8 @@ def teammate_components(results: DataFrame, driver_bound: int) -> DataFrame:
              .where(F.col("driver_id") != F.col("_m"))
              .select(F.col("driver_id").alias("src"), F.col("_m").alias("dst")).distinct())
     nodes = cars.select(F.col("driver_id").alias("id")).distinct()
-    labels = connected_components(nodes, edges, driver_bound)
+    labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(broadcast_bounded(sizes, driver_bound), "label")
+    return (labels.join(sizes, "label")
             .select(F.col("id").alias("driver_id"), F.col("label").alias("component_id"),
                     "component_size"))

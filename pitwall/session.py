@@ -12,18 +12,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of this session, or raise."""
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session.
+
+    It is the folder ``spark.checkpoint.dir`` names, else the one set on the
+    context. A session with neither gets a folder beside its tables, under
+    ``spark.sql.warehouse.dir``, which executors share as well.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get(CHECKPOINT_CONF, None) or current
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; pitwall keeps its tables and "
-            "checkpoints in that shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if current is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
@@ -33,10 +36,21 @@ def new_warehouse(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_dir(spark)}/pitwall/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return it with a short lineage.
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
 
-    Uses a reliable checkpoint (in the shared checkpoint folder), so the
-    data survives the loss of the executors that computed it.
+    What follows starts from stored rows: nothing is computed twice, a lost
+    executor costs no recomputation, and Spark knows the table's size, so it
+    can choose and split later joins by it. The shuffle files of the step go
+    as soon as it has ended, so the disk a job needs is that of its largest
+    step, not of all of them.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_warehouse(spark, label)
+    before = spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
