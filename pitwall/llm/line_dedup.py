@@ -51,13 +51,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = (docs.where("doc_id is not null")
              .select(F.col("doc_id").cast("long").alias("doc_id"),
                      F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "content"))
-             .where(F.col("content").rlike(f"[^{SPACE}]")))
-    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(10 ** 10).cast("decimal(11,0)") + F.col("line")
-    keys = lines.select("doc_id", "line",
-                        F.explode(variants(F.trim(F.regexp_replace("content", f"[{SPACE}]+$", "")))).alias("v"))
-    keys = keys.select("doc_id", "line", F.col("v.a").alias("a"), F.col("v.b").alias("b"))
-    placed = keys.select("a", "b", place.cast("decimal(32,0)").alias("place"))
-    first = stored(placed.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+             .select("doc_id", "line", F.btrim("content", F.lit(" \t\n\x0b\x0c\r")).alias("content"))
+             .where("content <> ''"))
+    keys = stored(lines.select("doc_id", "line", F.explode(variants(F.col("content"))).alias("v"))
+                  .select("doc_id", "line", F.col("v.a").alias("a"), F.col("v.b").alias("b")), "variants")
+    place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(10 ** 10).cast("decimal(11,0)") + F.col("line")
+             ).cast("decimal(32,0)")
+    first = stored(keys.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                    .where("first < last").drop("last"), "lines")
     return (keys.join(first, ["a", "b"]).where(place > F.col("first"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
