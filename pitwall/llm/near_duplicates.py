@@ -17,6 +17,7 @@ returns links that connect what it found, never all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,7 +109,7 @@ def _labels(percent: int):
             if row:
                 take = pa.array(np.concatenate(row))
                 yield pa.RecordBatch.from_pydict(
-                    {"class": batch.column("class").take(take),
+                    {"class": batch.column("class").take(take), "n": batch.column("n").take(take),
                      "doc_id": batch.column("doc_id").take(take),
                      "label": pa.array(np.concatenate(label), pa.int64()),
                      "hot": pa.array(np.concatenate(hot))})
@@ -212,7 +213,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     labels = stored(
         names.join(shared, "name").groupBy("class", "doc_id", "n")
         .agg(F.collect_list(F.struct("at", "df", "lowest")).alias("hits"))
-        .mapInArrow(_labels(percent), "class long, doc_id long, label long, hot boolean"), "labels")
+        .mapInArrow(_labels(percent), "class long, n long, doc_id long, label long, hot boolean"), "labels")
+    # Sets that can be similar enough differ by at most one step in size. Who
+    # has no partner of such a size under a label needn't be compared there.
+    step = F.floor(F.log(F.col("n")) / (1.0001 * math.log(100 / percent)))
+    sized = labels.withColumn("step", F.explode(F.array(step, step + 1)))
+    paired = sized.groupBy("label", "hot", "step").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
+    labels = stored(sized.join(paired, ["label", "hot", "step"]).drop("n", "step").distinct(), "labels")
     groups = (labels.groupBy("label", "hot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
               .select("label", "hot", F.ceil(F.col("size") / BLOCK).alias("blocks")))
     wanted = (labels.join(groups, ["label", "hot"]).groupBy("doc_id")
