@@ -13,12 +13,13 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 from xxhash import xxh3_64_intdigest
 
 from pitwall.session import stored
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def rolling(turns: pd.Series) -> pd.Series:
     """Hashes of every beginning of a row of turn hashes, shortest first."""
     def roll(hashes: Sequence[int]) -> list[int]:
