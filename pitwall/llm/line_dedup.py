@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.columns import SPACE, fresh, let
 from pitwall.session import stored
 
-#: A clause ends at white space after one of these marks.
-CLAUSE_END = f"(?<=[.,;:!?|])[{SPACE}]+"
+#: Marks between clauses. They don't count when lines are compared.
+CLAUSE_END = "[.,;:!?|]"
 #: The part of a line that a removed clause can be, as one in so many.
 PART = 5
 #: Sums of hashes stay below 2 to the 60th.
@@ -32,7 +32,8 @@ def variants(line: Column) -> Column:
         return (total - part).bitwiseAND(F.lit(_MASK))
 
     def clauses(line: Column) -> Column:
-        return let(F.length(line), lambda size: F.transform(F.split(line, CLAUSE_END), lambda c: F.struct(
+        return let(F.length(line), lambda size: F.transform(
+            F.array_remove(F.split(line, CLAUSE_END), ""), lambda c: F.struct(
             F.xxhash64(c).bitwiseAND(F.lit(_MASK)).alias("a"), F.hash(c).cast("long").alias("b"),
             (F.length(c) * PART <= size).alias("minor"))))
 
@@ -57,9 +58,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                   .select("doc_id", "line", F.col("v.a").alias("a"), F.col("v.b").alias("b")), "variants")
     place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(10 ** 10).cast("decimal(11,0)") + F.col("line")
              ).cast("decimal(32,0)")
-    first = stored(keys.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                   .where("first < last").drop("last"), "lines")
-    return (keys.join(first, ["a", "b"]).where(place > F.col("first"))
+    first = stored(keys.groupBy("a", "b").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                   .select("a", "b", F.floor(F.col("place") / 10 ** 10).cast("long").alias("first"), "place")
+                   .select("a", "b", "first", (F.col("place") - F.col("first").cast("decimal(20,0)") * 10 ** 10)
+                           .cast("int").alias("at")), "lines")
+    later = (F.col("doc_id") > F.col("first")) | ((F.col("doc_id") == F.col("first")) & (F.col("line") > F.col("at")))
+    return (keys.join(first.hint("shuffle_hash"), ["a", "b"]).where(later)
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
