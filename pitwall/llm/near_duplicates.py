@@ -35,6 +35,8 @@ MOST_MATCHES = 16
 FREQUENT = 20
 #: Sets compared in one task at most, twice over.
 BLOCK = 512
+#: Steps of size between sets that are just similar enough.
+STEPS = 4
 
 
 def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
@@ -126,7 +128,8 @@ def _members(width: int):
             for doc, groups, shingles in zip(ids, wanted, shingle_sets(texts, width)):
                 if not len(shingles):
                     continue
-                name, data = _digest(shingles), shingles.tobytes()
+                # 32 bits tell the shingles of two documents apart.
+                name, data = _digest(shingles), np.unique(shingles.astype(np.uint32)).tobytes()
                 for g in groups:
                     if g["class"] != name:  # another row under the same id
                         continue
@@ -183,7 +186,7 @@ def _compare(percent: int):
     def run(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_pylist()
         found = [] if len(ids) < 2 else linked(
-            [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()],
+            [np.frombuffer(x, np.uint32) for x in group.column("shingles").to_pylist()],
             group.column("block").to_numpy(), percent)
         return pa.table({"src": pa.array([ids[a] for a, _ in found], pa.int64()),
                          "dst": pa.array([ids[b] for _, b in found], pa.int64())})
@@ -214,10 +217,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         names.join(shared, "name").groupBy("class", "doc_id", "n")
         .agg(F.collect_list(F.struct("at", "df", "lowest")).alias("hits"))
         .mapInArrow(_labels(percent), "class long, n long, doc_id long, label long, hot boolean"), "labels")
-    # Sets that can be similar enough differ by at most one step in size. Who
+    # Sets that can be similar enough differ by at most ``STEPS`` steps in size. Who
     # has no partner of such a size under a label needn't be compared there.
-    step = F.floor(F.log(F.col("n")) / (1.0001 * math.log(100 / percent)))
-    sized = labels.withColumn("step", F.explode(F.array(step, step + 1)))
+    step = F.floor(F.log(F.col("n")) / (1.0001 * math.log(100 / percent) / STEPS))
+    sized = labels.withColumn("step", F.explode(F.sequence(step, step + STEPS)))
     paired = sized.groupBy("label", "hot", "step").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
     labels = stored(sized.join(paired, ["label", "hot", "step"]).drop("n", "step").distinct(), "labels")
     groups = (labels.groupBy("label", "hot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
