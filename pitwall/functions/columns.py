@@ -77,8 +77,3 @@ def is_placeholder(c: str | Column) -> Column:
 def drop_day(file_date: str | Column) -> Column:
     """A ``yyyy-MM-dd`` drop label as a day number, for range frames."""
     return F.datediff(F.to_date(col_(file_date)), F.lit("1970-01-01").cast("date"))
-
-
-def batch_label(ts: str | Column) -> Column:
-    """A window-end timestamp as the batch label ``yyyy-MM-dd``."""
-    return F.date_format(col_(ts), "yyyy-MM-dd")

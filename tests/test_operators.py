@@ -194,3 +194,13 @@ def test_catalog_view_binds_the_drop(spark):
     assert [r.id for r in spark.table("one_drop").collect()] == [2] and df.count() == 1
     with pytest.raises(ValueError):
         view(spark, "bad", "SELECT 1", "2021-3-1' OR '1'='1")
+
+
+def test_components_of_a_long_chain(spark):
+    from pitwall.operators.graph import connected_components
+    nodes = spark.range(1010)
+    chain = spark.range(999).selectExpr("(id * 617) % 1000 as src", "((id + 1) * 617) % 1000 as dst")
+    edges = chain.union(spark.createDataFrame([(1001, 1001), (1005, 1003), (1003, 1004), (1004, 1005)], "src long, dst long"))
+    got = {r.id: r.label for r in connected_components(nodes, edges).collect()}
+    want = {i: 0 if i < 1000 else 1003 if i in (1003, 1004, 1005) else i for i in range(1010)}
+    assert got == want
