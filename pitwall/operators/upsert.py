@@ -11,6 +11,9 @@ Standard SQL ``MERGE`` semantics without a table format:
   back with dynamic partition overwrite, so every other partition keeps its
   files.
 
+Drops may arrive in any order: a stored row yields only to the same or a
+later drop, and a late, older drop leaves newer rows in place.
+
 Keys are compared with ``=``: a row with a NULL key part never matches and
 is inserted again by every drop that delivers it. The layout column must be
 a function of the key, which holds for every table here (race bucket,
@@ -29,6 +32,8 @@ from pyspark.storagelevel import StorageLevel
 from pitwall.operators.dedupe import all_not_null, latest_per_key
 
 FILE_DATE = "file_date"
+#: First and last drop that delivered a merged row, stored beside it.
+FIRST_DROP, LAST_DROP = "first_drop", "last_drop"
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -55,9 +60,26 @@ def _partition_filter(col: str, values: list) -> Column:
     return cond
 
 
-def touched_partitions(source: DataFrame, partition_col: str) -> list:
-    """Distinct layout values of a source: at most one per table folder."""
-    return [r[0] for r in source.select(partition_col).distinct().collect()]
+def touched_partitions(source: DataFrame, partition_col: str, order_col: str | None = None) -> dict:
+    """Distinct layout values of a source, at most one per table folder, each
+    with its oldest drop when ``order_col`` is given."""
+    oldest = F.min(order_col) if order_col else F.lit(None)
+    return {r[0]: r[1] for r in source.groupBy(partition_col).agg(oldest).collect()}
+
+
+def without_replaced(rows: DataFrame, by: DataFrame, keys: Sequence[str], order_col: str | None,
+                     same_drop: bool) -> DataFrame:
+    """``rows`` without those whose key ``by`` carries in a later drop or,
+    with ``same_drop``, in the same one. Without ``order_col`` every row
+    whose key ``by`` carries goes."""
+    other = by.where(all_not_null(keys)).select(
+        *[F.col(k).alias(f"_by_{k}") for k in keys],
+        *([F.col(order_col).alias("_by_drop")] if order_col else []))
+    match = [F.col(k) == F.col(f"_by_{k}") for k in keys]
+    if order_col:
+        later = F.col("_by_drop") > F.col(order_col)
+        match.append(later | (F.col("_by_drop") == F.col(order_col)) if same_drop else later)
+    return rows.join(other, match, "left_anti")
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -68,7 +90,9 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -
     """
     writer = df
     if partition_by:
-        writer = df.repartition(partition_by)
+        # Adaptive execution splits a folder that holds much of the table
+        # over several tasks and joins small ones.
+        writer = df.hint("rebalance", partition_by)
     w = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -89,7 +113,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str,
         out = (df.repartitionByRange(partition_by, *sort_by)
                .sortWithinPartitions(partition_by, *sort_by))
     else:
-        out = df.repartition(partition_by)
+        out = df.hint("rebalance", partition_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
@@ -110,7 +134,8 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
     """Fold ``source`` into the table at ``path`` by key.
 
     ``source`` may hold several drops (``order_col``); they are applied in
-    ascending order: per key the latest drop wins. ``rows_per_key="one"``
+    ascending order: per key the latest drop wins, also over a stored row of
+    an earlier drop and never over one of a later drop. ``rows_per_key="one"``
     expects the key to be unique within a drop (exact copies count once;
     different rows sharing a non-NULL key fail the job before any commit
     when ``check_conflicts``). ``rows_per_key="all"`` lets a drop carry
@@ -131,7 +156,7 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
     src = src.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Materialises the source first: a conflict fails here, before any write.
-        parts = touched_partitions(src, partition_by)
+        parts = touched_partitions(src, partition_by, order_col)
         if not parts:
             return 0
         # Read with the source's schema: the layout column keeps its declared
@@ -140,10 +165,14 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
         if target is None:
             overwrite_partitions(src, path, partition_by, keys)
             return len(parts)
-        stored = conform(target.where(_partition_filter(partition_by, parts)), columns, None)
-        src_keys = src.where(all_not_null(keys)).select(*keys)
-        kept = stored.join(src_keys, list(keys), "left_anti")
-        merged = kept.unionByName(src.select(*columns))
+        stored = conform(target.where(_partition_filter(partition_by, list(parts))), columns, None)
+        kept = without_replaced(stored, src, keys, order_col, same_drop=True)
+        arrived = src.select(*columns)
+        if order_col:
+            # None, unless the source holds drops older than stored ones.
+            later = stored.where(F.col(order_col) > F.lit(min(parts.values())))
+            arrived = without_replaced(arrived, later, keys, order_col, same_drop=False)
+        merged = kept.unionByName(arrived)
         overwrite_partitions(merged, path, partition_by, keys)
         return len(parts)
     finally:
@@ -161,9 +190,12 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str,
     ``updated_col`` NULL; stored rows without a match stay as they are.
     ``source`` may hold several drops, applied in ``order_col`` order: the
     key's first drop inserts and each later one updates. The source must
-    carry one row per key and drop.
+    carry one row per key and drop. The table also stores the first and last
+    drop of each row, so that a drop that arrives after later ones changes
+    only what it would have left in place had it come in time.
     """
     now = now if now is not None else F.current_timestamp()
+    columns = [*columns, FIRST_DROP, LAST_DROP]
     src = fold_selected(source, keys, columns, update_cols, created_col=created_col,
                         updated_col=updated_col, order_col=order_col, now=now)
     src = src.persist(StorageLevel.MEMORY_AND_DISK)
@@ -175,22 +207,26 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str,
         if target is None:
             overwrite_partitions(src, path, partition_by, keys)
             return len(parts)
-        stored = conform(target.where(_partition_filter(partition_by, parts)), list(columns))
+        stored = conform(target.where(_partition_filter(partition_by, list(parts))), columns)
         s = src.withColumn("_in_s", F.lit(True)).alias("s")
         t = stored.withColumn("_in_t", F.lit(True)).alias("t")
         cond = [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys]
         joined = t.join(s, cond, "full_outer")
         matched = F.col("s._in_s").isNotNull() & F.col("t._in_t").isNotNull()
         only_src = F.col("t._in_t").isNull()
+        late = F.coalesce(F.col(f"s.{LAST_DROP}") < F.col(f"t.{LAST_DROP}"), F.lit(False))
+        earlier = F.col(f"s.{FIRST_DROP}") < F.col(f"t.{FIRST_DROP}")
         out = []
         for c in columns:
-            if c in update_cols:
-                expr = F.when(only_src | matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+            if c in update_cols or c == LAST_DROP:
+                expr = F.when(only_src | (matched & ~late), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
             elif c == updated_col:
                 expr = (F.when(matched, now).when(only_src, F.col(f"s.{c}"))
                         .otherwise(F.col(f"t.{c}")))
-            else:
+            elif c == created_col:
                 expr = F.when(only_src, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+            else:
+                expr = F.when(only_src | earlier, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
             out.append(expr.alias(c))
         overwrite_partitions(joined.select(*out), path, partition_by, keys)
         return len(parts)
@@ -224,6 +260,8 @@ def fold_selected(source: DataFrame, keys: Sequence[str], columns: Sequence[str]
             out.append(now.alias(c))
         elif c == updated_col:
             out.append(F.when(F.col("_drops") > 1, now).cast("timestamp").alias(c))
+        elif c in (FIRST_DROP, LAST_DROP):
+            out.append(F.col(f"{'_first' if c == FIRST_DROP else '_last'}.{order_col}").alias(c))
         else:
             out.append(F.col(f"_first.{c}").alias(c))
     return g.select(*out)

@@ -3,7 +3,7 @@
 Each function here is DataFrame -> DataFrame. A *batch* is one or more drops;
 processing a batch gives exactly what processing its drops one after
 another would give, including the parts of the drop-by-drop semantics that
-depend on intermediate states (see :func:`standings_batch`).
+depend on intermediate states (see :func:`rank_recomputes`).
 """
 
 from __future__ import annotations
@@ -86,28 +86,16 @@ def touched_seasons(batch_rows: DataFrame) -> DataFrame:
     return batch_rows.select("race_year").distinct()
 
 
-def standings_batch(stored: DataFrame | None, batch: DataFrame, group_cols: Sequence[str],
-                    name_col: str) -> DataFrame:
-    """Standings rows that processing the batch's drops one by one writes.
-
-    After each drop D, every season it touches is recomputed over the
-    race results as they stand after D and upserted on (season, name). A
-    group with a NULL name never matches, so each recompute adds it again.
-    Hence: non-NULL names come from the last recompute of their season;
-    NULL-name groups from every recompute.
-    """
-    return rank_recomputes(current_rows(stored, batch, group_cols), group_cols, name_col)
-
-
 def current_rows(stored: DataFrame | None, batch: DataFrame,
                  group_cols: Sequence[str]) -> DataFrame:
     """Race-result rows of the touched seasons, each repeated once for
     every recompute of its season during which it is current.
 
     ``stored`` holds race results from before the batch (only touched
-    seasons are read); ``batch`` the batch's new race-result rows. A row is
-    current from its own drop until the next delivery of its key (race,
-    driver name); a NULL name is never replaced. Rows are expanded only
+    seasons are read); ``batch`` the batch's new race-result rows. A stored row
+    is current from the start, a new one from its own drop, until the next
+    delivery of its key (race, driver name); a new row older than the stored
+    one of its key never is. A NULL name is never replaced. Rows are expanded only
     over the recomputes of their own season: a relation of seasons x drops,
     bounded by the calendar and broadcast, so the rows are never shuffled
     by season.
@@ -116,36 +104,43 @@ def current_rows(stored: DataFrame | None, batch: DataFrame,
     cols = ["race_id", "race_year", "driver_name", "points", "position", FILE_DATE,
             *group_cols]
     cols = list(dict.fromkeys(cols))
-    b = batch.select(*cols).withColumn("_o", drop_day(FILE_DATE) * 2 + 1)
-    rows = b
+    rows = (batch.select(*cols).withColumn("_o", drop_day(FILE_DATE) * 2 + 1)
+            .withColumn("_from", F.col("_o")))
     if stored is not None:
         seasons = touched_seasons(batch)
         s = (stored.join(F.broadcast(seasons), "race_year", "left_semi").select(*cols)
-             .withColumn("_o", drop_day(FILE_DATE) * 2))
-        rows = s.unionByName(b)
+             .withColumn("_o", drop_day(FILE_DATE) * 2).withColumn("_from", F.lit(0)))
+        rows = s.unionByName(rows)
     # A row stops being current at the next delivery of its key.
-    w = Window.partitionBy(*key).orderBy("_o").rangeBetween(1, Window.unboundedFollowing)
-    rows = rows.withColumn(
-        "_until", F.when(all_not_null(key), F.min("_o").over(w)))
+    same = Window.partitionBy(*key)
+    after = same.orderBy("_o").rangeBetween(1, Window.unboundedFollowing)
+    named, kept = all_not_null(key), F.col("_from") == 0
+    rows = (rows.withColumn("_until", F.when(named, F.min("_o").over(after)))
+            .withColumn("_stored", F.when(named, F.max(F.when(kept, F.col("_o"))).over(same)))
+            .where(kept | F.col("_stored").isNull() | (F.col("_o") > F.col("_stored"))))
     touches = (batch.select("race_year", (drop_day(FILE_DATE) * 2 + 1).alias("_t"))
                .distinct())
-    last = touches.groupBy("race_year").agg(F.max("_t").alias("_last"))
-    touches = touches.join(last, "race_year")
     return rows.join(F.broadcast(touches), "race_year").where(
-        (F.col("_o") <= F.col("_t")) & (F.col("_until").isNull() | (F.col("_t") < F.col("_until"))))
+        (F.col("_from") <= F.col("_t")) & (F.col("_until").isNull() | (F.col("_t") < F.col("_until"))))
 
 
 def rank_recomputes(live: DataFrame, group_cols: Sequence[str], name_col: str) -> DataFrame:
-    """Aggregate and rank each recompute; keep the rows a drop-by-drop
-    upsert leaves: the last recompute per season, and every recompute's
-    NULL-name groups. Partial aggregation runs before the shuffle."""
-    g = (live.groupBy("race_year", "_t", "_last", *group_cols)
+    """Standings rows that processing a batch's drops one by one leaves.
+
+    After each drop, every season it touches is recomputed and upserted on
+    (season, name). Nothing is deleted, so a name keeps its rows of the last
+    recompute in which it appears, even if later ones lack it. A group with a
+    NULL name never matches, so each recompute adds it again. Partial
+    aggregation runs before the shuffle."""
+    g = (live.groupBy("race_year", "_t", *group_cols)
          .agg(F.sum("points").alias("total_points"),
               F.count_if(F.col("position") == 1).alias("win")))
     w_rank = Window.partitionBy("race_year", "_t").orderBy(
         F.col("total_points").desc(), F.col("win").desc())
     ranked = g.withColumn("rank", F.rank().over(w_rank))
-    kept = ranked.where((F.col("_t") == F.col("_last")) | F.col(name_col).isNull())
+    last = F.max("_t").over(Window.partitionBy("race_year", name_col))
+    kept = (ranked.withColumn("_last", last)
+            .where((F.col("_t") == F.col("_last")) | F.col(name_col).isNull()))
     return kept.select("race_year", *group_cols, "total_points", "win", "rank")
 
 

@@ -115,9 +115,10 @@ class Lakehouse:
 
     # -- jobs ------------------------------------------------------------
     def ingest(self, raw: RawFeeds, drops: Sequence[str]) -> None:
-        """The eight ingestion jobs for a batch of drops."""
+        """The eight ingestion jobs for a batch of drops. Snapshots hold the
+        latest versions of all drops so far, also after a late, older one."""
         drops = sorted(drops)
-        last = drops[-1]
+        last = max([*self.completed_drops(), drops[-1]])
 
         def load(name):
             fd = feed(name)
@@ -157,7 +158,7 @@ class Lakehouse:
             rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],
                                        v["constructors"])
             rr = rr.persist(StorageLevel.MEMORY_AND_DISK)
-            stored_rr = self.touched_race_results(rr, v["races"])
+            stored_rr = self.touched_race_results(rr, _raw(raw, "races"))
             live = gold.current_rows(stored_rr, rr, ["driver_nationality", "team"])
             live = live.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -194,14 +195,16 @@ class Lakehouse:
     def touched_race_results(self, batch_rows: DataFrame, races: DataFrame) -> DataFrame | None:
         """Stored race results of the seasons a batch touches, reading only
         the race-bucket folders that hold races of those seasons (a short
-        list: a season's races span few buckets)."""
+        list: a season's races span few buckets). ``races``: the raw feed with
+        all its drops, as later ones may have been processed before."""
         path = self.path("race_results")
         stored = read_table(self.spark, path)
         if stored is None:
             return None
         seasons = batch_rows.select("race_year").distinct()
-        buckets = [r[0] for r in races.join(F.broadcast(seasons), "race_year", "left_semi")
-                   .select(race_bucket("race_id").alias("b")).distinct().collect()]
+        buckets = [r[0] for r in races.withColumnRenamed("year", "race_year")
+                   .join(F.broadcast(seasons), "race_year", "left_semi")
+                   .select(race_bucket("raceId").alias("b")).distinct().collect()]
         if not buckets:
             return stored.select(*self.columns("race_results")).limit(0)
         return (stored.where(F.col(RACE_BUCKET).isin(buckets))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.asof import current_versions
 from pitwall.operators.dedupe import lowest_per_key
-from pitwall.operators.upsert import overwrite_table, upsert
+from pitwall.operators.upsert import FIRST_DROP, LAST_DROP, overwrite_table, upsert
 from pitwall.plans import gold
 from pitwall.plans.silver import race_bucket
 from pitwall.sources.feeds import LAP_BUCKET_WIDTH, RACE_BUCKET
@@ -40,7 +40,8 @@ def rebuild_presentation(lake) -> None:
     overwrite_table(scored.select(
         *[F.current_timestamp().alias(c) if c == "created_date"
           else F.lit(None).cast("timestamp").alias(c) if c == "updated_date" else F.col(c)
-          for c in gold.SCORED_COLUMNS], RACE_BUCKET),
+          for c in gold.SCORED_COLUMNS], RACE_BUCKET,
+        F.col("file_date").alias(FIRST_DROP), F.col("file_date").alias(LAST_DROP)),
         lake.path("calculated_race_results"), RACE_BUCKET)
 
 

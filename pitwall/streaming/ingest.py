@@ -5,7 +5,8 @@ more drops) is folded into the stored tables with the batch jobs' own
 upsert, which applies its drops in date order. The checkpoint records which
 files were consumed, so a restart neither loses nor repeats a drop, and a
 micro-batch applied twice changes nothing but load times: upserts are
-repeatable. No watermark is set: late drops are applied whenever they land.
+repeatable. No watermark is set: late drops are applied whenever they land,
+and leave rows of later drops in place.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall.operators.bounded import broadcast_bounded
 from pitwall.operators.upsert import upsert
 from pitwall.plans.lakehouse import Lakehouse
 from pitwall.plans.silver import DEFAULT_SOURCE, ingest_fact
@@ -82,8 +84,9 @@ def late_monitor_stream(spark: SparkSession, root: str, race_weeks: DataFrame,
     A stateful streaming aggregation keeps, per (drop, race), the running
     count of late rows and the delay; every micro-batch upserts the updated
     groups into a table, so replays and restarts stay exact."""
-    weeks = F.broadcast(race_weeks.select(F.col("race_id").alias("raceId"),
-                                          F.col("batch_label").alias("race_week")))
+    weeks = broadcast_bounded(race_weeks.select(F.col("race_id").alias("raceId"),
+                                                F.col("batch_label").alias("race_week")),
+                              race_weeks.count())
     stream = stream_drops(spark, root, "results", max_files_per_trigger)
     late = (stream.select("raceId", FILE_DATE).join(weeks, "raceId")
             .where((F.col("race_week") > F.lit(first_drop))

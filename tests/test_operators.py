@@ -15,7 +15,7 @@ from pitwall.plans.windows import with_batch_window
 from pitwall.sources.feeds import FEEDS
 from pitwall.sources.readers import with_file_date
 
-D1, D2 = "2021-03-21", "2021-03-28"
+D1, D2, D3 = "2021-03-21", "2021-03-28", "2021-04-04"
 
 
 def feed_df(spark, name, rows):
@@ -125,6 +125,51 @@ def test_replay_changes_only_audit_times(spark, golden, scratch_dir):
     assert sorted(tuple(r) for r in lake.table("driver_standings").collect()) == standings_before
 
 
+def test_moved_result_leaves_the_old_team_however_drops_are_batched(spark, golden, scratch_dir):
+    # Made up: the only Blue result of 2020 moves to Red in the second drop.
+    moved = feed_df(spark, "results", [result(2, 1, 3, 1, 2, 18, D2)])
+    raw = {**golden, "results": golden["results"].unionByName(moved)}
+    at_once, one_by_one = Lakehouse(spark, f"{scratch_dir}/a"), Lakehouse(spark, f"{scratch_dir}/b")
+    at_once.process_batch(raw, [D1, D2])
+    one_by_one.process_batch(raw, [D1])
+    one_by_one.process_batch(raw, [D2])
+    for lake in (at_once, one_by_one):
+        assert standings(lake, "constructor_standings", 2020, "team") == [
+            ("Blue", 18.0, 0, 2), ("Red", 43.0, 1, 1)]
+
+
+def test_drops_in_reverse_give_the_same_tables(spark, golden, scratch_dir):
+    # Made up: the third drop swaps the first two of race 3.
+    swapped = feed_df(spark, "results", [result(9, 3, 3, 2, 2, 18, D3), result(10, 3, 4, 2, 1, 25, D3)])
+    raw = {**golden, "results": golden["results"].unionByName(swapped)}
+    tables = []
+    for drops in ([D1, D2, D3], [D3, D2, D1]):
+        lake = Lakehouse(spark, f"{scratch_dir}/{drops[0]}")
+        for drop in drops:
+            lake.process_batch(raw, [drop])
+        times = {"ingestion_date", "created_date", "updated_date"}
+        tables.append({t: sorted((tuple(r) for r in lake.table(t).select(
+            *[c for c in lake.columns(t) if c not in times]).collect()), key=str)
+            for t in ("races", "results", "race_results", "driver_standings", "constructor_standings",
+                      "calculated_race_results")})
+        updated = lake.table("calculated_race_results").where("updated_date is not null")
+        tables[-1]["updated"] = sorted((r.race_id, r.driver_id) for r in updated.collect())
+    assert tables[0] == tables[1]
+
+
+def test_a_large_folder_is_written_by_several_tasks(spark, scratch_dir):
+    from pitwall.operators.upsert import overwrite_table
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id < 190000, 1, id % 5) as part", "uuid() as text")
+        overwrite_table(rows, f"{scratch_dir}/t", "part")
+    finally:
+        spark.conf.set(advisory, before)
+    assert len([f for f in os.listdir(f"{scratch_dir}/t/part=1") if f.endswith(".parquet")]) > 1
+
+
 def test_conflicting_keys_fail_before_any_write(spark, scratch_dir):
     # Made-up pit stops: two different rows share a key in one drop.
     schema = "race_id bigint, driver_id bigint, stop string, lap int, file_date string, race_bucket bigint"
