@@ -231,6 +231,19 @@ def pit_lane_time_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return laps.pit_lane_time_loss(_pits(spark, tables_dir), _laps(spark, tables_dir))
 
 
+def overtakes_between_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each driver overtook each other driver on the track."""
+    from pitwall.plans import battles
+    return battles.overtakes(_laps(spark, tables_dir), _pits(spark, tables_dir))
+
+
+def pit_undercuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops made before the car just ahead made its own, and whether they
+    won the place."""
+    from pitwall.plans import battles
+    return battles.undercuts(_laps(spark, tables_dir), _pits(spark, tables_dir))
+
+
 def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import laps
     return laps.circuit_lap_records(_laps(spark, tables_dir), silver(spark, tables_dir, "races"),

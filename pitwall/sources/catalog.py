@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.sources.feeds import FEED_ORDER, feed
+from pitwall.sources.readers import FILE_FORMATS, feed_folder
 
 ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -43,9 +44,11 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def register_external(spark: SparkSession, name: str, ddl: str, fmt: str, path: str,
-                      options: dict[str, str] | None = None, replace: bool = True) -> None:
+                      options: dict[str, str] | None = None, replace: bool = True,
+                      partition_by: str | None = None) -> None:
     """An SQL table over existing files; with ``replace`` an earlier
-    definition is dropped first. The files are never touched."""
+    definition is dropped first. The files are never touched. With
+    ``partition_by`` that column comes from the names of their folders."""
     if fmt not in ("csv", "json", "parquet"):
         raise ValueError(f"unsupported format {fmt!r}")
     name = _ident(name)
@@ -53,12 +56,36 @@ def register_external(spark: SparkSession, name: str, ddl: str, fmt: str, path:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     opts = {"path": path, **(options or {})}
     rendered = ", ".join(f"{_quote(k)} {_quote(str(v))}" for k, v in opts.items())
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} OPTIONS ({rendered})")
+    layout = f" PARTITIONED BY ({_ident(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt} OPTIONS ({rendered}){layout}")
+    if partition_by:
+        find_partitions(spark, name)
 
 
-def ensure_table(spark: SparkSession, name: str, ddl: str, location: str | None = None) -> None:
+def find_partitions(spark: SparkSession, name: str) -> None:
+    """Let a partitioned table know of folders written since it was named."""
+    spark.sql(f"ALTER TABLE {_ident(name)} RECOVER PARTITIONS")
+
+
+def register_delivered(spark: SparkSession, root: str, database: str) -> dict[str, DataFrame]:
+    """Name the delivered files of each feed in the landing folder ``root`` as
+    the SQL table ``<database>.<feed>``, with ``file_date`` from the names of
+    the drop folders, and return the tables. No data is copied."""
+    ensure_database(spark, database)
+    for name in FEED_ORDER:
+        fd = feed(name)
+        fmt, options = FILE_FORMATS[fd.file_format]
+        register_external(spark, f"{database}.{name}", fd.raw_ddl + ", `file_date` string", fmt,
+                          feed_folder(root, name), options, partition_by="file_date")
+    return {name: spark.table(f"{database}.{name}") for name in FEED_ORDER}
+
+
+def ensure_table(spark: SparkSession, name: str, ddl: str, location: str | None = None,
+                 partition_by: str | None = None) -> None:
     """An empty Parquet table with declared types, created if absent."""
     sql = f"CREATE TABLE IF NOT EXISTS {_ident(name)} ({ddl}) USING parquet"
+    if partition_by:
+        sql += f" PARTITIONED BY ({_ident(partition_by)})"
     if location:
         sql += f" LOCATION {_quote(location)}"
     spark.sql(sql)

@@ -21,6 +21,20 @@ from pitwall.sources.feeds import Feed, feed
 
 FILE_DATE = "file_date"
 
+#: Stands for a missing CSV value while it is read. Spark's default, the empty
+#: text, would turn texts that are empty ("") into missing ones.
+MISSING = "\x01"
+
+#: Spark's reader and its options for each delivery format. Quotes inside a
+#: text are doubled. Only files with a header, which are small, may hold line
+#: breaks in a text, as such files can't be split.
+FILE_FORMATS = {
+    "csv": ("csv", {"header": "true", "multiLine": "true", "escape": '"', "nullValue": MISSING}),
+    "csv_headerless": ("csv", {"header": "false", "escape": '"', "nullValue": MISSING}),
+    "json": ("json", {}),
+    "json_multiline": ("json", {"multiLine": "true"}),
+}
+
 
 def with_file_date(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(FILE_DATE, T.StringType())])
@@ -59,15 +73,7 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str,
 
 def read_feed_files(spark: SparkSession, fd: Feed, path: str) -> DataFrame:
     """One feed's files at ``path`` in the feed's delivery format."""
-    if fd.file_format == "csv":
-        return read_csv(spark, path, fd.raw_schema, header=True)
-    if fd.file_format == "csv_headerless":
-        return read_csv(spark, path, fd.raw_schema, header=False)
-    if fd.file_format == "json":
-        return read_json(spark, path, fd.raw_schema)
-    if fd.file_format == "json_multiline":
-        return read_json(spark, path, fd.raw_schema, multiline=True)
-    raise ValueError(f"unknown format {fd.file_format!r}")
+    return _reader_for(spark.read, fd, fd.raw_schema).load(path)
 
 
 def feed_folder(root: str, name: str) -> str:
@@ -107,13 +113,5 @@ def stream_drops(spark: SparkSession, root: str, name: str,
 
 
 def _reader_for(reader, fd: Feed, schema: T.StructType):
-    reader = reader.schema(schema)
-    if fd.file_format == "csv":
-        return reader.format("csv").option("header", True)
-    if fd.file_format == "csv_headerless":
-        return reader.format("csv").option("header", False)
-    if fd.file_format == "json":
-        return reader.format("json")
-    if fd.file_format == "json_multiline":
-        return reader.format("json").option("multiLine", True)
-    raise ValueError(f"unknown format {fd.file_format!r}")
+    fmt, options = FILE_FORMATS[fd.file_format]
+    return reader.schema(schema).format(fmt).options(**options)

@@ -83,3 +83,31 @@ def test_untyped_csv_keeps_text(spark, scratch_dir):
     write(f"{scratch_dir}/races.csv", "raceId,year,date,time\n7,2021,2021-03-28,\\N\n")
     r = read_csv(spark, f"{scratch_dir}/races.csv").first()
     assert (r.raceId, r.year, r.date, r.time) == ("7", "2021", "2021-03-28", "\\N")
+
+
+def test_load_from_named_files(spark, scratch_dir):
+    """SQL tables over delivered files: a warehouse loaded from them alone."""
+    from pitwall.plans.delivery import load_delivered, load_report
+    from pitwall.plans.lakehouse import Lakehouse
+    # All rows are made up; the circuit's name has a comma, quotes, a line break and blanks.
+    files = {
+        "circuits": 'circuitId,circuitRef,name,location,country,lat,lng,alt,url\n'
+                    '1,ring," The ""Old"", new\nRing ","",Land,1.5,2.5,,u\n',
+        "races": "raceId,year,round,circuitId,name,date,time,url\n1,2021,1,1,Spring,2021-03-14,\\N,u\n",
+        "constructors": '{"constructorId": 1, "constructorRef": "red", "name": "Red", "url": "u"}\n',
+        "drivers": '{"driverId": 1, "name": {"forename": "Zoë", "surname": "Alpha"}}\n',
+        "results": '{"resultId": 1, "raceId": 1, "driverId": 1, "constructorId": 1, "position": 1, "points": 25.0}\n',
+        "pit_stops": '[\n {"raceId": 1, "driverId": 1,\n  "stop": "1", "lap": 3}\n]',
+        "lap_times": "1,1,1,1,1:30.000,90000\n1,1,2,1,1:31.000,91000\n",
+        "qualifying": '[\n {"qualifyId": 1, "raceId": 1,\n  "driverId": 1, "q1": "1:20.000"}\n]'}
+    for name, text in files.items():
+        write(f"{drop_path(f'{scratch_dir}/landing', name, D1)}/part-0", text)
+    lake = Lakehouse(spark, f"{scratch_dir}/lake")
+    load_delivered(lake, f"{scratch_dir}/landing", "from_files")
+    circuit = lake.table("circuits").first()
+    assert (circuit.name, circuit.location, circuit.altitude) == (' The "Old", new\nRing ', "", None)
+    assert [r.calculated_points for r in spark.table("from_files.calculated_race_results").collect()] == [10]
+    got = {(r.table_name, r.column_name): (r.rows, r.nulls, r.total) for r in load_report(lake).collect()}
+    assert got["lap_times", "milliseconds"] == (2, 0, 181000.0)
+    assert got["circuits", "altitude"] == (1, 1, None) and got["circuits", "file_date"] == (1, 0, 10.0)
+    assert got["driver_standings", "driver_name"] == (1, 0, 9.0)
