@@ -11,8 +11,10 @@ wholly of frequent shingles, such as large groups of near copies, are compared
 through frequent names, and among themselves.
 
 Equal sets are one class, compared once. Candidates that share a name are
-gathered under one label and compared in blocks of bounded size; a block
-returns links that connect what it found, never all its pairs.
+gathered under one label and compared in blocks of bounded size: first their
+prefixes, which tell how much two sets can share at most, then the whole sets of
+those that may have a partner. A block returns links that connect what it found,
+never all its pairs.
 """
 
 from __future__ import annotations
@@ -152,6 +154,57 @@ _MEMBER = pa.schema([("label", pa.int64()), ("hot", pa.bool_()), ("i", pa.int64(
                      ("doc_id", pa.int64()), ("block", pa.int64()), ("shingles", pa.binary())])
 
 
+def promising(prefixes: list[np.ndarray], sizes: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar enough to another one, judged by the smallest
+    names of each. Names below both sets' last known one are known in full; of
+    the others two sets share no more than the smaller has. ``apart``: as for
+    :func:`linked`."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, prefixes, apart = sizes[order], [prefixes[i] for i in order], apart[order]
+    last = np.array([x[-1] for x in prefixes])
+    starts = np.concatenate([[0], np.cumsum([len(x) for x in prefixes])])
+    flat = np.concatenate(prefixes)
+    _, name = np.unique(flat, return_inverse=True)
+    mark, found = np.zeros(name.max() + 1, np.int32), np.zeros(len(sizes), bool)
+    cross = len(np.unique(apart)) > 1
+    for i in range(len(sizes) - 1):
+        end = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
+        rest = slice(i + 1, end)
+        if end <= i + 1 or (found[i] and found[rest].all()):
+            continue
+        others, each = slice(starts[i + 1], starts[end]), starts[rest] - starts[i + 1]
+        own = name[starts[i]:starts[i + 1]]
+        mark[own] = 1
+        shared = np.add.reduceat(mark[name[others]], each)
+        mark[own] = 0
+        unknown = np.minimum(sizes[i] - np.searchsorted(prefixes[i], np.minimum(last[i], last[rest])),
+                             sizes[rest] - np.add.reduceat((flat[others] < last[i]).astype(np.int64), each))
+        most = shared + unknown
+        near = (100 * most >= percent * (sizes[i] + sizes[rest] - most)) & ~(cross & (apart[rest] == apart[i]))
+        found[i] |= near.any()
+        found[rest] |= near
+    out = np.zeros(len(sizes), bool)
+    out[order] = found
+    return out
+
+
+def _promising(percent: int):
+    def run(group: pa.Table) -> pa.Table:
+        members = group.select(["class", "doc_id", "label", "hot"])
+        if len(group) < 2:
+            return members.slice(0, 0)
+        prefixes = [np.array(x, np.int32).view(np.uint32) for x in group.column("prefix").to_pylist()]
+        return members.filter(pa.array(promising(prefixes, group.column("n").to_numpy(),
+                                                 group.column("block").to_numpy(), percent)))
+    return run
+
+
+def _blocks(labels: DataFrame) -> DataFrame:
+    """The number of blocks for each label that several classes have."""
+    return (labels.groupBy("label", "hot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+            .select("label", "hot", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+
+
 def linked(sets: list[np.ndarray], apart: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between sets that are similar enough, as many as are needed to
     connect what all links connect. ``apart``: numbers; when there are two,
@@ -223,9 +276,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sized = labels.withColumn("step", F.explode(F.sequence(step, step + STEPS)))
     paired = sized.groupBy("label", "hot", "step").agg(F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
     labels = stored(sized.join(paired, ["label", "hot", "step"]).drop("n", "step").distinct(), "labels")
-    groups = (labels.groupBy("label", "hot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-              .select("label", "hot", F.ceil(F.col("size") / BLOCK).alias("blocks")))
-    wanted = (labels.join(groups, ["label", "hot"]).groupBy("doc_id")
+    # The upper halves of names have the order of the names.
+    prefixes = classes.select("class", "n", F.transform("names", lambda x: F.shiftright(x, 32).cast("int")).alias("prefix"))
+    met = (labels.join(_blocks(labels), ["label", "hot"]).join(prefixes, "class")
+           .withColumn("block", F.pmod("class", "blocks"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
+    labels = stored(met.groupBy("label", "hot", "i", "j").applyInArrow(
+        _promising(percent), "class long, doc_id long, label long, hot boolean").distinct(), "labels")
+    wanted = (labels.join(_blocks(labels), ["label", "hot"]).groupBy("doc_id")
               .agg(F.collect_list(F.struct("class", "label", "hot", "blocks")).alias("groups")))
     links = (docs.join(wanted, "doc_id")
              .mapInArrow(_members(width), "label long, hot boolean, i long, j long, doc_id long, "

@@ -75,3 +75,20 @@ def test_empty_table_and_null_ids(spark):
     assert found(spark.createDataFrame([], schema)) == {}
     df = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "A b c"), (4, "a  b\nc")], schema)
     assert found(df) == {None: (1, None), 3: (1, 3), 4: (1, 3)}
+
+
+def test_prefixes_never_rule_out_a_near_pair():
+    rng = np.random.default_rng(3)
+    pool = np.sort(rng.choice(1 << 32, 4000, replace=False).astype(np.uint32))
+    sets = []
+    for size in (1, 2, 7, 40, 41, 300, 330):
+        base = rng.choice(pool, size, replace=False)
+        for swapped in (0, size // 12, size // 8, size // 2):
+            sets.append(np.unique(np.append(base[swapped:], rng.choice(pool, swapped))))
+    sizes = np.array([len(x) for x in sets])
+    for percent in (80, 85):
+        prefixes = [x[:len(x) - nd.least_overlap(len(x), percent) + 3] for x in sets]
+        near = np.array([any(a is not b and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+                             for b in sets) for a in sets])
+        found = nd.promising(prefixes, sizes, np.zeros(len(sets)), percent)
+        assert near.any() and found[near].all() and not found.all()
