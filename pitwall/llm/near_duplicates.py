@@ -204,7 +204,19 @@ def _promising(percent: int):
 def _blocks(labels: DataFrame) -> DataFrame:
     """The number of blocks for each label that several classes have."""
     return (labels.groupBy("label", "hot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-            .select("label", "hot", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+            .withColumn("blocks", F.ceil(F.col("size") / BLOCK)))
+
+
+def _needed(labels: DataFrame) -> DataFrame:
+    """``class``, ``doc_id`` and ``group`` (``size``, ``hot``, ``label``, ``blocks``)
+    of each comparison to make. A label whose classes all have one larger label as
+    their largest is left out: they meet there."""
+    groups = (labels.join(_blocks(labels), ["label", "hot"]).groupBy("class", "doc_id")
+              .agg(F.collect_list(F.struct("size", "hot", "label", "blocks")).alias("groups"))
+              .select("class", "doc_id", F.array_max("groups").alias("largest"), F.explode("groups").alias("group")))
+    needed = (groups.groupBy("group").agg(F.min("largest").alias("a"), F.max("largest").alias("b"))
+              .where("a <> b or a = group").select("group"))
+    return groups.join(needed, "group")
 
 
 def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -298,8 +310,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
            .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
     labels = stored(met.groupBy("label", "hot", "i", "j").applyInArrow(
         _promising(percent), "class long, doc_id long, label long, hot boolean").distinct(), "labels")
-    wanted = (labels.join(_blocks(labels), ["label", "hot"]).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("class", "label", "hot", "blocks")).alias("groups")))
+    wanted = (_needed(labels).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("class", "group.label", "group.hot", "group.blocks")).alias("groups")))
     links = (_among(docs, labels.select("doc_id")).join(wanted, "doc_id")
              .mapInArrow(_members(width), "label long, hot boolean, i long, j long, doc_id long, "
                                           "block long, shingles binary")
