@@ -25,6 +25,10 @@ PART = 5
 _MASK = (1 << 60) - 1
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+
+
 def variants(line: Column) -> Column:
     """Hashed keys of a line's deletion neighbourhood: for each variant the sums
     of two independent hashes of its clauses."""
@@ -33,7 +37,7 @@ def variants(line: Column) -> Column:
 
     def clauses(line: Column) -> Column:
         return let(F.length(line), lambda size: F.transform(
-            F.array_remove(F.split(line, CLAUSE_END), ""), lambda c: F.struct(
+            F.array_remove(F.transform(F.split(line, CLAUSE_END), _trimmed), ""), lambda c: F.struct(
             F.xxhash64(c).bitwiseAND(F.lit(_MASK)).alias("a"), F.hash(c).cast("long").alias("b"),
             (F.length(c) * PART <= size).alias("minor"))))
 
@@ -52,7 +56,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = (docs.where("doc_id is not null")
              .select(F.col("doc_id").cast("long").alias("doc_id"),
                      F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "content"))
-             .select("doc_id", "line", F.btrim("content", F.lit(" \t\n\x0b\x0c\r")).alias("content"))
+             .select("doc_id", "line", _trimmed(F.col("content")).alias("content"))
              .where("content <> ''"))
     keys = stored(lines.select("doc_id", "line", F.explode(variants(F.col("content"))).alias("v"))
                   .select("doc_id", "line", F.col("v.a").alias("a"), F.col("v.b").alias("b")), "variants")

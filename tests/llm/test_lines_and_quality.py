@@ -51,6 +51,8 @@ LONG = "one two three four, five six seven eight, nine ten eleven twelve, red gr
      {5: LONG, 6: "", 7: "", 8: "cat dog cow hen,"}),
     ([(5, LONG), (6, LONG.replace("cat", "fox").replace("five", "six"))],
      {5: LONG, 6: LONG.replace("cat", "fox").replace("five", "six")}),
+    ([(5, LONG), (6, "Note, " + LONG)], {5: LONG, 6: ""}),
+    ([(5, "Note , " + LONG), (6, LONG)], {5: "Note , " + LONG, 6: ""}),
     ([], {}),
 ])
 def test_lines(spark, rows, want):
