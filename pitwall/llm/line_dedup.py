@@ -1,12 +1,16 @@
 """Removal of lines that an earlier line equals or nearly equals.
 
-A line is a bag of clauses. Its deletion neighbourhood is the line itself and
-the line without any one clause that makes up at most a fifth of it, so that
-what is left stays alike to four fifths. Each variant is a hashed key. Two lines
-within one inserted, removed or replaced clause have an equal variant, and lines
-with an equal variant are within that bound: every line that shares a key with an
-earlier one is a repeat, and comparing with the earliest line of each key finds
-them all without listing pairs. All steps are DataFrame expressions.
+Two lines are nearly equal when one inserted, removed or replaced part makes them
+equal. A part is a clause, with the clauses in any order, or a word at its place,
+and makes up at most a fifth of its line. A line's deletion neighbourhood has a
+hashed key for each part that can go. Lines with an equal key are nearly equal and
+the reverse, so comparing with the earliest line of each key finds all repeats
+without listing pairs.
+
+Most lines resemble no other. Nearly equal lines share half of their words or two of
+their three first clauses in order of hashes, so only lines that share one of these
+few marks with a different line get a neighbourhood, of words or of clauses as the
+mark is, and of equal lines only the first. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.columns import SPACE, fresh, let
+from pitwall.llm.columns import fresh, let, word_list
 from pitwall.session import stored
 
 #: Marks between clauses. They don't count when lines are compared.
 CLAUSE_END = "[.,;:!?|]"
-#: The part of a line that a removed clause can be, as one in so many.
+#: The part of a line that a removed clause or word can be, as one in so many.
 PART = 5
 #: Sums of hashes stay below 2 to the 60th.
 _MASK = (1 << 60) - 1
@@ -29,45 +33,128 @@ def _trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
 
 
-def variants(line: Column) -> Column:
-    """Hashed keys of a line's deletion neighbourhood: for each variant the sums
-    of two independent hashes of its clauses."""
-    def less(total: Column, part: Column) -> Column:
-        return (total - part).bitwiseAND(F.lit(_MASK))
+def _less(total: Column, part: Column) -> Column:
+    return (total - part).bitwiseAND(F.lit(_MASK))
+
+
+def _plus(total: Column, part: Column) -> Column:
+    return (total + part).bitwiseAND(F.lit(_MASK))
+
+
+def _clauses(line: Column) -> Column:
+    return F.array_remove(F.transform(F.split(line, CLAUSE_END), _trimmed), "")
+
 
-    def clauses(line: Column) -> Column:
-        return let(F.length(line), lambda size: F.transform(
-            F.array_remove(F.transform(F.split(line, CLAUSE_END), _trimmed), ""), lambda c: F.struct(
-            F.xxhash64(c).bitwiseAND(F.lit(_MASK)).alias("a"), F.hash(c).cast("long").alias("b"),
-            (F.length(c) * PART <= size).alias("minor"))))
+def marks(line: Column) -> Column:
+    """Hashes of which two nearly equal lines share at least one.
 
-    return let(let(line, clauses), lambda cs: let(
-        F.struct(F.aggregate(cs, F.lit(0).cast("long"), lambda t, c: (t + c["a"]).bitwiseAND(F.lit(_MASK))).alias("a"),
+    Of words: a line of n words can be nearly equal to one of as many, of one more
+    or of one less. For either pair of lengths, cut the shorter line in halves: the
+    part that differs lies in one, and both lines begin or end with the other. Of
+    clauses: the two smallest hashes that both lines have are among the three
+    smallest of each. Marks of words are even, those of clauses odd.
+    """
+    def halves(words: Column, n: Column) -> list[Column]:
+        half = F.floor(n / 2).cast("int")
+        return [F.xxhash64(F.lit("begins"), n, F.slice(words, 1, half)),
+                F.xxhash64(F.lit("ends"), n, F.slice(words, F.size(words) - (n - half) + 1, n - half))]
+
+    def pairs(c: Column) -> Column:
+        return F.array(F.xxhash64(c[0], c[1]), F.xxhash64(c[0], c[2]),
+                       F.when(c[1] == none, F.xxhash64(c[0], c[1])).otherwise(F.xxhash64(c[1], c[2])))
+
+    none = F.lit((1 << 63) - 1)
+    hashes = F.array_sort(F.concat(F.transform(_clauses(line), lambda c: F.xxhash64(c)), F.array(none, none, none)))
+    return F.array_distinct(F.concat(
+        F.transform(let(word_list(line), lambda w: F.array(*halves(w, F.size(w)), *halves(w, F.size(w) - 1))),
+                    lambda m: m.bitwiseAND(F.lit(-2))),
+        F.transform(let(hashes, pairs), lambda m: m.bitwiseOR(F.lit(1)))))
+
+
+def _clause_variants(line: Column) -> Column:
+    """The line and the line without each minor clause, as sums of two
+    independent hashes of the clauses left."""
+    hashed = let(F.length(line), lambda size: F.transform(_clauses(line), lambda c: F.struct(
+        F.xxhash64(c).bitwiseAND(F.lit(_MASK)).alias("a"), F.hash(c).cast("long").alias("b"),
+        (F.length(c) * PART <= size).alias("minor"))))
+    return let(hashed, lambda cs: let(
+        F.struct(F.aggregate(cs, F.lit(0).cast("long"), lambda t, c: _plus(t, c["a"])).alias("a"),
                  F.aggregate(cs, F.lit(0).cast("long"), lambda t, c: t + c["b"]).alias("b")),
         lambda total: F.concat(F.array(total), F.transform(
-            F.filter(cs, lambda c: c["minor"]),
-            lambda c: F.struct(less(total["a"], c["a"]).alias("a"), (total["b"] - c["b"]).alias("b"))))))
+            F.filter(cs, lambda c: c["minor"] & (F.size(cs) > 1)),
+            lambda c: F.struct(_less(total["a"], c["a"]).alias("a"), (total["b"] - c["b"]).alias("b"))))))
+
+
+def _word_variants(line: Column) -> Column:
+    """The line without each minor word, and the line itself for each place where
+    a word could be put in. The place is part of the key.
+
+    A word's hash depends on its place. Without word i, the words before it keep
+    their places and those after it move up by one: ``here`` and ``up`` are a word's
+    hashes for both, and one pass with running sums gives the sums of all variants.
+    """
+    def key(total: Column, place: Column, rest: Column) -> Column:
+        return F.struct(F.xxhash64(total, place).alias("a"), rest.alias("b"))
+
+    hashed = let(F.length(line), lambda size: F.transform(word_list(line), lambda w, i: F.struct(
+        F.xxhash64(w, i).bitwiseAND(F.lit(_MASK)).alias("here"),
+        F.xxhash64(w, i - 1).bitwiseAND(F.lit(_MASK)).alias("up"),
+        F.hash(w).cast("long").alias("b"), (F.length(w) * PART <= size).alias("minor"))))
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("here"), zero.alias("up"), zero.alias("b"),
+                     F.array().cast("array<bigint>").alias("without"))
+    return let(hashed, lambda ws: let(
+        F.aggregate(ws, start, lambda t, w: F.struct(
+            _plus(t["here"], w["here"]).alias("here"), _plus(t["up"], w["up"]).alias("up"), (t["b"] + w["b"]).alias("b"),
+            F.concat(t["without"], F.array(_less(t["here"], _plus(t["up"], w["up"])))).alias("without"))),
+        lambda t: F.concat(
+            F.filter(F.transform(ws, lambda w, i: F.when(
+                w["minor"], key(_plus(t["up"], F.get(t["without"], i)), i, t["b"] - w["b"]))), lambda v: v.isNotNull()),
+            F.transform(F.sequence(F.lit(0), F.size(ws)), lambda i: key(t["here"], i, t["b"])))))
+
+
+def _earliest(keys: DataFrame, *by: str) -> DataFrame:
+    """The place (``first``, ``at``) of the earliest line of each key that several
+    rows have."""
+    place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(10 ** 10).cast("decimal(11,0)") + F.col("line")
+             ).cast("decimal(32,0)")
+    return (keys.groupBy(*by).agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
+            .select(*by, F.floor(F.col("place") / 10 ** 10).cast("long").alias("first"), "place")
+            .select(*by, "first", (F.col("place") - F.col("first").cast("decimal(20,0)") * 10 ** 10)
+                    .cast("int").alias("at")))
+
+
+def _later(keys: DataFrame, label: str, *by: str) -> DataFrame:
+    """``doc_id`` and ``line`` of rows whose key an earlier line has."""
+    first = stored(_earliest(keys, *by), label)
+    later = (F.col("doc_id") > F.col("first")) | ((F.col("doc_id") == F.col("first")) & (F.col("line") > F.col("at")))
+    return keys.join(first.hint("shuffle_hash"), list(by)).where(later).select("doc_id", "line")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers, from 0, of a document's lines
     that repeat an earlier line, in order of ``doc_id`` and line. Blank lines
     and rows without an id never count."""
-    lines = (docs.where("doc_id is not null")
-             .select(F.col("doc_id").cast("long").alias("doc_id"),
-                     F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "content"))
-             .select("doc_id", "line", _trimmed(F.col("content")).alias("content"))
-             .where("content <> ''"))
-    keys = stored(lines.select("doc_id", "line", F.explode(variants(F.col("content"))).alias("v"))
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
+                                                   F.split(F.col("text").cast("string"), "\n").alias("all"))
+    lines = (docs.select("doc_id", F.posexplode("all").alias("line", "content"))
+             .select("doc_id", "line", _trimmed(F.col("content")).alias("content")).where("content <> ''"))
+    marked = stored(lines.select("doc_id", "line", F.xxhash64("content").alias("a"), F.hash("content").alias("b"),
+                                 marks(F.col("content")).alias("marks")), "marks")
+    copies = stored(_later(marked.select("doc_id", "line", "a", "b"), "copied", "a", "b").distinct(), "copies")
+    single = marked.join(copies, ["doc_id", "line"], "left_anti").select("doc_id", "line", F.explode("marks").alias("mark"))
+    shared = stored(single.groupBy("mark").count().where("count > 1").select("mark"), "shared")
+    kind = F.col("mark").bitwiseAND(F.lit(1)).cast("int")
+    alike = stored(single.join(shared.hint("shuffle_hash"), "mark", "left_semi")
+                   .groupBy("doc_id").agg(F.collect_set(F.struct("line", kind.alias("kind"))).alias("alike")), "alike")
+    chosen = (docs.join(alike, "doc_id").select("doc_id", F.explode(let(F.col("all"), lambda lines: F.transform(
+        "alike", lambda x: F.struct(x["line"].alias("line"), x["kind"].alias("kind"),
+                                    _trimmed(F.get(lines, x["line"])).alias("content"))))).alias("x"))
+              .select("doc_id", "x.*").where("content <> ''"))
+    keys = stored(chosen.select("doc_id", "line", F.explode(
+        F.when(F.col("kind") == 0, _word_variants(F.col("content"))).otherwise(_clause_variants(F.col("content")))).alias("v"))
                   .select("doc_id", "line", F.col("v.a").alias("a"), F.col("v.b").alias("b")), "variants")
-    place = (F.col("doc_id").cast("decimal(20,0)") * F.lit(10 ** 10).cast("decimal(11,0)") + F.col("line")
-             ).cast("decimal(32,0)")
-    first = stored(keys.groupBy("a", "b").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")).where("n > 1")
-                   .select("a", "b", F.floor(F.col("place") / 10 ** 10).cast("long").alias("first"), "place")
-                   .select("a", "b", "first", (F.col("place") - F.col("first").cast("decimal(20,0)") * 10 ** 10)
-                           .cast("int").alias("at")), "lines")
-    later = (F.col("doc_id") > F.col("first")) | ((F.col("doc_id") == F.col("first")) & (F.col("line") > F.col("at")))
-    return (keys.join(first.hint("shuffle_hash"), ["a", "b"]).where(later)
+    return (_later(keys, "lines", "a", "b").union(copies)
             .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 

@@ -1,9 +1,10 @@
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm.line_dedup import without_repeated_lines
+from pitwall.llm.line_dedup import repeated_lines, without_repeated_lines
 from pitwall.llm.quality_rules import good_documents, judge
 from tests.llm.texts import corpus
 
@@ -59,3 +60,32 @@ def test_lines(spark, rows, want):
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lines", F.lit(1))
     out = without_repeated_lines(df)
     assert out.columns == df.columns and {r.doc_id: r.text for r in out.collect()} == want
+
+
+def neighbourhood(line):
+    words, clauses = line.split(), [c.strip() for c in re.split("[.,;:!?|]", line) if c.strip()]
+    return ({tuple(sorted(clauses))}
+            | {tuple(sorted(clauses[:i] + clauses[i + 1:])) for i, c in enumerate(clauses)
+               if len(c) * 5 <= len(line) and len(clauses) > 1}
+            | {(i, *words) for i in range(len(words) + 1)}
+            | {(i, *words[:i], *words[i + 1:]) for i, w in enumerate(words) if len(w) * 5 <= len(line)})
+
+
+def test_lines_with_one_other_word_or_clause_are_repeats(spark):
+    rng = random.Random(3)
+    lines = [" ".join(rng.choice(["a", "bc", "def", "ghij,", "k.", "lm"]) for _ in range(rng.randint(1, 14)))
+             for _ in range(150)]
+    for _ in range(250):
+        words = rng.choice(lines).split()
+        at = rng.randrange(len(words))
+        words[at:at + rng.randint(0, 1)] = rng.choice([["new"], ["new,"], []])
+        lines.append(" ".join(words) or "a")
+    seen, want = set(), set()
+    for i, line in enumerate(lines):
+        keys = neighbourhood(line)
+        if keys & seen:
+            want.add(i)
+        seen |= keys
+    df = spark.createDataFrame([(i // 7, "\n".join(lines[i:i + 7])) for i in range(0, 400, 7)], "doc_id long, text string")
+    got = {r.doc_id * 7 + at for r in repeated_lines(df).collect() for at in r.lines}
+    assert got == want and 100 < len(want) < 390
