@@ -2,7 +2,7 @@
 
 Two generative models count hashed words and word pairs: one over all texts, one
 over texts labelled good. A text's importance is the ratio of its likelihoods
-under the two, for a text of standard length. Gumbel noise on the logarithm turns
+under the two. Gumbel noise on the logarithm turns
 the choice of the highest values into sampling without replacement in proportion to
 importance.
 """
@@ -22,8 +22,6 @@ from pitwall.session import stored
 
 #: Hashed n-grams that the models tell apart.
 FEATURES = 1 << 16
-#: Every text weighs as much as one with so many n-grams.
-STANDARD = 60
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +52,7 @@ def _score(ratio: np.ndarray):
             n = np.bincount(text, minlength=len(texts))
             total = np.bincount(text, ratio[grams], minlength=len(texts))
             yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "n_grams": pa.array(n, pa.int64()),
-                                              "log_ratio": pa.array(STANDARD * total / np.maximum(n, 1))})
+                                              "log_ratio": pa.array(total, pa.float64())})
     return run
 
 
@@ -66,15 +64,16 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, exa
     The good texts are those that ``labels`` (``doc_id``, ``quality``, ``toxic``)
     calls good and not toxic, at most ``examples`` of them, chosen by a hash. All
     texts count for the other model. ``share`` of all rows are kept, by default
-    the share of labelled rows that are of good quality, or all without labels.
+    the share of labelled rows that are good and not toxic, or all without labels.
     A text without words has the ratio 0 and is never kept; nor is a row without
     an id. Rows that repeat an id draw the same noise.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    good = (labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
+    wanted = F.expr("coalesce(quality = 1 and coalesce(toxic, 0) = 0, false)")
+    good = (labels.where(wanted).where("doc_id is not null").select("doc_id").distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).withColumn("good", F.lit(True)))
     if share is None:
-        share = labels.agg(F.avg(F.when(F.col("quality") == 1, 1.0).otherwise(0.0))).first()[0]
+        share = labels.agg(F.avg(wanted.cast("double"))).first()[0]
         share = 1.0 if share is None else share
     counts = (docs.join(F.broadcast(good), "doc_id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
               .mapInArrow(_count, "feature long, every long, good long")
@@ -86,7 +85,7 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, exa
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
     scored = stored(docs.mapInArrow(_score(ratio), "doc_id long, n_grams long, log_ratio double")
                     .withColumn("value", F.col("log_ratio") - F.log(-F.log(uniform))), "scores")
-    order = 0.5 - F.atan(F.col("value") / 10) / float(np.pi)
+    order = 0.5 - F.atan(F.col("value") / 100) / float(np.pi)
     fit = (F.col("n_grams") > 0) & F.col("doc_id").isNotNull()
     rows = scored.where(fit).select(F.lit(0).alias("part"), order.alias("draw"), "doc_id", F.lit(1).alias("size"))
     n = scored.count()
