@@ -3,8 +3,9 @@
 A few fixed rules reject texts that are bad anywhere. For the rest, what is
 usual differs between languages and sources: each (language, source) group gets
 quantile sketches of its measures, and a document is rejected when a measure
-lies far outside its own group. Sketches merge, so those of new data can be
-added to those of old. All measures are DataFrame expressions.
+lies far outside its own group or its language: where much of a group is bad, the
+group alone would call that usual. Sketches merge, so a language's come from its
+groups, and those of new data can be added to those of old. All measures are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pitwall.llm.columns import SPACE, fresh, let, word_list
 from pitwall.session import stored
 
-#: Measures compared within a group, each with the distance above the upper
-#: quartile that is always allowed.
-MEASURES = {"symbols_per_word": 0.3, "repeated_share": 0.3, "repeated_lines": 0.5,
+#: Measures compared within a group and a language, each with the distance above
+#: the upper quartile that is always allowed.
+MEASURES = {"symbols_per_word": 0.3, "words_again": 0.2, "repeated_lines": 0.5,
             "capitals_share": 0.3, "word_length": 6.0}
 #: Quartile distances above the upper quartile that are allowed as well.
 SPREAD = 6.0
@@ -54,6 +55,7 @@ def measures(text: Column) -> Column:
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeat_words(w).alias("n_repeat_words"),
+        F.size(F.filter(w, lambda x, i: x == F.get(w, i - 1))).cast("long").alias("n_again"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.size(lines).cast("long").alias("n_lines")))
 
@@ -62,7 +64,7 @@ def _shares(row: DataFrame) -> DataFrame:
     words = F.greatest("n_words", F.lit(1))
     return row.withColumns({
         "symbols_per_word": F.col("n_symbols") / words,
-        "repeated_share": F.col("n_repeat_words") / words,
+        "words_again": F.col("n_again") / words,
         "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "capitals_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
         "word_length": F.col("word_chars") / words})
@@ -74,12 +76,17 @@ def sketches(measured: DataFrame) -> DataFrame:
 
 
 def limits(groups: DataFrame) -> DataFrame:
-    """The highest allowed value of each measure, from a group's sketches."""
+    """The highest allowed value of each measure: the lower of the limits from a
+    group's sketches and from those of its language."""
     def limit(name: str, slack: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.lit(SPREAD) * (high - low) + F.lit(slack)).alias(f"most_{name}")
-    return groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                         *[limit(m, slack) for m, slack in MEASURES.items()])
+        return high + F.lit(SPREAD) * (high - low) + F.lit(slack)
+
+    languages = (groups.groupBy(F.col("lang").alias("_of")).agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+                 .select("_of", *[limit(m, slack).alias(f"_{m}") for m, slack in MEASURES.items()]))
+    return (groups.join(languages, F.col("lang").eqNullSafe(F.col("_of")))
+            .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                    *[F.least(limit(m, slack), f"_{m}").alias(f"most_{m}") for m, slack in MEASURES.items()]))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def judge(docs: DataFrame) -> DataFrame:
     ``lang``, ``source``; others are ignored).
 
     ``base_failed``: under 20 words, or over 30 % of them in repeated 8-word
-    windows. ``kept``: neither that nor far outside the document's group. Null
+    windows. ``kept``: neither that nor far outside the document's group or language. Null
     languages and sources form groups of their own; a null text has no words
     and fails. Repeated rows are judged alike.
     """
@@ -96,7 +103,7 @@ def judge(docs: DataFrame) -> DataFrame:
                          measures(F.col("text").cast("string")).alias("m")).select("doc_id", "lang", "source", "m.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = _shares(stored(counts.withColumn("base_failed", failed), "measures"))
-    usual = limits(sketches(measured.where("not base_failed")))
+    usual = limits(stored(sketches(measured.where("not base_failed")), "sketches"))
     fits = F.lit(True)
     for m in MEASURES:
         fits &= F.coalesce(F.col(m) <= F.col(f"most_{m}"), F.lit(True))

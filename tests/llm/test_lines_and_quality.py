@@ -42,6 +42,15 @@ def test_texts_far_from_their_group_go(spark):
     assert [r.doc_id for r in judge(df).where("not kept").collect()] == [99]
 
 
+def test_bad_texts_go_where_they_fill_half_a_group(spark):
+    # Made-up texts: half of source "t" is full of symbols or of single words said again.
+    rows = [(i, " ".join(f"w{(i * j) % 997}" for j in range(3, 60)), "en", "s" if i < 40 else "t") for i in range(1, 50)]
+    rows += [(100 + i, " ".join(f"w{i}x{j}***" for j in range(60)), "en", "t") for i in range(5)]
+    rows += [(200 + i, " ".join(f"w{i}x{j // 6}" for j in range(60)), "en", "t") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judge(df).where("not kept").collect()} == {100 + i for i in range(5)} | {200 + i for i in range(5)}
+
+
 LONG = "one two three four, five six seven eight, nine ten eleven twelve, red green blue black, cat dog cow hen, up down."
 
 
