@@ -78,3 +78,13 @@ def surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     is that of a trial; for texts to be given away, use a secret one."""
     from pitwall.llm.surrogates import without_personal_data
     return without_personal_data(table(spark, tables_dir, "documents"), key=b"trial")
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as byte-pair token ids, and what they decode to, as digests."""
+    from pitwall.llm.merges import decoded, encoded
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    both = decoded(encoded(docs).select("doc_id", "ids"))
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
