@@ -88,3 +88,15 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components of all, each with variance 1: one
+    row for each vector and component."""
+    from pitwall.llm.whitening import whitened
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    rows = whitened(vectors, components=16, per_unit=64, shift=1_000_000).select("vec_id", "whitening.*")
+    pairs = F.arrays_zip("whitened", "explained")
+    return (rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(pairs).alias("at", "pair"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "pair.whitened",
+                    "pair.explained", "identity_error"))
