@@ -100,3 +100,9 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(pairs).alias("at", "pair"))
             .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "pair.whitened",
                     "pair.explained", "identity_error"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item by shared terms."""
+    from pitwall.llm.ranked_search import best_documents
+    return best_documents(table(spark, tables_dir, "benchmark"), table(spark, tables_dir, "documents"), k=50)
