@@ -127,10 +127,14 @@ class Vocabulary:
                 tree[base + node] = np.minimum(tree[below], tree[below + 1])
 
     def _learn(self, runs: list[str]) -> None:
-        """Cut distinct runs into words, merge those and keep the runs' ids."""
+        """Cut distinct runs into words, merge those and keep the runs' ids. Plain letters
+        are one word, without asking the library."""
         words, last = [], []
         for run in runs:
-            words += [word for word, _ in self.cut.pre_tokenize_str(self.normal.normalize_str(run))]
+            if run.isascii() and run.isalpha():
+                words.append(run.lower())
+            else:
+                words += [word for word, _ in self.cut.pre_tokenize_str(self.normal.normalize_str(run))]
             last.append(len(words))
         size = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(size)
