@@ -1,21 +1,18 @@
-"""Presentation (gold) tables: race results, standings and scored finishes.
+"""Presentation (gold) tables: race results and scored finishes; for standings
+see :mod:`pitwall.plans.standings`.
 
 Each function here is DataFrame -> DataFrame. A *batch* is one or more drops;
 processing a batch gives exactly what processing its drops one after
-another would give, including the parts of the drop-by-drop semantics that
-depend on intermediate states (see :func:`rank_recomputes`).
+another would give.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import drop_day, position_score, truncate_points
+from pitwall.functions.columns import position_score, truncate_points
 from pitwall.operators.asof import as_of_join
-from pitwall.operators.dedupe import all_not_null
 from pitwall.plans.silver import race_bucket
 
 FILE_DATE = "file_date"
@@ -80,80 +77,6 @@ def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
         FILE_DATE, race_bucket("race_id").alias("race_bucket"))
 
 
-def touched_seasons(batch_rows: DataFrame) -> DataFrame:
-    """Seasons a batch touches, as a small relation for a semi-join
-    instead of a list collected to the driver."""
-    return batch_rows.select("race_year").distinct()
-
-
-def current_rows(stored: DataFrame | None, batch: DataFrame,
-                 group_cols: Sequence[str]) -> DataFrame:
-    """Race-result rows of the touched seasons, each repeated once for
-    every recompute of its season during which it is current.
-
-    ``stored`` holds race results from before the batch (only touched
-    seasons are read); ``batch`` the batch's new race-result rows. A stored row
-    is current from the start, a new one from its own drop, until the next
-    delivery of its key (race, driver name); a new row older than the stored
-    one of its key never is. A NULL name is never replaced. Rows are expanded only
-    over the recomputes of their own season: a relation of seasons x drops,
-    bounded by the calendar and broadcast, so the rows are never shuffled
-    by season.
-    """
-    key = ["race_id", "driver_name"]
-    cols = ["race_id", "race_year", "driver_name", "points", "position", FILE_DATE,
-            *group_cols]
-    cols = list(dict.fromkeys(cols))
-    rows = (batch.select(*cols).withColumn("_o", drop_day(FILE_DATE) * 2 + 1)
-            .withColumn("_from", F.col("_o")))
-    if stored is not None:
-        seasons = touched_seasons(batch)
-        s = (stored.join(F.broadcast(seasons), "race_year", "left_semi").select(*cols)
-             .withColumn("_o", drop_day(FILE_DATE) * 2).withColumn("_from", F.lit(0)))
-        rows = s.unionByName(rows)
-    # A row stops being current at the next delivery of its key.
-    same = Window.partitionBy(*key)
-    after = same.orderBy("_o").rangeBetween(1, Window.unboundedFollowing)
-    named, kept = all_not_null(key), F.col("_from") == 0
-    rows = (rows.withColumn("_until", F.when(named, F.min("_o").over(after)))
-            .withColumn("_stored", F.when(named, F.max(F.when(kept, F.col("_o"))).over(same)))
-            .where(kept | F.col("_stored").isNull() | (F.col("_o") > F.col("_stored"))))
-    touches = (batch.select("race_year", (drop_day(FILE_DATE) * 2 + 1).alias("_t"))
-               .distinct())
-    return rows.join(F.broadcast(touches), "race_year").where(
-        (F.col("_from") <= F.col("_t")) & (F.col("_until").isNull() | (F.col("_t") < F.col("_until"))))
-
-
-def rank_recomputes(live: DataFrame, group_cols: Sequence[str], name_col: str) -> DataFrame:
-    """Standings rows that processing a batch's drops one by one leaves.
-
-    After each drop, every season it touches is recomputed and upserted on
-    (season, name). Nothing is deleted, so a name keeps its rows of the last
-    recompute in which it appears, even if later ones lack it. A group with a
-    NULL name never matches, so each recompute adds it again. Partial
-    aggregation runs before the shuffle."""
-    g = (live.groupBy("race_year", "_t", *group_cols)
-         .agg(F.sum("points").alias("total_points"),
-              F.count_if(F.col("position") == 1).alias("win")))
-    w_rank = Window.partitionBy("race_year", "_t").orderBy(
-        F.col("total_points").desc(), F.col("win").desc())
-    ranked = g.withColumn("rank", F.rank().over(w_rank))
-    last = F.max("_t").over(Window.partitionBy("race_year", name_col))
-    kept = (ranked.withColumn("_last", last)
-            .where((F.col("_t") == F.col("_last")) | F.col(name_col).isNull()))
-    return kept.select("race_year", *group_cols, "total_points", "win", "rank")
-
-
-def standings_full(race_results: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Standings over every season of a race-results table."""
-    g = (race_results.groupBy("race_year", *group_cols)
-         .agg(F.sum("points").alias("total_points"),
-              F.count_if(F.col("position") == 1).alias("win")))
-    w = Window.partitionBy("race_year").orderBy(F.col("total_points").desc(),
-                                                F.col("win").desc())
-    return g.withColumn("rank", F.rank().over(w))
-
-
 def dominance(scored: DataFrame, name_col: str, min_races: int,
               years: tuple[int, int] | None = None) -> DataFrame:
     """Count, total and mean score per name over scored finishes, keeping

@@ -28,6 +28,7 @@ from pitwall.operators.upsert import merge_selected, read_table, upsert
 from pitwall.plans import gold
 from pitwall.plans.silver import (DEFAULT_SOURCE, clean, ingest_dimension, ingest_fact,
                                   race_bucket, reduce_drop, silver_columns, up_to)
+from pitwall.plans.standings import recomputes, result_spans, standings_after
 from pitwall.sources.feeds import FEED_ORDER, RACE_BUCKET, feed
 
 FILE_DATE = "file_date"
@@ -159,11 +160,12 @@ class Lakehouse:
                                        v["constructors"])
             rr = rr.persist(StorageLevel.MEMORY_AND_DISK)
             stored_rr = self.touched_race_results(rr, _raw(raw, "races"))
-            live = gold.current_rows(stored_rr, rr, ["driver_nationality", "team"])
-            live = live.persist(StorageLevel.MEMORY_AND_DISK)
+            spans = result_spans(stored_rr, rr, ["driver_nationality", "team"])
+            spans = spans.persist(StorageLevel.MEMORY_AND_DISK)
+            moments = recomputes(rr)
 
             def standings(name, cols, name_col):
-                rows = gold.rank_recomputes(live, cols, name_col)
+                rows = standings_after(spans, moments, cols, name_col)
                 upsert(self.spark, rows.select(*self.columns(name)), self.path(name),
                        ["race_year", name_col], "race_year", order_col=None,
                        rows_per_key="all")
@@ -182,7 +184,7 @@ class Lakehouse:
                                   "driver_name"),
                 lambda: standings("constructor_standings", ["team"], "team"),
                 scored])
-            live.unpersist()
+            spans.unpersist()
             upsert(self.spark, rr.withColumn(RACE_BUCKET, race_bucket("race_id")),
                    self.path("race_results"), ["race_id", "driver_name"], RACE_BUCKET,
                    rows_per_key="all")

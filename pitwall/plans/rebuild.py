@@ -10,6 +10,7 @@ from pitwall.operators.dedupe import lowest_per_key
 from pitwall.operators.upsert import FIRST_DROP, LAST_DROP, overwrite_table, upsert
 from pitwall.plans import gold
 from pitwall.plans.silver import race_bucket
+from pitwall.plans.standings import standings_full
 from pitwall.sources.feeds import LAP_BUCKET_WIDTH, RACE_BUCKET
 
 
@@ -26,10 +27,10 @@ def rebuild_presentation(lake) -> None:
     rr_path = lake.path("race_results")
     overwrite_table(rr.withColumn(RACE_BUCKET, race_bucket("race_id")), rr_path, RACE_BUCKET)
     stored = lake.table("race_results")
-    overwrite_table(gold.standings_full(stored, ["driver_name", "driver_nationality"])
+    overwrite_table(standings_full(stored, ["driver_name", "driver_nationality"])
                     .select(*gold.DRIVER_STANDINGS_COLUMNS),
                     lake.path("driver_standings"), "race_year")
-    overwrite_table(gold.standings_full(stored, ["team"])
+    overwrite_table(standings_full(stored, ["team"])
                     .select(*gold.CONSTRUCTOR_STANDINGS_COLUMNS),
                     lake.path("constructor_standings"), "race_year")
     scored = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
