@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans import gold
 from pitwall.plans.lakehouse import Lakehouse, all_drops
-from pitwall.plans.silver import DEFAULT_SOURCE, ingest_dimension, ingest_fact, latest_drop
+from pitwall.plans.silver import DEFAULT_SOURCE, dimension_table, ingest_fact, latest_drop
 from pitwall.session import new_warehouse
 from pitwall.sources.feeds import FEED_ORDER, feed
 from pitwall.sources.readers import read_feed_table
@@ -53,7 +53,7 @@ def ingest(spark: SparkSession, tables_dir: str, name: str, last_drop: str | Non
     lake = new_lakehouse(spark, f"ingest-{name}", source)
     fd = feed(name)
     if fd.kind == "dimension":
-        ingest_dimension(spark, raw, name, lake.path(name), last_drop, source)
+        lake.replace(name, dimension_table(raw, name, last_drop, source), fd.partition)
     else:
         drops = feed_drops(raw, last_drop)
         last = drops[-1] if drops else None
@@ -113,11 +113,12 @@ def calculated_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_finishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final scored table as a lazy DataFrame: every drop's top-ten
     finishes folded as the drop-by-drop merge would leave them."""
+    from pitwall.operators.asof import Dimension
     from pitwall.operators.upsert import fold_selected
     from pitwall.plans.lakehouse import dimension_versions, results_batch
     raw = feed_tables(spark, tables_dir)
     drops = all_drops(raw)
-    v = dimension_versions(raw, drops[-1])
+    v = {name: Dimension(ranges) for name, ranges in dimension_versions(raw, drops[-1]).items()}
     results = results_batch(raw, drops)
     scored = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
     return fold_selected(scored, ["driver_id", "race_id"], gold.SCORED_COLUMNS,
@@ -478,12 +479,13 @@ def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     (corrections replace earlier versions; touched seasons are re-ranked),
     then list each corrected result with its first and final version."""
     from pitwall.plans import quality
+    from pitwall.plans.lakehouse import results_batch
     raw = feed_tables(spark, tables_dir)
     lake = new_lakehouse(spark, "late-corrections")
     drops = all_drops(raw)
     ingest_fact(spark, raw["results"], "results", lake.path("results"))
     lake.transform(raw, drops)
-    return quality.late_corrections(lake.results_batch(raw, drops))
+    return quality.late_corrections(results_batch(raw, drops))
 
 
 # -- catalog ----------------------------------------------------------------------
@@ -578,7 +580,7 @@ def full_gold_rebuild(spark: SparkSession, tables_dir: str,
     raw = feed_tables(spark, tables_dir)
     lake = new_lakehouse(spark, "rebuild", source)
     for name in ("circuits", "races", "constructors", "drivers"):
-        ingest_dimension(spark, raw[name], name, lake.path(name), None, source)
+        lake.replace(name, dimension_table(raw[name], name, None, source), feed(name).partition)
     ingest_fact(spark, raw["results"], "results", lake.path("results"), source)
     rebuild_presentation(lake)
     return lake.table("race_results")

@@ -59,6 +59,22 @@ def turns(since: str, until: str, sign: str) -> Column:
                               for c, n in ((since, 1), (until, -1))]))
 
 
+def _with_higher_slices(asked: DataFrame, counted: DataFrame, group: str) -> DataFrame:
+    """``asked`` with ``_higher``: the entries in the slices above at that moment. The table
+    behind it has a row for each slice and moment, whatever the number of entries."""
+    parts = counted.groupBy(group, "_slice", "_at").agg(F.sum("_change").alias("_change"))
+    places = parts.select(group, "_slice").distinct().withColumnRenamed(group, "_group")
+    grid = (places.join(parts.select(group, "_at").distinct(), F.col("_group").eqNullSafe(F.col(group))).drop("_group")
+            .withColumn("_change", F.lit(0).cast("long")).unionByName(parts)
+            .groupBy(group, "_slice", "_at").agg(F.sum("_change").alias("_change")))
+    live = F.sum("_change").over(Window.partitionBy(group, "_slice").orderBy("_at"))
+    higher = F.sum("_live").over(Window.partitionBy(group, "_at").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    grid = grid.withColumn("_live", live).select(F.col(group).alias("_g"), F.col("_slice").alias("_s"),
+                                                 F.col("_at").alias("_m"), F.coalesce(higher, F.lit(0)).alias("_higher"))
+    return asked.join(grid, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_slice") == F.col("_s"))
+                      & (F.col("_at") == F.col("_m"))).drop("_g", "_s", "_m")
+
+
 def rank_at(rows: DataFrame, spans: DataFrame, group: str, by: Sequence[str], moment: str,
             since: str, until: str, out: str = "rank") -> DataFrame:
     """Add ``out``: the rank of each row's values within its group at its moment.
@@ -78,23 +94,16 @@ def rank_at(rows: DataFrame, spans: DataFrame, group: str, by: Sequence[str], mo
               .withColumn("_slice", F.spark_partition_id()))
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in sliced.schema.fields)}, _above long"
     counted = stored(sliced.mapInArrow(_count_above(len(keys)), schema), "ranks")
-    # What lies in the slices above, for each slice and moment: a few rows for each
-    # task and moment, whatever the number of entries.
-    parts = counted.groupBy(group, "_slice", "_at").agg(F.sum("_change").alias("_change"))
-    places = parts.select(group, "_slice").distinct().withColumnRenamed(group, "_group")
-    grid = (places.join(parts.select(group, "_at").distinct(), F.col("_group").eqNullSafe(F.col(group))).drop("_group")
-            .withColumn("_change", F.lit(0).cast("long")).unionByName(parts)
-            .groupBy(group, "_slice", "_at").agg(F.sum("_change").alias("_change")))
-    live = F.sum("_change").over(Window.partitionBy(group, "_slice").orderBy("_at"))
-    higher = F.sum("_live").over(Window.partitionBy(group, "_at").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-    grid = grid.withColumn("_live", live).select(F.col(group).alias("_g"), F.col("_slice").alias("_s"),
-                                                 F.col("_at").alias("_m"), F.coalesce(higher, F.lit(0)).alias("_higher"))
     asked = counted.where("_asked")
-    ranks = asked.join(grid, asked[group].eqNullSafe(grid["_g"]) & (asked["_slice"] == grid["_s"]) & (asked["_at"] == grid["_m"]))
+    count, slices = counted.agg(F.count_if("_asked"), F.count_distinct("_slice")).first()
+    if slices > 1:
+        asked = _with_higher_slices(asked, counted, group)
+    else:
+        asked = asked.withColumn("_higher", F.lit(0))
     names = {k: f"_r{i}" for i, k in enumerate(keys)}
-    ranks = ranks.select(*[F.col(k).alias(n) for k, n in names.items()], F.col("_at").alias("_when"),
+    ranks = asked.select(*[F.col(k).alias(n) for k, n in names.items()], F.col("_at").alias("_when"),
                          (1 + F.col("_above") + F.col("_higher")).cast("int").alias(out))
     same = F.col(group).eqNullSafe(F.col(names[group])) & (F.col(moment) == F.col("_when"))
     for b in by:
         same = same & (F.col(b) == F.col(names[b]))
-    return rows.join(broadcast_bounded(ranks, asked.count()), same).drop(*names.values(), "_when")
+    return rows.join(broadcast_bounded(ranks, count), same).drop(*names.values(), "_when")

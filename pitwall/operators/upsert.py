@@ -1,23 +1,25 @@
 """Upserts and overwrites on partitioned Parquet tables.
 
-Standard SQL ``MERGE`` semantics without a table format:
+Standard SQL ``MERGE`` semantics without a table format, each in one plan:
 
-* the source (one drop, or a batch of drops folded in date order) is cast to
-  the target's columns and reduced to one version per key;
-* only the target partitions that the source touches are read (static
-  partition pruning on a short list of partition values);
+* the source (one drop, or a batch of drops folded in date order) is reduced to
+  one version per key;
+* the stored table is joined with the folders that the source touches, so Spark
+  reads only these (it prunes partitions at run time);
 * stored rows whose key the source carries are removed with a left anti
   join, the source rows are added, and the touched partitions are written
   back with dynamic partition overwrite, so every other partition keeps its
-  files.
+  files. A conflict in the source fails that same job before it commits.
 
 Drops may arrive in any order: a stored row yields only to the same or a
 later drop, and a late, older drop leaves newer rows in place.
 
 Keys are compared with ``=``: a row with a NULL key part never matches and
-is inserted again by every drop that delivers it. The layout column must be
-a function of the key, which holds for every table here (race bucket,
-season). One writer per table is assumed.
+is inserted again by every batch that delivers it. Each stored row carries the
+name of its batch, so a batch that failed half-way and runs again replaces
+such rows of its own. The layout column must be a function of the key, which
+holds for every table here (race bucket, season). One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -27,13 +29,15 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.operators.dedupe import all_not_null, latest_per_key
 
 FILE_DATE = "file_date"
 #: First and last drop that delivered a merged row, stored beside it.
 FIRST_DROP, LAST_DROP = "first_drop", "last_drop"
+#: Batch that stored a row.
+BATCH = "batch"
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -52,19 +56,15 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         raise
 
 
-def _partition_filter(col: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
+def in_touched_folders(stored: DataFrame, source: DataFrame, partition_by: str) -> DataFrame:
+    """Rows of ``stored`` in the layout folders that ``source`` has rows for.
 
-
-def touched_partitions(source: DataFrame, partition_col: str, order_col: str | None = None) -> dict:
-    """Distinct layout values of a source, at most one per table folder, each
-    with its oldest drop when ``order_col`` is given."""
-    oldest = F.min(order_col) if order_col else F.lit(None)
-    return {r[0]: r[1] for r in source.groupBy(partition_col).agg(oldest).collect()}
+    The list of folders is broadcast: a folder holds millions of rows, so there are
+    few. Spark reads no other folder, which it plans only for a list with a filter."""
+    def name(col):
+        return F.coalesce(F.col(col).cast("string"), F.lit(""))
+    folders = source.select(name(partition_by).alias("_folder")).where(F.col("_folder").rlike("")).distinct()
+    return stored.join(F.broadcast(folders), name(partition_by) == F.col("_folder"), "left_semi")
 
 
 def without_replaced(rows: DataFrame, by: DataFrame, keys: Sequence[str], order_col: str | None,
@@ -118,19 +118,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str,
      .partitionBy(partition_by).parquet(path))
 
 
-def conform(df: DataFrame, columns: Sequence[str], schema=None) -> DataFrame:
-    """Select ``columns`` in order, cast to the stored types when known."""
-    if schema is None:
-        return df.select(*columns)
-    types = {f.name: f.dataType for f in schema.fields}
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
-                       for c in columns])
+def _stored_rows(spark: SparkSession, path: str, source: DataFrame, partition_by: str) -> DataFrame | None:
+    """Rows of the table at ``path`` in the folders that ``source`` touches, with the
+    declared types of ``source`` and the batch that stored them; None without a table."""
+    if read_table(spark, path) is None:
+        return None
+    schema = StructType([*source.schema.fields, *([] if BATCH in source.columns else [StructField(BATCH, StringType())])])
+    return in_touched_folders(read_table(spark, path, schema), source, partition_by).select(*schema.names)
 
 
 def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
            partition_by: str, *, order_col: str | None = FILE_DATE,
            rows_per_key: str = "one", check_conflicts: bool = True,
-           compare_cols: Sequence[str] | None = None) -> int:
+           compare_cols: Sequence[str] | None = None, batch: str | None = None) -> None:
     """Fold ``source`` into the table at ``path`` by key.
 
     ``source`` may hold several drops (``order_col``); they are applied in
@@ -141,48 +141,35 @@ def upsert(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str
     when ``check_conflicts``). ``rows_per_key="all"`` lets a drop carry
     several rows per key; stored rows with that key are replaced by all of
     them. With ``order_col=None`` the source is taken as already reduced.
-    Returns the number of touched partitions.
+    ``batch`` names the run, the same in every attempt at it. The plan reads
+    ``source`` more than once; store it first if it is costly.
     """
-    columns = source.columns
-    compare = [c for c in (compare_cols or columns) if c != "ingestion_date"]
-    src = source
+    compare = [c for c in (compare_cols or source.columns) if c != "ingestion_date"]
     if order_col is None:
-        pass
+        arrived = source
     elif rows_per_key == "one":
-        src = latest_per_key(src, keys, order_col, value_cols=compare,
-                             reject_conflicting=check_conflicts)
+        arrived = latest_per_key(source, keys, order_col, value_cols=compare,
+                                 reject_conflicting=check_conflicts)
     else:
-        src = latest_per_key(src, keys, order_col, all_rows_of_latest=True)
-    src = src.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Materialises the source first: a conflict fails here, before any write.
-        parts = touched_partitions(src, partition_by, order_col)
-        if not parts:
-            return 0
-        # Read with the source's schema: the layout column keeps its declared
-        # type instead of one inferred from folder names.
-        target = read_table(spark, path, src.select(*columns).schema)
-        if target is None:
-            overwrite_partitions(src, path, partition_by, keys)
-            return len(parts)
-        stored = conform(target.where(_partition_filter(partition_by, list(parts))), columns, None)
-        kept = without_replaced(stored, src, keys, order_col, same_drop=True)
-        arrived = src.select(*columns)
+        arrived = latest_per_key(source, keys, order_col, all_rows_of_latest=True)
+    arrived = arrived.withColumn(BATCH, F.lit(batch).cast("string"))
+    stored = _stored_rows(spark, path, source, partition_by)
+    if stored is not None:
         if order_col:
             # None, unless the source holds drops older than stored ones.
-            later = stored.where(F.col(order_col) > F.lit(min(parts.values())))
+            oldest = F.broadcast(source.agg(F.min(order_col).alias("_oldest")))
+            later = stored.join(oldest, F.col(order_col) > F.col("_oldest"), "left_semi")
             arrived = without_replaced(arrived, later, keys, order_col, same_drop=False)
-        merged = kept.unionByName(arrived)
-        overwrite_partitions(merged, path, partition_by, keys)
-        return len(parts)
-    finally:
-        src.unpersist()
+        if batch is not None:
+            stored = stored.where(all_not_null(keys) | ~F.col(BATCH).eqNullSafe(F.lit(batch)))
+        arrived = without_replaced(stored, source, keys, order_col, same_drop=True).unionByName(arrived)
+    overwrite_partitions(arrived, path, partition_by, keys)
 
 
 def merge_selected(spark: SparkSession, source: DataFrame, path: str,
                    keys: Sequence[str], partition_by: str, columns: Sequence[str],
                    update_cols: Sequence[str], *, created_col: str, updated_col: str,
-                   order_col: str = FILE_DATE, now: Column | None = None) -> int:
+                   order_col: str = FILE_DATE, now: Column | None = None, batch: str | None = None) -> None:
     """Merge with per-column actions.
 
     On a key match only ``update_cols`` change and ``updated_col`` is set to
@@ -192,46 +179,37 @@ def merge_selected(spark: SparkSession, source: DataFrame, path: str,
     key's first drop inserts and each later one updates. The source must
     carry one row per key and drop. The table also stores the first and last
     drop of each row, so that a drop that arrives after later ones changes
-    only what it would have left in place had it come in time.
+    only what it would have left in place had it come in time; and the ``batch``
+    that inserted it, whose next attempt inserts it again.
     """
     now = now if now is not None else F.current_timestamp()
     columns = [*columns, FIRST_DROP, LAST_DROP]
     src = fold_selected(source, keys, columns, update_cols, created_col=created_col,
                         updated_col=updated_col, order_col=order_col, now=now)
-    src = src.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = touched_partitions(src, partition_by)
-        if not parts:
-            return 0
-        target = read_table(spark, path, src.schema)
-        if target is None:
-            overwrite_partitions(src, path, partition_by, keys)
-            return len(parts)
-        stored = conform(target.where(_partition_filter(partition_by, list(parts))), columns)
-        s = src.withColumn("_in_s", F.lit(True)).alias("s")
-        t = stored.withColumn("_in_t", F.lit(True)).alias("t")
-        cond = [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys]
-        joined = t.join(s, cond, "full_outer")
-        matched = F.col("s._in_s").isNotNull() & F.col("t._in_t").isNotNull()
-        only_src = F.col("t._in_t").isNull()
-        late = F.coalesce(F.col(f"s.{LAST_DROP}") < F.col(f"t.{LAST_DROP}"), F.lit(False))
-        earlier = F.col(f"s.{FIRST_DROP}") < F.col(f"t.{FIRST_DROP}")
-        out = []
-        for c in columns:
-            if c in update_cols or c == LAST_DROP:
-                expr = F.when(only_src | (matched & ~late), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-            elif c == updated_col:
-                expr = (F.when(matched, now).when(only_src, F.col(f"s.{c}"))
-                        .otherwise(F.col(f"t.{c}")))
-            elif c == created_col:
-                expr = F.when(only_src, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-            else:
-                expr = F.when(only_src | earlier, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-            out.append(expr.alias(c))
-        overwrite_partitions(joined.select(*out), path, partition_by, keys)
-        return len(parts)
-    finally:
-        src.unpersist()
+    src = src.withColumn(BATCH, F.lit(batch).cast("string"))
+    stored = _stored_rows(spark, path, src, partition_by)
+    if stored is None:
+        overwrite_partitions(src, path, partition_by, keys)
+        return
+    s = src.withColumn("_in_s", F.lit(True)).alias("s")
+    t = stored.withColumn("_in_t", F.lit(True)).alias("t")
+    cond = [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys]
+    joined = t.join(s, cond, "full_outer")
+    in_source = F.col("s._in_s").isNotNull()
+    inserted = F.col("t._in_t").isNull() | (in_source & F.coalesce(F.col(f"s.{BATCH}") == F.col(f"t.{BATCH}"), F.lit(False)))
+    late = F.coalesce(F.col(f"s.{LAST_DROP}") < F.col(f"t.{LAST_DROP}"), F.lit(False))
+    earlier = F.col(f"s.{FIRST_DROP}") < F.col(f"t.{FIRST_DROP}")
+    out = []
+    for c in [*columns, BATCH]:
+        if c in update_cols or c == LAST_DROP:
+            taken = inserted | (in_source & ~late)
+        elif c in (updated_col, created_col, BATCH):
+            taken = inserted
+        else:
+            taken = inserted | earlier
+        kept = F.when(in_source, now).otherwise(F.col(f"t.{c}")) if c == updated_col else F.col(f"t.{c}")
+        out.append(F.when(taken, F.col(f"s.{c}")).otherwise(kept).alias(c))
+    overwrite_partitions(joined.select(*out), path, partition_by, keys)
 
 
 def fold_selected(source: DataFrame, keys: Sequence[str], columns: Sequence[str],

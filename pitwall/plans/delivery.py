@@ -17,7 +17,8 @@ AUDIT = ("data_source", "ingestion_date", "created_date", "updated_date")
 
 SCORED_DDL = ("race_year int, team_name string, driver_id bigint, driver_name string, race_id bigint, "
               "position int, points int, calculated_points int, created_date timestamp, "
-              "updated_date timestamp, first_drop string, last_drop string, race_bucket bigint")
+              "updated_date timestamp, first_drop string, last_drop string, batch string, "
+              "race_bucket bigint")
 
 
 def load_delivered(lake: Lakehouse, landing: str, database: str) -> None:

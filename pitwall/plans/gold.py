@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import position_score, truncate_points
-from pitwall.operators.asof import as_of_join
+from pitwall.operators.asof import Dimension, as_of_join
 from pitwall.plans.silver import race_bucket
 
 FILE_DATE = "file_date"
@@ -34,12 +34,12 @@ SCORED_UPDATES = ["position", "points", "calculated_points"]
 TOP_TEN = 10
 
 
-def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
-                     drivers: DataFrame, constructors: DataFrame,
+def race_result_rows(results: DataFrame, races: Dimension, circuits: Dimension,
+                     drivers: Dimension, constructors: Dimension,
                      created: Column | None = None) -> DataFrame:
     """Join a batch of cleaned result rows to the dimension rows valid at
     each row's drop. A missing race, circuit, driver or team drops
-    the row. Dimension inputs are version ranges (see ``asof``)."""
+    the row."""
     r = results.select("race_id", "driver_id", "constructor_id", "grid", "fastest_lap",
                        F.col("time").alias("race_time"), "points", "position", FILE_DATE)
     r = as_of_join(r, races, "race_id", "race_id",
@@ -59,8 +59,8 @@ def race_result_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
         (created if created is not None else F.current_timestamp()).alias("created_date"))
 
 
-def scored_rows(results: DataFrame, races: DataFrame, drivers: DataFrame,
-                constructors: DataFrame, cutoff: int = TOP_TEN) -> DataFrame:
+def scored_rows(results: DataFrame, races: Dimension, drivers: Dimension,
+                constructors: Dimension, cutoff: int = TOP_TEN) -> DataFrame:
     """Top-ten finishes of a batch, scored ``cutoff + 1 - position``.
     Circuits are not joined, so an unknown circuit keeps the row."""
     r = results.where(F.col("position").between(1, cutoff)).select(

@@ -14,27 +14,31 @@ over feed tables or over drop folders.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from pitwall.operators.asof import version_ranges
-from pitwall.operators.bounded import broadcast_bounded
-from pitwall.operators.upsert import merge_selected, read_table, upsert
+from pitwall.operators.asof import Dimension, version_ranges
+from pitwall.operators.bounded import MAX_BROADCAST_ROWS
+from pitwall.operators.upsert import BATCH, in_touched_folders, merge_selected, overwrite_table, read_table, upsert
 from pitwall.plans import gold
-from pitwall.plans.silver import (DEFAULT_SOURCE, clean, ingest_dimension, ingest_fact,
+from pitwall.plans.silver import (DEFAULT_SOURCE, clean, dimension_table, ingest_fact,
                                   race_bucket, reduce_drop, silver_columns, up_to)
 from pitwall.plans.standings import recomputes, result_spans, standings_after
+from pitwall.session import stored
+from pitwall.sources.catalog import ensure_database, register_external
 from pitwall.sources.feeds import FEED_ORDER, RACE_BUCKET, feed
 
 FILE_DATE = "file_date"
 GOLD_TABLES = ("race_results", "driver_standings", "constructor_standings",
                "calculated_race_results")
 ALL_TABLES = FEED_ORDER + GOLD_TABLES
+GOLD_LAYOUT = {"race_results": RACE_BUCKET, "driver_standings": "race_year",
+               "constructor_standings": "race_year", "calculated_race_results": RACE_BUCKET}
 
 RawFeeds = Mapping[str, DataFrame] | Callable[[str], DataFrame]
 
@@ -53,24 +57,72 @@ def run_together(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_
         return [f.result() for f in futures]
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a log, none before the first."""
+    log = read_table(spark, path)
+    return spark.createDataFrame([], schema) if log is None else log
+
+
 def _raw(raw: RawFeeds, name: str) -> DataFrame:
     return raw(name) if callable(raw) else raw[name]
 
 
 class Lakehouse:
+    """Tables are updated in place, folder by folder, or replaced as a whole: then the
+    new version is written to a folder of its own, and noted in a log once it is
+    complete. Until then, and if the write fails, the old one is what readers get. Old
+    versions stay for those that still read them; :meth:`superseded` lists them."""
+
     def __init__(self, spark: SparkSession, root: str, source: str = DEFAULT_SOURCE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.source = source
+        self._versions: dict[str, str] | None = None
 
     # -- locations -----------------------------------------------------
     def path(self, table: str) -> str:
+        """Where the current version of a table lies."""
+        if self._versions is None:
+            latest = self._version_log().groupBy("table_name").agg(F.max_by("folder", "version"))
+            self._versions = dict(map(tuple, latest.collect()))
         layer = "gold" if table in GOLD_TABLES else "silver"
-        return f"{self.root}/{layer}/{table}"
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log/completed_drops"
+        return f"{self.root}/{layer}/{self._versions.get(table, table)}"
+
+    def _version_log(self) -> DataFrame:
+        """Every complete version of every replaced table, a few rows for each."""
+        return read_log(self.spark, f"{self.root}/_log/versions", "folder string, version long, table_name string")
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows``, which may read the table itself, its new version."""
+        version = self._version_log().where(F.col("table_name") == table).count() + 1
+        layer, folder = self.path(table).rsplit("/", 1)[0], f"{table}-{version}-{uuid.uuid4().hex[:8]}"
+        overwrite_table(rows, f"{layer}/{folder}", partition_by)
+        done = self.spark.createDataFrame([(folder, version)], "folder string, version long")
+        # A folder for each table, as several may be replaced at once.
+        done.coalesce(1).write.mode("append").parquet(f"{self.root}/_log/versions/table_name={table}")
+        self._versions[table] = folder
+
+    def superseded(self) -> DataFrame:
+        """``table_name`` and ``folder`` of versions that a later one has replaced."""
+        later = F.lead("version").over(Window.partitionBy("table_name").orderBy("version"))
+        return self._version_log().withColumn("later", later).where("later is not null").select("table_name", "folder")
+
+    def name_tables(self, database: str) -> list[str]:
+        """Name the stored tables ``<database>.<table>`` for SQL, where they lie now. To be
+        called again after tables were replaced or have new folders."""
+        ensure_database(self.spark, database)
+        names = []
+        for table in ALL_TABLES:
+            if self.table(table) is not None:
+                layout = feed(table).partition if table in FEED_ORDER else GOLD_LAYOUT[table]
+                columns = ", ".join(f"`{c}` {self.table(table).schema[c].dataType.simpleString()}"
+                                    for c in self.columns(table))
+                if layout and layout not in self.columns(table):
+                    columns += f", `{layout}` bigint"
+                register_external(self.spark, f"{database}.{table}", columns, "parquet", self.path(table),
+                                  partition_by=layout)
+                names.append(f"{database}.{table}")
+        return names
 
     def table(self, name: str) -> DataFrame | None:
         """A stored table by location, without its layout column when
@@ -98,24 +150,22 @@ class Lakehouse:
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     # -- the completed-drops log ---------------------------------------
+    def _drop_log(self) -> DataFrame:
+        return read_log(self.spark, f"{self.root}/_log/completed_drops", f"{FILE_DATE} string")
+
     def completed_drops(self) -> list[str]:
-        log = read_table(self.spark, self.log_path,
-                         T.StructType([T.StructField(FILE_DATE, T.StringType())]))
-        if log is None:
-            return []
-        try:
-            return sorted(r[0] for r in log.distinct().collect())
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return []
-            raise
+        return sorted(r[0] for r in self._drop_log().distinct().collect())
 
     def _mark_done(self, drops: Sequence[str]) -> None:
         df = self.spark.createDataFrame([(d,) for d in drops], f"{FILE_DATE} string")
-        df.coalesce(1).write.mode("append").parquet(self.log_path)
+        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_log/completed_drops")
+
+    def _run_name(self, drops: Sequence[str]) -> str:
+        """Name of a run over ``drops``: the same until it has completed, another after."""
+        return f"{drops[0]} to {drops[-1]}, {len(drops)} drops, after {self._drop_log().count()}"
 
     # -- jobs ------------------------------------------------------------
-    def ingest(self, raw: RawFeeds, drops: Sequence[str]) -> None:
+    def ingest(self, raw: RawFeeds, drops: Sequence[str], run: str | None = None) -> None:
         """The eight ingestion jobs for a batch of drops. Snapshots hold the
         latest versions of all drops so far, also after a late, older one."""
         drops = sorted(drops)
@@ -125,106 +175,100 @@ class Lakehouse:
             fd = feed(name)
             rows = _raw(raw, name)
             if fd.kind == "dimension":
-                ingest_dimension(self.spark, rows, name, self.path(name), last, self.source)
+                self.replace(name, dimension_table(rows, name, last, self.source), fd.partition)
             else:
                 batch = rows.where(F.col(FILE_DATE).isin(list(drops)))
-                ingest_fact(self.spark, batch, name, self.path(name), self.source)
+                ingest_fact(self.spark, batch, name, self.path(name), self.source, batch=run)
         # Largest feeds first, so they start before the small ones.
         order = ["lap_times", "results", "qualifying", "pit_stops",
                  "races", "drivers", "constructors", "circuits"]
         run_together([lambda n=n: load(n) for n in order])
 
-    def dimension_versions(self, raw: RawFeeds, last_drop: str) -> dict[str, DataFrame]:
-        return dimension_versions(raw, last_drop, self.source)
-
-    def results_batch(self, raw: RawFeeds, drops: Sequence[str]) -> DataFrame:
-        return results_batch(raw, drops, self.source)
-
-    def transform(self, raw: RawFeeds, drops: Sequence[str]) -> None:
+    def transform(self, raw: RawFeeds, drops: Sequence[str], run: str | None = None) -> None:
         """The four presentation jobs for a batch of drops.
 
         Standings are computed before race results are rewritten, since they
-        read the race results stored before the batch.
+        read the race results stored before the batch. ``run`` is the same for every
+        attempt at a batch: race results that carry it tell that the other tables are done.
         """
         drops = sorted(drops)
         cached = {k: d.persist(StorageLevel.MEMORY_AND_DISK)
-                  for k, d in self.dimension_versions(raw, drops[-1]).items()}
-        # Dimension versions are few next to results; broadcast each under
-        # its counted size so a driver with many results is never gathered
-        # by a shuffle on driver id.
+                  for k, d in dimension_versions(raw, drops[-1], self.source).items()}
+        # Each dimension goes to every task if it is small enough by count; else its
+        # frequent keys are dealt over several.
         sizes = run_together([lambda d=d: d.count() for d in cached.values()])
-        v = {k: broadcast_bounded(d, n) for (k, d), n in zip(cached.items(), sizes)}
-        results = self.results_batch(raw, drops).persist(StorageLevel.MEMORY_AND_DISK)
+        v = {k: Dimension(d, n <= MAX_BROADCAST_ROWS) for (k, d), n in zip(cached.items(), sizes)}
+        results = results_batch(raw, drops, self.source).persist(StorageLevel.MEMORY_AND_DISK)
+        rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"], v["constructors"])
+        rr = rr.withColumn(RACE_BUCKET, race_bucket("race_id")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not self._has_results_of(run, rr):
+                self._standings_and_scores(raw, results, rr, v, run)
+            upsert(self.spark, rr, self.path("race_results"), ["race_id", "driver_name"], RACE_BUCKET,
+                   rows_per_key="all", batch=run)
+        finally:
+            for d in (rr, results, *cached.values()):
+                d.unpersist()
+
+    def _has_results_of(self, run: str | None, batch_rows: DataFrame) -> bool:
+        table = read_table(self.spark, self.path("race_results"))
+        if run is None or table is None:
+            return False
+        return not in_touched_folders(table, batch_rows, RACE_BUCKET).where(F.col(BATCH) == run).isEmpty()
+
+    def _standings_and_scores(self, raw: RawFeeds, results: DataFrame, rr: DataFrame,
+                              v: Mapping[str, Dimension], run: str | None) -> None:
+        spans = result_spans(self.touched_race_results(rr, _raw(raw, "races")), rr, ["driver_nationality", "team"])
+        spans = spans.persist(StorageLevel.MEMORY_AND_DISK)
+        moments = recomputes(rr)
+
+        def standings(name, cols, name_col):
+            rows = stored(standings_after(spans, moments, cols, name_col).select(*self.columns(name)), name)
+            upsert(self.spark, rows, self.path(name), ["race_year", name_col], "race_year", order_col=None,
+                   rows_per_key="all", batch=run)
+
+        def scored():
+            rows = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
+            merge_selected(self.spark, rows, self.path("calculated_race_results"),
+                           ["driver_id", "race_id"], RACE_BUCKET,
+                           gold.SCORED_COLUMNS + [RACE_BUCKET], gold.SCORED_UPDATES,
+                           created_col="created_date", updated_col="updated_date", batch=run)
+
         try:
-            rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],
-                                       v["constructors"])
-            rr = rr.persist(StorageLevel.MEMORY_AND_DISK)
-            stored_rr = self.touched_race_results(rr, _raw(raw, "races"))
-            spans = result_spans(stored_rr, rr, ["driver_nationality", "team"])
-            spans = spans.persist(StorageLevel.MEMORY_AND_DISK)
-            moments = recomputes(rr)
-
-            def standings(name, cols, name_col):
-                rows = standings_after(spans, moments, cols, name_col)
-                upsert(self.spark, rows.select(*self.columns(name)), self.path(name),
-                       ["race_year", name_col], "race_year", order_col=None,
-                       rows_per_key="all")
-
-            def scored():
-                rows = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
-                merge_selected(self.spark, rows, self.path("calculated_race_results"),
-                               ["driver_id", "race_id"], RACE_BUCKET,
-                               gold.SCORED_COLUMNS + [RACE_BUCKET], gold.SCORED_UPDATES,
-                               created_col="created_date", updated_col="updated_date")
-
-            # Both standings read the race results stored before the batch,
-            # so they finish before race results are rewritten.
             run_together([
-                lambda: standings("driver_standings", ["driver_name", "driver_nationality"],
-                                  "driver_name"),
+                lambda: standings("driver_standings", ["driver_name", "driver_nationality"], "driver_name"),
                 lambda: standings("constructor_standings", ["team"], "team"),
                 scored])
-            spans.unpersist()
-            upsert(self.spark, rr.withColumn(RACE_BUCKET, race_bucket("race_id")),
-                   self.path("race_results"), ["race_id", "driver_name"], RACE_BUCKET,
-                   rows_per_key="all")
-            rr.unpersist()
         finally:
-            results.unpersist()
-            for d in cached.values():
-                d.unpersist()
+            spans.unpersist()
 
     def touched_race_results(self, batch_rows: DataFrame, races: DataFrame) -> DataFrame | None:
         """Stored race results of the seasons a batch touches, reading only
-        the race-bucket folders that hold races of those seasons (a short
-        list: a season's races span few buckets). ``races``: the raw feed with
-        all its drops, as later ones may have been processed before."""
-        path = self.path("race_results")
-        stored = read_table(self.spark, path)
-        if stored is None:
+        the race-bucket folders that hold races of those seasons. ``races``: the raw
+        feed with all its drops, as later ones may have been processed before."""
+        table = read_table(self.spark, self.path("race_results"))
+        if table is None:
             return None
         seasons = batch_rows.select("race_year").distinct()
-        buckets = [r[0] for r in races.withColumnRenamed("year", "race_year")
-                   .join(F.broadcast(seasons), "race_year", "left_semi")
-                   .select(race_bucket("raceId").alias("b")).distinct().collect()]
-        if not buckets:
-            return stored.select(*self.columns("race_results")).limit(0)
-        return (stored.where(F.col(RACE_BUCKET).isin(buckets))
-                .select(*self.columns("race_results")))
+        buckets = (races.withColumnRenamed("year", "race_year").join(F.broadcast(seasons), "race_year", "left_semi")
+                   .select(race_bucket("raceId").alias(RACE_BUCKET)))
+        return in_touched_folders(table, buckets, RACE_BUCKET).select(*self.columns("race_results"))
 
     def process_batch(self, raw: RawFeeds, drops: Sequence[str], known_present: bool = False) -> bool:
         """One drop, or several in date order, from raw feeds to the four
         presentation tables. Drops with no rows in any feed are skipped
         (``known_present`` skips that check for drops taken from
-        :func:`all_drops`); returns False when nothing was written."""
+        :func:`all_drops`); returns False when nothing was written. After a failure,
+        call it again with the same drops."""
         if not known_present:
             present = set(drops_present(raw, drops))
             drops = [d for d in drops if d in present]
         drops = sorted(drops)
         if not drops:
             return False
-        self.ingest(raw, drops)
-        self.transform(raw, drops)
+        run = self._run_name(drops)
+        self.ingest(raw, drops, run)
+        self.transform(raw, drops, run)
         self._mark_done(drops)
         return True
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.asof import current_versions
 from pitwall.operators.dedupe import lowest_per_key
-from pitwall.operators.upsert import FIRST_DROP, LAST_DROP, overwrite_table, upsert
+from pitwall.operators.upsert import BATCH, FIRST_DROP, LAST_DROP, upsert
 from pitwall.plans import gold
 from pitwall.plans.silver import race_bucket
 from pitwall.plans.standings import standings_full
@@ -18,32 +18,25 @@ def rebuild_presentation(lake) -> None:
     """Replace the four presentation tables from the final cleaned tables:
     current dimension details for every stored result, standings over all
     seasons, and every top-ten result scored once (never updated)."""
-    v = {n: current_versions(lake.table(n), feed_key) for n, feed_key in (
-        ("races", "race_id"), ("circuits", "circuit_id"), ("drivers", "driver_id"),
-        ("constructors", "constructor_id"))}
+    v = {n: current_versions(lake.table(n)) for n in ("races", "circuits", "drivers", "constructors")}
     results = lake.table("results")
     rr = gold.race_result_rows(results, v["races"], v["circuits"], v["drivers"],
                                v["constructors"])
-    rr_path = lake.path("race_results")
-    overwrite_table(rr.withColumn(RACE_BUCKET, race_bucket("race_id")), rr_path, RACE_BUCKET)
+    mark = F.lit(None).cast("string").alias(BATCH)
+    lake.replace("race_results", rr.select("*", race_bucket("race_id").alias(RACE_BUCKET), mark), RACE_BUCKET)
     stored = lake.table("race_results")
-    overwrite_table(standings_full(stored, ["driver_name", "driver_nationality"])
-                    .select(*gold.DRIVER_STANDINGS_COLUMNS),
-                    lake.path("driver_standings"), "race_year")
-    overwrite_table(standings_full(stored, ["team"])
-                    .select(*gold.CONSTRUCTOR_STANDINGS_COLUMNS),
-                    lake.path("constructor_standings"), "race_year")
+    for name, group in (("driver_standings", ["driver_name", "driver_nationality"]), ("constructor_standings", ["team"])):
+        lake.replace(name, standings_full(stored, group).select(*lake.columns(name), mark), "race_year")
     scored = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
     # A race and driver carried by two stored results is scored from the
     # latest delivery (then the lowest id) only.
     scored = lowest_per_key(scored.withColumn("_neg", -F.unix_date(F.to_date("file_date"))),
                             ["driver_id", "race_id"], ["_neg"])
-    overwrite_table(scored.select(
+    lake.replace("calculated_race_results", scored.select(
         *[F.current_timestamp().alias(c) if c == "created_date"
           else F.lit(None).cast("timestamp").alias(c) if c == "updated_date" else F.col(c)
           for c in gold.SCORED_COLUMNS], RACE_BUCKET,
-        F.col("file_date").alias(FIRST_DROP), F.col("file_date").alias(LAST_DROP)),
-        lake.path("calculated_race_results"), RACE_BUCKET)
+        F.col("file_date").alias(FIRST_DROP), F.col("file_date").alias(LAST_DROP), mark), RACE_BUCKET)
 
 
 def replace_races(spark: SparkSession, raw_laps: DataFrame, path: str) -> None:

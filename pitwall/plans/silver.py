@@ -2,7 +2,7 @@
 
 Two ways to the same rows:
 
-* ``ingest_*``: the stored tables. Dimensions (circuits, races,
+* ``dimension_table``, ``ingest_fact``: the stored tables. Dimensions (circuits, races,
   constructors, drivers) are replaced as a whole by their snapshot as of the
   last drop; facts (results, pit stops, lap times, qualifying) are folded in
   by upsert, one drop or a batch of drops at a time.
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import full_name, race_timestamp
 from pitwall.operators.dedupe import latest_per_key, lowest_per_key
-from pitwall.operators.upsert import overwrite_table, upsert
+from pitwall.operators.upsert import upsert
 from pitwall.sources.feeds import RACE_BUCKET, RACE_BUCKET_WIDTH, Feed, feed
 
 FILE_DATE = "file_date"
 # Name of the upstream feed provider stamped into data_source by default.
-DEFAULT_SOURCE = "Ergast"
+DEFAULT_SOURCE = "race feeds"
 
 
 def race_bucket(race_id: str | Column = "race_id", width: int = RACE_BUCKET_WIDTH) -> Column:
@@ -114,24 +114,22 @@ def silver_view(fd_name: str, raw: DataFrame, last_drop: str | None = None,
                           value_cols=[c for c in fd.cleaned_columns])
 
 
-def ingest_dimension(spark: SparkSession, raw: DataFrame, fd_name: str, path: str,
-                     last_drop: str | None = None, source: str = DEFAULT_SOURCE) -> None:
-    """Replace a dimension table by its snapshot as of ``last_drop``. The
-    snapshot is built from the raw drops, never from the table being
-    replaced."""
+def dimension_table(raw: DataFrame, fd_name: str, last_drop: str | None = None,
+                    source: str = DEFAULT_SOURCE) -> DataFrame:
+    """A cleaned dimension as of ``last_drop``, built from the raw drops, never from
+    the table that it replaces."""
     fd = feed(fd_name)
-    snap = clean(fd, dimension_snapshot(fd, raw, last_drop), source)
-    overwrite_table(snap, path, fd.partition)
+    return clean(fd, dimension_snapshot(fd, raw, last_drop), source)
 
 
 def ingest_fact(spark: SparkSession, raw_batch: DataFrame, fd_name: str, path: str,
-                source: str = DEFAULT_SOURCE, width: int | None = None) -> int:
+                source: str = DEFAULT_SOURCE, width: int | None = None, batch: str | None = None) -> None:
     """Fold a batch of drops of a fact feed into its table by upsert. The
     first load creates the table laid out by race bucket."""
     fd = feed(fd_name)
-    batch = clean(fd, reduce_drop(fd, raw_batch.repartition("raceId")), source, width)
-    return upsert(spark, batch, path, list(fd.keys), RACE_BUCKET,
-                  compare_cols=list(fd.cleaned_columns) + [FILE_DATE])
+    rows = clean(fd, reduce_drop(fd, raw_batch.repartition("raceId")), source, width)
+    upsert(spark, rows, path, list(fd.keys), RACE_BUCKET,
+           compare_cols=list(fd.cleaned_columns) + [FILE_DATE], batch=batch)
 
 
 def race_calendar(raw_races: DataFrame, last_drop: str | None = None) -> DataFrame:

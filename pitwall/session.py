@@ -52,5 +52,6 @@ def stored(df: DataFrame, label: str = "step") -> DataFrame:
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(CLEANUP_CONF, before)
+        if before != "true":  # a thread may have found the setting of another
+            spark.conf.set(CLEANUP_CONF, before)
     return spark.read.schema(df.schema).parquet(path)

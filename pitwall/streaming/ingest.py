@@ -4,8 +4,8 @@ A feed's landing folder is read as a file stream; each micro-batch (one or
 more drops) is folded into the stored tables with the batch jobs' own
 upsert, which applies its drops in date order. The checkpoint records which
 files were consumed, so a restart neither loses nor repeats a drop, and a
-micro-batch applied twice changes nothing but load times: upserts are
-repeatable. No watermark is set: late drops are applied whenever they land,
+micro-batch applied twice changes nothing but load times: stored rows carry
+the micro-batch's name. No watermark is set: late drops are applied whenever they land,
 and leave rows of later drops in place.
 """
 
@@ -21,6 +21,7 @@ from pitwall.operators.bounded import broadcast_bounded
 from pitwall.operators.upsert import upsert
 from pitwall.plans.lakehouse import Lakehouse
 from pitwall.plans.silver import DEFAULT_SOURCE, ingest_fact
+from pitwall.session import stored
 from pitwall.sources.readers import stream_drops
 
 FILE_DATE = "file_date"
@@ -42,7 +43,7 @@ def ingest_stream(spark: SparkSession, root: str, name: str, table_path: str,
     stream = stream_drops(spark, root, name, max_files_per_trigger)
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        ingest_fact(batch.sparkSession, batch, name, table_path, source)
+        ingest_fact(batch.sparkSession, batch, name, table_path, source, batch=f"{checkpoint} {epoch}")
 
     q = (stream.writeStream.foreachBatch(fold)
          .option("checkpointLocation", checkpoint)
@@ -65,8 +66,9 @@ def standings_stream(spark: SparkSession, root: str, lake: Lakehouse,
         batch = batch.persist()
         drops = sorted(r[0] for r in batch.select(FILE_DATE).distinct().collect())
         if drops:
-            ingest_fact(batch.sparkSession, batch, "results", lake.path("results"), lake.source)
-            lake.transform({**dimensions, "results": batch}, drops)
+            run = f"{checkpoint} {epoch}"
+            ingest_fact(batch.sparkSession, batch, "results", lake.path("results"), lake.source, batch=run)
+            lake.transform({**dimensions, "results": batch}, drops, run)
         batch.unpersist()
 
     q = (stream.writeStream.foreachBatch(apply)
@@ -98,7 +100,8 @@ def late_monitor_stream(spark: SparkSession, root: str, race_weeks: DataFrame,
                    F.max("delay_weeks").alias("max_delay_weeks")))
 
     def store(batch: DataFrame, epoch: int) -> None:
-        upsert(batch.sparkSession, batch, table_path, [FILE_DATE, "race_id"], FILE_DATE,
+        # Stored first: the upsert reads its source more than once, state only once.
+        upsert(batch.sparkSession, stored(batch, "late"), table_path, [FILE_DATE, "race_id"], FILE_DATE,
                order_col=None, rows_per_key="all")
 
     q = (counts.writeStream.outputMode("update").foreachBatch(store)
