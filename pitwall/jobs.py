@@ -143,14 +143,29 @@ dominant_teams_2001_2010 = partial(dominant_teams, years=(2001, 2010))
 def race_classification(spark: SparkSession, tables_dir: str, year: int = 2020,
                         race_name: str | None = None) -> DataFrame:
     """One race's presentation rows, best points first. Without a name, the
-    season's first race by round."""
-    rr = presentation_lake(spark, tables_dir).table("race_results")
+    season's first race by round. Only that race's results are read and joined."""
+    from pitwall.operators.asof import Dimension
+    from pitwall.operators.dedupe import latest_per_key
+    from pitwall.plans.lakehouse import dimension_versions, results_batch
+    raw = feed_tables(spark, tables_dir)
     if race_name is None:
-        races = read_feed_table(spark, tables_dir, "races")
-        first = (races.where(F.col("year") == year).orderBy("round", "raceId")
+        first = (raw["races"].where(F.col("year") == year).orderBy("round", "raceId")
                  .select("name").first())
         race_name = first[0] if first else ""
-    return gold.classification(rr, year, race_name)
+    raw = gold.results_named(raw, year, race_name)
+    v = {name: Dimension(ranges) for name, ranges in dimension_versions(raw).items()}
+    rows = gold.race_result_rows(results_batch(raw), **v)
+    final = latest_per_key(rows, ["race_id", "driver_name"], all_rows_of_latest=True)
+    return gold.classification(final, year, race_name)
+
+
+def scored_drop(spark: SparkSession, tables_dir: str, drop: str | None = None) -> DataFrame:
+    """The top-ten finishes that one drop (default: the latest of results) brought, with their
+    scores, through a view bound to its date."""
+    from pitwall.sources.catalog import view
+    for name in ("results", "races", "drivers", "constructors"):
+        silver(spark, tables_dir, name).createOrReplaceTempView(f"cleaned_{name}")
+    return view(spark, "scored_drop", gold.SCORED_DROP_SQL, _drop_or_latest(spark, tables_dir, "results", drop))
 
 
 # -- shared inputs --------------------------------------------------------------
@@ -530,6 +545,19 @@ def describe_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def table_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File format and location of the twelve stored tables, as SQL knows them after every
+    drop has gone through ingestion and presentation."""
+    from functools import reduce
+    from pitwall.sources.catalog import describe_storage
+    raw = feed_tables(spark, tables_dir)
+    lake = new_lakehouse(spark, "locations")
+    lake.process_batch(raw, all_drops(raw), known_present=True)
+    return reduce(DataFrame.unionByName, [
+        describe_storage(spark, name).select(F.lit(name.split(".")[1]).alias("table_name"), "provider", "location")
+        for name in lake.name_tables("warehouse")])
+
+
 # -- whole-drop processing -------------------------------------------------------------
 
 def process_drop(spark: SparkSession, tables_dir: str, drop: str | None = None,

@@ -8,6 +8,8 @@ another would give.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +95,34 @@ def dominance(scored: DataFrame, name_col: str, min_races: int,
             .orderBy(F.col("avg_points").desc()))
 
 
+#: Scored top-ten finishes that came in the drop ``:file_date``, from cleaned tables.
+SCORED_DROP_SQL = """
+SELECT r.race_year, c.name AS team_name, f.driver_id, d.name AS driver_name, f.race_id, f.position,
+       CAST(f.points AS INT) AS points, 11 - f.position AS calculated_points
+FROM cleaned_results f
+JOIN cleaned_drivers d ON d.driver_id = f.driver_id
+JOIN cleaned_constructors c ON c.constructor_id = f.constructor_id
+JOIN cleaned_races r ON r.race_id = f.race_id
+WHERE f.position BETWEEN 1 AND 10 AND f.file_date = :file_date
+"""
+
+
 def classification(race_results: DataFrame, year: int, race_name: str) -> DataFrame:
     """One race's presentation rows, best points first."""
-    return (race_results.where((F.col("race_year") == year)
-                               & (F.col("race_name") == race_name))
+    return (race_results.where((F.col("race_year") == year) & (F.col("race_name") == race_name))
             .orderBy(F.col("points").desc()))
+
+
+def results_named(raw: Mapping[str, DataFrame], year: int, race_name: str) -> dict[str, DataFrame]:
+    """The feeds cut down to the races that any drop gave this season and name: their
+    results, and the drivers and teams in these. Races carry few results, so the lists of
+    ids are broadcast."""
+    ids = raw["races"].where((F.col("year") == year) & (F.col("name") == race_name)).select("raceId").distinct()
+    low, high = (ids.agg(f("raceId")).scalar() for f in (F.min, F.max))
+    results = raw["results"].where(F.col("raceId").between(low, high)).join(F.broadcast(ids), "raceId", "left_semi")
+
+    def of_results(feed, key):
+        return raw[feed].join(F.broadcast(results.select(key).distinct()), key, "left_semi")
+    return {"results": results, "races": raw["races"].join(F.broadcast(ids), "raceId", "left_semi"),
+            "drivers": of_results("drivers", "driverId"), "constructors": of_results("constructors", "constructorId"),
+            "circuits": raw["circuits"]}

@@ -110,7 +110,7 @@ class Lakehouse:
     def name_tables(self, database: str) -> list[str]:
         """Name the stored tables ``<database>.<table>`` for SQL, where they lie now. To be
         called again after tables were replaced or have new folders."""
-        ensure_database(self.spark, database)
+        ensure_database(self.spark, database, f"{self.root}/{database}.db")
         names = []
         for table in ALL_TABLES:
             if self.table(table) is not None:
@@ -290,7 +290,7 @@ class Lakehouse:
         return processed
 
 
-def dimension_versions(raw: RawFeeds, last_drop: str,
+def dimension_versions(raw: RawFeeds, last_drop: str | None = None,
                        source: str = DEFAULT_SOURCE) -> dict[str, DataFrame]:
     """Version ranges of the four dimension feeds up to ``last_drop``."""
     out = {}
@@ -301,10 +301,12 @@ def dimension_versions(raw: RawFeeds, last_drop: str,
     return out
 
 
-def results_batch(raw: RawFeeds, drops: Sequence[str], source: str = DEFAULT_SOURCE) -> DataFrame:
-    """A batch's result rows as each drop left them in the cleaned table:
-    per drop, race and driver, the lowest result id."""
-    rows = _raw(raw, "results").where(F.col(FILE_DATE).isin(list(drops)))
+def results_batch(raw: RawFeeds, drops: Sequence[str] | None = None, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """A batch's result rows (all drops without a list) as each drop left them in the
+    cleaned table: per drop, race and driver, the lowest result id."""
+    rows = _raw(raw, "results")
+    if drops is not None:
+        rows = rows.where(F.col(FILE_DATE).isin(list(drops)))
     return clean(feed("results"), reduce_drop(feed("results"), rows.repartition("raceId")),
                  source)
 

@@ -97,6 +97,13 @@ def describe(spark: SparkSession, name: str) -> DataFrame:
     return d.where(~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
 
 
+def describe_storage(spark: SparkSession, name: str) -> DataFrame:
+    """One row: the format of a table's files and where they lie."""
+    about = spark.sql(f"DESCRIBE EXTENDED {_ident(name)}")
+    return about.agg(*[F.max(F.when(F.col("col_name") == c, F.col("data_type"))).alias(c.lower())
+                       for c in ("Provider", "Location")])
+
+
 def register_raw_drop(spark: SparkSession, tables_dir: str, drop: str,
                       database: str = "raw", location: str | None = None) -> list[str]:
     """Expose the eight feeds of one drop to SQL as ``<database>.<feed>``:
