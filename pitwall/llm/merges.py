@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
@@ -30,7 +30,7 @@ from pitwall.llm.words import slices
 
 #: Distinct runs that a task keeps for later texts, and bytes it merges at a time
 #: (but for one longer word).
-MOST_RUNS, MOST_AT_ONCE = 300_000, 1_000_000
+MOST_RUNS, MOST_AT_ONCE = 500_000, 1_000_000
 _NO_PAIR = 1 << 32
 
 
@@ -52,7 +52,6 @@ class Vocabulary:
         library, ids, end = Tokenizer.from_file(path), model["vocab"], model["end_of_word_suffix"]
         self.normal, self.cut = library.normalizer, library.pre_tokenizer
         self.special = {text: t["id"] for text, t in special.items()}
-        self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
         self.texts = [""] * (1 + max([*ids.values(), *self.special.values()]))
         for text, i in [*ids.items(), *self.special.items()]:
             self.texts[i] = text
@@ -159,23 +158,24 @@ class Vocabulary:
         self.size = np.append(self.size, stop - start)
         self.ids = np.append(self.ids, found[found != len(self.texts)].astype(np.int32))
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of whole texts. Special tokens written out in a text count as such."""
         if len(self.known) > MOST_RUNS:
             self._forget()
-        known, old, which, ends = self.known, len(self.known), [], [0]
-        for text in texts:
-            for part in self.marks.split(text):
-                runs = [part] if part in self.special else part.replace("\n", " ").split(" ")
-                which += [known.setdefault(run, len(known)) for run in runs]
-            ends.append(len(which))
+        for token in self.special:
+            texts = pc.replace_substring(texts, token, f" {token} ")
+        runs = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        distinct = runs.flatten().dictionary_encode()
+        known, old = self.known, len(self.known)
+        which = [known.setdefault(run, len(known)) for run in distinct.dictionary.to_pylist()]
         if len(known) > old:
             self._learn(list(islice(known, old, None)))
-        run = np.array(which, np.int64)
+        run = np.array(which, np.int64)[distinct.indices.to_numpy()]
         size = self.size[run]
         start = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.first[run] - start[:-1], size) + np.arange(start[-1])]
-        return pa.ListArray.from_arrays(pa.array(start[ends], pa.int32()), pa.array(ids, pa.int32()))
+        ends = start[np.append(0, np.cumsum(runs.value_lengths().to_numpy()))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens in writing, word ends included, with a space between them."""
@@ -184,8 +184,8 @@ class Vocabulary:
 
 def _encode(vocabulary: Vocabulary, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches, text):
-            ids = vocabulary.encode([t.decode() for t in texts])
+        for rows, _ in slices(batches, text):
+            ids = vocabulary.encode(rows.column(text).fill_null(""))
             yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*rows.schema.names, "made"])
     return run
 

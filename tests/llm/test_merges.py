@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pitwall.llm.merges import Vocabulary, decoded, default_vocabulary, encoded
@@ -19,8 +20,8 @@ def odd_texts(n: int) -> list[str]:
 def test_library_agrees():
     library, own, texts = Tokenizer.from_file(default_vocabulary()), Vocabulary(default_vocabulary()), odd_texts(4000)
     wanted = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert own.encode(texts).to_pylist() == wanted
-    assert own.encode(texts[::-1]).to_pylist() == wanted[::-1]
+    assert own.encode(pa.array(texts)).to_pylist() == wanted
+    assert own.encode(pa.array(texts[::-1])).to_pylist() == wanted[::-1]
     assert [own.decode(i) for i in wanted] == [library.decode(i, skip_special_tokens=False) for i in wanted]
 
 
@@ -34,7 +35,7 @@ def test_pairs_merge_by_rank_then_from_the_left():
         while found := [(ranks[p], i) for i, p in enumerate(zip(left, left[1:])) if p in ranks]:
             i = min(found)[1]
             left[i:i + 2] = [left[i] + left[i + 1]]
-        assert [own.texts[i] for i in own.encode([word]).to_pylist()[0]] == left
+        assert [own.texts[i] for i in own.encode(pa.array([word])).to_pylist()[0]] == left
 
 
 def test_rows(spark):
