@@ -33,15 +33,21 @@ def index_shape(n: int, least: float, missed: float = 1e-4) -> tuple[int, int]:
     return planes, math.ceil(math.log(missed) / math.log1p(-alike))
 
 
-def _buckets(planes: int, tables: int, size: int):
+def _buckets(planes: int, tables: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normal = np.random.default_rng(7).standard_normal((size, planes * tables))
+        normals = {}
         weigh = 1 << np.arange(planes, dtype=np.int64)
         for batch in batches:
             for at in range(0, len(batch), 4096):
                 rows = batch.slice(at, 4096)
-                x = rows.column("vector").flatten().to_numpy().reshape(len(rows), size)
-                names = ((x @ normal) > 0).reshape(len(rows), tables, planes) @ weigh
+                names = np.zeros((len(rows), tables), np.int64)
+                sizes = rows.column("vector").value_lengths().to_numpy()
+                for size in np.unique(sizes).tolist():
+                    if size not in normals:
+                        normals[size] = np.random.default_rng(7).standard_normal((size, planes * tables))
+                    own = np.flatnonzero(sizes == size)
+                    x = rows.column("vector").take(pa.array(own)).flatten().to_numpy().reshape(len(own), size)
+                    names[own] = ((x @ normals[size]) > 0).reshape(len(own), tables, planes) @ weigh
                 yield pa.RecordBatch.from_pydict(
                     {c: rows.column(c) for c in ("vec_id", "label", "n", "vector")}
                     | {"names": pa.array(list(names), pa.list_(pa.int64()))})
@@ -59,26 +65,26 @@ def _compare(least: float):
         a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
         near = x[a] @ x[b].T >= least
         if i == j:
-            np.fill_diagonal(near, False)
-        for t in range(table):
-            near &= names[a, t][:, None] != names[b, t][None, :]
-        links = np.zeros(len(ids), np.int64)
-        links[a] += near @ n[b]
-        if i != j:
-            links[b] += near.T @ n[a]
-        # Enough links to connect what all of them connect: each vector's
-        # component within the block, found by spreading the smallest id.
-        src, dst = [], []
-        label = np.arange(len(ids))
-        for p in np.flatnonzero(near.any(1)):
-            for q in b[near[p]]:
-                if label[q] != label[a[p]]:
-                    label[label == label[q]] = label[a[p]]
-                    src.append(ids[a[p]])
-                    dst.append(ids[q])
+            near = np.triu(near, 1)
+        p, q = np.nonzero(near)
+        p, q = a[p], b[q]
+        # Pairs that an earlier table has brought together count there.
+        new = np.all(names[p, :table] != names[q, :table], axis=1)
+        p, q = p[new], q[new]
+        links = (np.bincount(p, n[q], len(ids)) + np.bincount(q, n[p], len(ids))).astype(np.int64)
+        # One link to the first vector of its component connects each as all links do.
+        first, before = np.arange(len(ids)), None
+        while before is None or (first != before).any():
+            before = first.copy()
+            least_of = np.minimum(first[p], first[q])
+            np.minimum.at(first, p, least_of)
+            np.minimum.at(first, q, least_of)
+            first = first[first]
+        other = np.flatnonzero(first != np.arange(len(ids)))
+        src, dst = ids[other], ids[first[other]]
         some = links > 0
-        return pa.table({"src": pa.array(np.concatenate([ids[some], np.array(src, np.int64)])),
-                         "dst": pa.array([None] * int(some.sum()) + dst, pa.int64()),
+        return pa.table({"src": pa.array(np.concatenate([ids[some], src])),
+                         "dst": pa.array([None] * int(some.sum()) + dst.tolist(), pa.int64()),
                          "n": pa.array(np.concatenate([links[some], np.zeros(len(src), np.int64)]))})
     return run
 
@@ -89,8 +95,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     Two vectors link when their labels are equal and their cosine, in double
     precision, is at least ``least``. A vector that is null, empty or zero, or
-    holds a null, an infinity or no number, or has no label, links with nothing,
-    as do vectors of other lengths than the most common. ``kept``: it has the
+    holds a null, an infinity or no number, or has no label, links with nothing.
+    Vectors are compared with those of their own length. ``kept``: it has the
     smallest id of its component. Rows without an id are not compared.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
@@ -98,14 +104,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fine = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull()
                       & ~bad & F.exists("vector", lambda x: x != 0))
-    common = fine.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 1
-    fine = fine.where(F.size("vector") == size)
+    fine = fine.withColumn("label", F.concat_ws(" ", F.size("vector"), "label"))
     unique = stored(fine.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n")),
                     "vectors")
     planes, tables = index_shape(unique.count(), least)
     schema = "vec_id long, label string, n long, vector array<double>, names array<long>"
-    named = unique.mapInArrow(_buckets(planes, tables, size), schema)
+    named = unique.mapInArrow(_buckets(planes, tables), schema)
     places = named.select("*", F.posexplode("names").alias("table", "bucket"))
     place = ["label", "table", "bucket"]
     busy = stored(places.groupBy(*place).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
