@@ -89,6 +89,11 @@ def limits(groups: DataFrame) -> DataFrame:
                     *[F.least(limit(m, slack), f"_{m}").alias(f"most_{m}") for m, slack in MEASURES.items()]))
 
 
+def text_name(docs: DataFrame) -> Column:
+    """Tells texts with the same id, or without one, from each other."""
+    return F.xxhash64(docs["text"].cast("string"))
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (``doc_id``, ``text``,
     ``lang``, ``source``; others are ignored).
@@ -98,9 +103,13 @@ def judge(docs: DataFrame) -> DataFrame:
     languages and sources form groups of their own; a null text has no words
     and fails. Repeated rows are judged alike.
     """
-    counts = docs.select("doc_id", F.col("lang").cast("string").alias("lang"),
+    return _judged(docs).drop("text_name")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    counts = docs.select("doc_id", text_name(docs).alias("text_name"), F.col("lang").cast("string").alias("lang"),
                          F.col("source").cast("string").alias("source"),
-                         measures(F.col("text").cast("string")).alias("m")).select("doc_id", "lang", "source", "m.*")
+                         measures(F.col("text").cast("string")).alias("m")).select("doc_id", "text_name", "lang", "source", "m.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = _shares(stored(counts.withColumn("base_failed", failed), "measures"))
     usual = limits(stored(sketches(measured.where("not base_failed")), "sketches"))
@@ -111,12 +120,13 @@ def judge(docs: DataFrame) -> DataFrame:
                           & F.col("source").eqNullSafe(F.col("_source")), "left")
             .withColumn("kept", ~F.col("base_failed") & fits)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept"))
+                    "base_failed", "kept", "text_name"))
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns. Rows
-    without an id go; of rows that share an id all stay if one is good."""
-    key = fresh(docs, "_id")
-    good = judge(docs).where("kept").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(good, docs["doc_id"] == good[key], "left_semi")
+    """The rows of ``docs`` that the rules keep, with all their columns. Of rows that
+    share an id and a text all stay if one is good."""
+    key, name = fresh(docs, "_id"), fresh(docs, "_text_name")
+    good = (_judged(docs).where("kept")
+            .select(F.col("doc_id").alias(key), F.col("text_name").alias(name)).distinct())
+    return docs.join(good, docs["doc_id"].eqNullSafe(good[key]) & (text_name(docs) == good[name]), "left_semi")
