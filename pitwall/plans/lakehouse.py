@@ -29,7 +29,7 @@ from pitwall.plans import gold
 from pitwall.plans.silver import (DEFAULT_SOURCE, clean, dimension_table, ingest_fact,
                                   race_bucket, reduce_drop, silver_columns, up_to)
 from pitwall.plans.standings import recomputes, result_spans, standings_after
-from pitwall.session import stored
+from pitwall.session import discarding, stored
 from pitwall.sources.catalog import ensure_database, register_external
 from pitwall.sources.feeds import FEED_ORDER, RACE_BUCKET, feed
 
@@ -223,9 +223,10 @@ class Lakehouse:
         moments = recomputes(rr)
 
         def standings(name, cols, name_col):
-            rows = stored(standings_after(spans, moments, cols, name_col).select(*self.columns(name)), name)
-            upsert(self.spark, rows, self.path(name), ["race_year", name_col], "race_year", order_col=None,
-                   rows_per_key="all", batch=run)
+            with discarding(self.spark):
+                rows = stored(standings_after(spans, moments, cols, name_col).select(*self.columns(name)), name)
+                upsert(self.spark, rows, self.path(name), ["race_year", name_col], "race_year", order_col=None,
+                       rows_per_key="all", batch=run)
 
         def scored():
             rows = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])

@@ -8,6 +8,9 @@ folder lives in the shared checkpoint folder the cluster names in
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +39,32 @@ def new_warehouse(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_dir(spark)}/pitwall/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that ``stored`` has written inside ``discarding``, in this thread.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def discarding(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete what :func:`stored` writes inside the block when it ends. What comes after
+    can't read these tables; the function that the block gets stores one that stays."""
+    outer, own, kept = _written.get(), [], []
+    mark = _written.set(own)
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        out = stored(df, label)
+        kept.append(own.pop())
+        return out
+    try:
+        yield keep
+    finally:
+        _written.reset(mark)
+        if outer is not None:
+            outer += kept
+        for folder in own:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, label: str = "step") -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
@@ -54,4 +83,6 @@ def stored(df: DataFrame, label: str = "step") -> DataFrame:
     finally:
         if before != "true":  # a thread may have found the setting of another
             spark.conf.set(CLEANUP_CONF, before)
+    if _written.get() is not None:
+        _written.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
