@@ -389,8 +389,7 @@ def driver_circuit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def championship_clinch(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitwall.plans import seasons
-    return seasons.championship_clinch(_results(spark, tables_dir), calendar(spark, tables_dir),
-                                       row_bound(spark, tables_dir, "races"))
+    return seasons.championship_clinch(_results(spark, tables_dir), calendar(spark, tables_dir))
 
 
 def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,15 +45,16 @@ NATURAL_KEYS = {
 
 def orphan_facts(raw: Mapping[str, DataFrame], bounds: Mapping[str, int]) -> DataFrame:
     """Per checked link: rows and distinct values pointing at no row of
-    the linked table in any drop (NULL is not an orphan)."""
+    the linked table in any drop (NULL is not an orphan). Rows are counted by
+    value first, so a frequent value is one row in the join."""
     parts = []
     for table, col, ref, ref_col in LINKS:
         ids = raw[ref].select(F.col(ref_col).alias("_id")).distinct()
         ids = broadcast_bounded(ids, bounds[ref])
-        rows = raw[table].select(F.col(col).alias("_id")).where(F.col("_id").isNotNull())
-        orphans = rows.join(ids, "_id", "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.countDistinct("_id").alias("orphan_ids"))
+        values = raw[table].groupBy(F.col(col).alias("_id")).count().where(F.col("_id").isNotNull())
+        orphans = values.join(ids, "_id", "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_rows"),
+                                 F.count(F.lit(1)).alias("orphan_ids"))
                      .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                              "orphan_rows", "orphan_ids"))
     out = parts[0]
@@ -67,10 +68,10 @@ def duplicate_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
     by two or more different rows (NULL equals NULL)."""
     parts = []
     for name in FEED_ORDER:
-        df = raw[name]
-        cols = df.columns
-        distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
         key = list(NATURAL_KEYS[name])
+        # Both groupings keep to this partitioning.
+        df = raw[name].repartition(FILE_DATE, *key)
+        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
         per_key = (distinct_rows.groupBy(FILE_DATE, *key)
                    .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants")))
         parts.append(per_key.groupBy(FILE_DATE)

@@ -313,8 +313,7 @@ def win_streaks(results: DataFrame, calendar: DataFrame,
                        F.col("_b._last_race").alias("end_race_id"))
 
 
-def championship_clinch(results: DataFrame, calendar: DataFrame,
-                        races_bound: int | None = None) -> DataFrame:
+def championship_clinch(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per season: the eventual champion (most points after the last round,
     then wins) and the first round after which no rival could catch them.
 
@@ -323,31 +322,30 @@ def championship_clinch(results: DataFrame, calendar: DataFrame,
     bonus points are all respected. A rival is out of reach when even that
     maximum leaves them strictly behind.
     """
-    c = cumulative_by_round(results, calendar, races_bound)
     r = known_races(results, calendar, cols=("race_year", "round"))
     race_max = (r.groupBy("race_year", "round", "race_id")
                 .agg(F.max("points").cast("double").alias("_m"))
                 .groupBy("race_year", "round").agg(F.sum("_m").alias("_round_max")))
-    rounds = calendar.select("race_year", "round").distinct().join(
-        race_max, ["race_year", "round"], "left").fillna(0.0, ["_round_max"])
-    w_rest = (Window.partitionBy("race_year").orderBy("round")
-              .rowsBetween(1, Window.unboundedFollowing))
-    rounds = rounds.withColumn("_left", F.coalesce(F.sum("_round_max").over(w_rest), F.lit(0.0)))
+    by_round = Window.partitionBy("race_year").orderBy("round")
+    to_come = by_round.rowsBetween(1, Window.unboundedFollowing)
+    rounds = (calendar.select("race_year", "round").distinct().join(race_max, ["race_year", "round"], "left")
+              .withColumn("_left", F.coalesce(F.sum("_round_max").over(to_come), F.lit(0.0))))
     last_round = rounds.groupBy("race_year").agg(F.max("round").alias("rounds"))
-    final = c.join(last_round, "race_year").where(F.col("round") == F.col("rounds"))
-    w_champ = Window.partitionBy("race_year").orderBy(
-        F.col("cumulative_points").desc(), F.col("cumulative_wins").desc(), "driver_id")
-    champ = (final.withColumn("_r", F.row_number().over(w_champ)).where(F.col("_r") == 1)
-             .select("race_year", F.col("driver_id").alias("champion_id"),
-                     F.col("cumulative_points").alias("champion_points"), "rounds"))
-    cc = c.join(champ, "race_year")
-    per_round = (cc.groupBy("race_year", "round", "champion_id", "champion_points", "rounds")
-                 .agg(F.max(F.when(F.col("driver_id") == F.col("champion_id"),
-                                   F.col("cumulative_points"))).alias("_mine"),
-                      F.max(F.when(F.col("driver_id") != F.col("champion_id"),
-                                   F.col("cumulative_points"))).alias("_rival")))
-    per_round = per_round.join(rounds.select("race_year", "round", "_left"),
-                               ["race_year", "round"])
+    scored = (r.groupBy("race_year", "round", "driver_id")
+              .agg(F.coalesce(F.sum("points").cast("double"), F.lit(0.0)).alias("_p"),
+                   F.count_if(F.col("position") == 1).alias("_w")))
+    champ = (scored.groupBy("race_year", "driver_id").agg(F.sum("_p").alias("_p"), F.sum("_w").alias("_w"))
+             .groupBy("race_year").agg(F.max(F.struct("_p", "_w", (-F.col("driver_id")).alias("_id"))).alias("_c"))
+             .join(last_round, "race_year")
+             .select("race_year", (-F.col("_c._id")).alias("champion_id"), F.col("_c._p").alias("champion_points"), "rounds"))
+    # Totals never fall, so the best one up to a round is that of a driver's last race by then.
+    so_far = F.sum("_p").over(Window.partitionBy("race_year", "driver_id").orderBy("round"))
+    own = F.col("driver_id") == F.col("champion_id")
+    best = (scored.withColumn("_sum", so_far).join(champ.select("race_year", "champion_id"), "race_year")
+            .groupBy("race_year", "round").agg(F.max(F.when(own, F.col("_sum"))).alias("_mine"),
+                                               F.max(F.when(~own, F.col("_sum"))).alias("_rival")))
+    per_round = (rounds.join(best, ["race_year", "round"], "left")
+                 .select("race_year", "round", "_left", *[F.max(c).over(by_round).alias(c) for c in ("_mine", "_rival")]))
     safe = per_round.where(F.col("_mine").isNotNull() & (
         F.col("_rival").isNull() | (F.col("_rival") + F.col("_left") < F.col("_mine"))))
     clinch = safe.groupBy("race_year").agg(F.min("round").alias("clinch_round"))
