@@ -28,7 +28,7 @@ from pitwall.operators.upsert import BATCH, in_touched_folders, merge_selected,
 from pitwall.plans import gold
 from pitwall.plans.silver import (DEFAULT_SOURCE, clean, dimension_table, ingest_fact,
                                   race_bucket, reduce_drop, silver_columns, up_to)
-from pitwall.plans.standings import recomputes, result_spans, standings_after
+from pitwall.plans.standings import of_kind, recomputes, result_spans, standings_after
 from pitwall.session import discarding, stored
 from pitwall.sources.catalog import ensure_database, register_external
 from pitwall.sources.feeds import FEED_ORDER, RACE_BUCKET, feed
@@ -218,15 +218,15 @@ class Lakehouse:
 
     def _standings_and_scores(self, raw: RawFeeds, results: DataFrame, rr: DataFrame,
                               v: Mapping[str, Dimension], run: str | None) -> None:
-        spans = result_spans(self.touched_race_results(rr, _raw(raw, "races")), rr, ["driver_nationality", "team"])
-        spans = spans.persist(StorageLevel.MEMORY_AND_DISK)
-        moments = recomputes(rr)
-
-        def standings(name, cols, name_col):
+        def standings():
+            spans = result_spans(self.touched_race_results(rr, _raw(raw, "races")), rr)
             with discarding(self.spark):
-                rows = stored(standings_after(spans, moments, cols, name_col).select(*self.columns(name)), name)
-                upsert(self.spark, rows, self.path(name), ["race_year", name_col], "race_year", order_col=None,
-                       rows_per_key="all", batch=run)
+                both = stored(standings_after(spans, recomputes(rr)), "standings")
+                run_together([lambda n=name, k=kind, key=key: upsert(
+                    self.spark, of_kind(both, k), self.path(n), ["race_year", key], "race_year", order_col=None,
+                    rows_per_key="all", batch=run)
+                    for name, kind, key in (("driver_standings", "driver", "driver_name"),
+                                            ("constructor_standings", "team", "team"))])
 
         def scored():
             rows = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
@@ -235,13 +235,7 @@ class Lakehouse:
                            gold.SCORED_COLUMNS + [RACE_BUCKET], gold.SCORED_UPDATES,
                            created_col="created_date", updated_col="updated_date", batch=run)
 
-        try:
-            run_together([
-                lambda: standings("driver_standings", ["driver_name", "driver_nationality"], "driver_name"),
-                lambda: standings("constructor_standings", ["team"], "team"),
-                scored])
-        finally:
-            spans.unpersist()
+        run_together([standings, scored])
 
     def touched_race_results(self, batch_rows: DataFrame, races: DataFrame) -> DataFrame | None:
         """Stored race results of the seasons a batch touches, reading only

@@ -10,7 +10,8 @@ from pitwall.operators.dedupe import lowest_per_key
 from pitwall.operators.upsert import BATCH, FIRST_DROP, LAST_DROP, upsert
 from pitwall.plans import gold
 from pitwall.plans.silver import race_bucket
-from pitwall.plans.standings import standings_full
+from pitwall.plans.standings import of_kind, standings_full
+from pitwall.session import discarding, stored
 from pitwall.sources.feeds import LAP_BUCKET_WIDTH, RACE_BUCKET
 
 
@@ -24,9 +25,10 @@ def rebuild_presentation(lake) -> None:
                                v["constructors"])
     mark = F.lit(None).cast("string").alias(BATCH)
     lake.replace("race_results", rr.select("*", race_bucket("race_id").alias(RACE_BUCKET), mark), RACE_BUCKET)
-    stored = lake.table("race_results")
-    for name, group in (("driver_standings", ["driver_name", "driver_nationality"]), ("constructor_standings", ["team"])):
-        lake.replace(name, standings_full(stored, group).select(*lake.columns(name), mark), "race_year")
+    with discarding(lake.spark):
+        standings = stored(standings_full(lake.table("race_results")), "standings")
+        for name, kind in (("driver_standings", "driver"), ("constructor_standings", "team")):
+            lake.replace(name, of_kind(standings, kind).select("*", mark), "race_year")
     scored = gold.scored_rows(results, v["races"], v["drivers"], v["constructors"])
     # A race and driver carried by two stored results is scored from the
     # latest delivery (then the lowest id) only.

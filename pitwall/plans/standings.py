@@ -13,9 +13,7 @@ those changes, and ranks are counted for the moments at which a row is written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import drop_day
@@ -29,7 +27,7 @@ STEPS_PER_POINT = 1 << 30
 NO_POINTS = -(1 << 62)
 
 
-def result_spans(stored: DataFrame | None, batch: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def result_spans(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Race-result rows of the seasons that a batch touches, each with the moments
     ``_from`` which and ``_until`` which it counts.
 
@@ -39,7 +37,7 @@ def result_spans(stored: DataFrame | None, batch: DataFrame, group_cols: Sequenc
     key never does. A NULL name is never replaced.
     """
     key = ["race_id", "driver_name"]
-    cols = list(dict.fromkeys([*key, "race_year", "points", "position", FILE_DATE, *group_cols]))
+    cols = [*key, "race_year", "driver_nationality", "team", "points", "position", FILE_DATE]
     rows = (batch.select(*cols).withColumn("_o", drop_day(FILE_DATE) * 2 + 1)
             .withColumn("_from", F.col("_o")))
     if stored is not None:
@@ -63,47 +61,61 @@ def recomputes(batch: DataFrame) -> DataFrame:
             .groupBy("race_year").agg(F.collect_list("_t").alias("_moments")))
 
 
-def _totals(rows: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Totals of each group (season and ``group_cols``) for every span of moments in
-    which they stay the same."""
+#: What the standings of each kind are about: columns for name and nationality.
+KINDS = {"driver": ("driver_name", "driver_nationality"), "team": ("team", None)}
+GROUP = ["race_year", "kind", "name", "nationality"]
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    """Totals of each driver and each team of a season (``GROUP``) for every span of
+    moments in which they stay the same."""
     points = (F.col("points").cast("double") * STEPS_PER_POINT).cast("long")
-    group = ["race_year", *group_cols]
     sums = {"_rows": F.lit(1), "_points": F.coalesce(points, F.lit(0)), "_scored": points.isNotNull().cast("int"),
             "win": F.coalesce((F.col("position") == 1).cast("int"), F.lit(0))}
-    changed = (rows.select(*group, *[v.cast("long").alias(k) for k, v in sums.items()],
-                           turns("_from", "_until", "_sign"))
-               .where(F.col("_at").isNotNull())
-               .groupBy(*group, "_at").agg(*[F.sum(F.col(k) * F.col("_sign")).alias(k) for k in sums]))
-    order = Window.partitionBy(*group).orderBy("_at")
-    running = changed.select(*group, F.col("_at").alias("_from"), F.lead("_at").over(order).alias("_until"),
+    kinds = F.inline(F.array(*[F.struct(
+        F.lit(kind).alias("kind"), F.col(name).alias("name"),
+        (F.col(land) if land else F.lit(None).cast("string")).alias("nationality")) for kind, (name, land) in KINDS.items()]))
+    changed = (rows.select("race_year", "_from", "_until", *[v.cast("long").alias(k) for k, v in sums.items()], kinds)
+               .select(*GROUP, *sums, turns("_from", "_until", "_sign")).where(F.col("_at").isNotNull())
+               .groupBy(*GROUP, "_at").agg(*[F.sum(F.col(k) * F.col("_sign")).alias(k) for k in sums]))
+    order = Window.partitionBy(*GROUP).orderBy("_at")
+    running = changed.select(*GROUP, F.col("_at").alias("_from"), F.lead("_at").over(order).alias("_until"),
                              *[F.sum(k).over(order).alias(k) for k in sums])
     return (running.where("_rows > 0")
             .withColumn("_total", F.when(F.col("_scored") > 0, F.col("_points")).otherwise(NO_POINTS))
+            .withColumn("_table", F.concat_ws(" ", "kind", "race_year"))
             .drop("_rows", "_points", "_scored"))
 
 
-def _total_points() -> Column:
-    return F.when(F.col("_total") != NO_POINTS, F.col("_total") / STEPS_PER_POINT).alias("total_points")
+def _ranked(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """``GROUP``, ``total_points``, ``win`` and ``rank`` of ``rows`` at their moment ``_t``."""
+    ranked = rank_at(rows, spans, "_table", ["_total", "win"], "_t", "_from", "_until")
+    total = F.when(F.col("_total") != NO_POINTS, F.col("_total") / STEPS_PER_POINT)
+    return ranked.select(*GROUP, total.alias("total_points"), "win", "rank")
 
 
-def standings_after(rows: DataFrame, moments: DataFrame, group_cols: Sequence[str], name_col: str) -> DataFrame:
-    """Standings rows that a batch's drops leave: ``rows`` from :func:`result_spans`,
-    ``moments`` from :func:`recomputes`."""
+def standings_after(rows: DataFrame, moments: DataFrame) -> DataFrame:
+    """Standings rows of drivers and teams that a batch's drops leave: ``rows`` from
+    :func:`result_spans`, ``moments`` from :func:`recomputes`."""
     seen = F.filter("_moments", lambda t: (t >= F.col("_from")) & (F.col("_until").isNull() | (t < F.col("_until"))))
-    spans = (_totals(rows, group_cols).join(F.broadcast(moments), "race_year")
+    spans = (_totals(rows).join(F.broadcast(moments), "race_year")
              .withColumn("_moments", seen).where(F.size("_moments") > 0))
-    latest = F.max(F.array_max("_moments")).over(Window.partitionBy("race_year", name_col))
-    written = F.when(F.col(name_col).isNull(), F.col("_moments")).otherwise(
+    latest = F.max(F.array_max("_moments")).over(Window.partitionBy("race_year", "kind", "name"))
+    written = F.when(F.col("name").isNull(), F.col("_moments")).otherwise(
         F.filter("_moments", lambda t: t == F.col("_latest")))
-    left = (spans.withColumn("_latest", latest)
-            .select("race_year", *group_cols, "_total", "win", F.explode(written).alias("_t")))
-    ranked = rank_at(left, spans, "race_year", ["_total", "win"], "_t", "_from", "_until")
-    return ranked.select("race_year", *group_cols, _total_points(), "win", "rank")
-
-
-def standings_full(race_results: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Standings over every season of a race-results table."""
-    rows = race_results.withColumns({"_from": F.lit(0), "_until": F.lit(None).cast("long")})
-    totals = _totals(rows, group_cols).withColumn("_t", F.lit(0))
-    ranked = rank_at(totals, totals, "race_year", ["_total", "win"], "_t", "_from", "_until")
-    return ranked.select("race_year", *group_cols, _total_points(), "win", "rank")
+    left = spans.withColumn("_latest", latest).select(*GROUP, "_table", "_total", "win", F.explode(written).alias("_t"))
+    return _ranked(left, spans)
+
+
+def standings_full(race_results: DataFrame) -> DataFrame:
+    """Standings of drivers and teams over every season of a race-results table."""
+    totals = _totals(race_results.withColumns({"_from": F.lit(0), "_until": F.lit(None).cast("long")}))
+    return _ranked(totals.withColumn("_t", F.lit(0)), totals)
+
+
+def of_kind(standings: DataFrame, kind: str) -> DataFrame:
+    """The rows of one of ``KINDS``, under the names of its columns."""
+    name, land = KINDS[kind]
+    return standings.where(F.col("kind") == kind).select(
+        "race_year", F.col("name").alias(name), *([F.col("nationality").alias(land)] if land else []),
+        "total_points", "win", "rank")
