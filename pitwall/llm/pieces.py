@@ -34,7 +34,9 @@ SPACE = 0x2581
 #: Stands for the character that the vocabulary uses for a space, in a text.
 _OTHER = 0x110000
 #: Distinct words whose lattice a task keeps for later texts.
-MOST_WORDS = 300_000
+MOST_WORDS = 150_000
+#: Bytes of text that a task encodes at a time; the lattice of a text is many times as large.
+BATCH = 1_000_000
 _WORD = re.compile(" *[^ ]+| +")
 _BASE = np.uint64(0x100000001B3)
 
@@ -214,7 +216,7 @@ def _codes(text: str) -> np.ndarray:
 
 def _run(pieces: Pieces, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in slices(batches, "text"):
+        for rows, texts in slices(batches, "text", BATCH):
             plain = [t.decode() for t in texts]
             keys = np.array([xxh3_64_intdigest(str(i), seed) for i in rows.column("doc_id").to_pylist()], np.uint64)
             ids = pieces.encode(plain, keys)
