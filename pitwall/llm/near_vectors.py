@@ -69,8 +69,9 @@ def _compare(least: float):
         p, q = np.nonzero(near)
         p, q = a[p], b[q]
         # Pairs that an earlier table has brought together count there.
-        new = np.all(names[p, :table] != names[q, :table], axis=1)
-        p, q = p[new], q[new]
+        for t in range(table):
+            new = names[p, t] != names[q, t]
+            p, q = p[new], q[new]
         links = (np.bincount(p, n[q], len(ids)) + np.bincount(q, n[p], len(ids))).astype(np.int64)
         # One link to the first vector of its component connects each as all links do.
         first, before = np.arange(len(ids)), None
