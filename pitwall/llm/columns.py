@@ -28,3 +28,21 @@ def fresh(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+#: Places in the filter of :func:`among`; it has a row for 64 of them.
+FILTER_BITS = 1 << 26
+
+
+def among(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``wanted``, so that a join
+    with ``wanted`` needn't shuffle them. The filter has at most ``FILTER_BITS / 64``
+    rows, however many keys there are; the more there are, the more rows pass."""
+    word, bits = fresh(rows, "_word"), fresh(rows, "_bits")
+    place = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS))
+    bit = (place % 64).cast("int")
+    known = (wanted.select(F.floor(place / 64).alias(word),
+                           F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias(bits))
+             .groupBy(word).agg(F.bit_or(bits).alias(bits)))
+    return (rows.withColumn(word, F.floor(place / 64)).join(F.broadcast(known), word)
+            .where(F.getbit(bits, bit) == 1).select(*rows.columns))

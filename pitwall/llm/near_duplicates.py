@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.columns import among
 from pitwall.llm.words import mix, slices, window_names, word_names
 from pitwall.operators.graph import components
 from pitwall.session import stored
@@ -37,8 +38,6 @@ MOST_MATCHES = 16
 FREQUENT = 20
 #: Sets compared in one task at most, twice over.
 BLOCK = 512
-#: Bits of the filter that texts pass before they are shuffled, 64 to a row.
-FILTER_BITS = 1 << 26
 #: Steps of size between sets that are just similar enough.
 STEPS = 4
 
@@ -219,18 +218,6 @@ def _needed(labels: DataFrame) -> DataFrame:
     return groups.join(needed, "group")
 
 
-def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without most rows whose ``doc_id`` isn't in ``ids``, so that a
-    join with ``ids`` needn't shuffle them. The filter has at most
-    ``FILTER_BITS / 64`` rows, however many ids there are."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bit = (place % 64).cast("int")
-    bits = (ids.select(F.floor(place / 64).alias("_row"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit"))
-            .groupBy("_row").agg(F.bit_or("_bit").alias("_bits")))
-    return (docs.withColumn("_row", F.floor(place / 64)).join(F.broadcast(bits), "_row")
-            .where(F.getbit("_bits", bit) == 1).select(*docs.columns))
-
-
 def linked(sets: list[np.ndarray], apart: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between sets that are similar enough, as many as are needed to
     connect what all links connect. ``apart``: numbers; when there are two,
@@ -312,7 +299,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         _promising(percent), "class long, doc_id long, label long, hot boolean").distinct(), "labels")
     wanted = (_needed(labels).groupBy("doc_id")
               .agg(F.collect_list(F.struct("class", "group.label", "group.hot", "group.blocks")).alias("groups")))
-    links = (_among(docs, labels.select("doc_id")).join(wanted, "doc_id")
+    links = (among(docs, labels, "doc_id").join(wanted, "doc_id")
              .mapInArrow(_members(width), "label long, hot boolean, i long, j long, doc_id long, "
                                           "block long, shingles binary")
              .groupBy("label", "hot", "i", "j").applyInArrow(_compare(percent), "src long, dst long"))

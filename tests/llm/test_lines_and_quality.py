@@ -71,16 +71,28 @@ def test_lines(spark, rows, want):
     assert out.columns == df.columns and {r.doc_id: r.text for r in out.collect()} == want
 
 
-def neighbourhood(line):
-    words, clauses = line.split(), [c.strip() for c in re.split("[.,;:!?|]", line) if c.strip()]
-    return ({tuple(sorted(clauses))}
-            | {tuple(sorted(clauses[:i] + clauses[i + 1:])) for i, c in enumerate(clauses)
-               if len(c) * 5 <= len(line) and len(clauses) > 1}
-            | {(i, *words) for i in range(len(words) + 1)}
-            | {(i, *words[:i], *words[i + 1:]) for i, w in enumerate(words) if len(w) * 5 <= len(line)})
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
 
 
-def test_lines_with_one_other_word_or_clause_are_repeats(spark):
+def nearly_equal(a, b):
+    def minor(parts, other, line):
+        at = next((i for i, (x, y) in enumerate(zip(parts, other)) if x != y), min(len(parts), len(other)))
+        return len(parts) < len(other) or len(parts) > 1 and len(parts[at]) * 5 <= len(line)
+
+    for split in (str.split, lambda x: [c.strip() for c in re.split("[.,;:!?|]", x) if c.strip()]):
+        x, y = split(a), split(b)
+        if x and y and (x == y or distance(x, y) == 1 and minor(x, y, a) and minor(y, x, b)):
+            return True
+    return False
+
+
+def test_lines_near_an_earlier_one_that_stays_are_repeats(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choice(["a", "bc", "def", "ghij,", "k.", "lm"]) for _ in range(rng.randint(1, 14)))
              for _ in range(150)]
@@ -89,12 +101,20 @@ def test_lines_with_one_other_word_or_clause_are_repeats(spark):
         at = rng.randrange(len(words))
         words[at:at + rng.randint(0, 1)] = rng.choice([["new"], ["new,"], []])
         lines.append(" ".join(words) or "a")
-    seen, want = set(), set()
+    stay, want = [], set()
     for i, line in enumerate(lines):
-        keys = neighbourhood(line)
-        if keys & seen:
+        if line in stay or any(nearly_equal(line, x) for x in stay):
             want.add(i)
-        seen |= keys
+        else:
+            stay.append(line)
     df = spark.createDataFrame([(i // 7, "\n".join(lines[i:i + 7])) for i in range(0, 400, 7)], "doc_id long, text string")
     got = {r.doc_id * 7 + at for r in repeated_lines(df).collect() for at in r.lines}
     assert got == want and 100 < len(want) < 390
+
+
+def test_very_long_lines(spark):
+    words = [f"w{i * i % 9973}" for i in range(64_000)]
+    other = words[:30_000] + ["new"] + words[30_001:]
+    far = words[:20_000] + ["new"] + words[20_001:50_000] + ["new"] + words[50_001:]
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate([words, other, far])], "doc_id long, text string")
+    assert [(r.doc_id, r.lines) for r in repeated_lines(df).collect()] == [(1, [0])]
