@@ -1,7 +1,10 @@
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall.llm import near_duplicates as nd
+from pitwall.session import checkpoint_dir
 from tests.llm.texts import corpus
 
 
@@ -92,3 +95,19 @@ def test_prefixes_never_rule_out_a_near_pair():
                              for b in sets) for a in sets])
         found = nd.promising(prefixes, sizes, np.zeros(len(sets)), percent)
         assert near.any() and found[near].all() and not found.all()
+
+
+def test_only_names_that_classes_share_are_shuffled(spark):
+    rows = [(1, 1, 9, [10, 20, 30]), (2, 2, 9, [20, 40]), (3, 3, 9, [50, 20, 30])]
+    names, shared = nd._shared_names(spark.createDataFrame(rows, "class long, doc_id long, n long, names array<long>"))
+    assert sorted((r["class"], r["name"]) for r in names.collect()) == [(1, 20), (1, 30), (2, 20), (3, 20), (3, 30)]
+    assert sorted(map(tuple, shared.collect())) == [(20, 3, 1), (30, 2, 1)]
+
+
+def test_leaves_one_small_table_behind(spark):
+    folder = f"{checkpoint_dir(spark)}/pitwall"
+    df = spark.createDataFrame(corpus(2, 30), "doc_id long, text string")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    nd.near_duplicates(df)
+    left = set(os.listdir(folder)) - before
+    assert len(left) == 1 and set(spark.read.parquet(f"{folder}/{left.pop()}").columns) == {"class", "component_id"}
