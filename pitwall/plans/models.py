@@ -9,6 +9,9 @@ training rows, not as one-hot columns.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_text_ms
 from pitwall.operators.bounded import broadcast_bounded
+from pitwall.session import stored
 
 # Seasons a driver's history can span (bounds the per-driver-season table).
 MAX_SEASONS = 100
@@ -103,25 +107,22 @@ def finish_classifier(results: DataFrame, calendar: DataFrame, qualifying: DataF
 
 def lap_features(laps: DataFrame, calendar: DataFrame, pits: DataFrame) -> DataFrame:
     """Each lap with its circuit, season, stint (1 + stops on earlier laps)
-    and laps since the last stop. A car stops a handful of times, so the
-    join of laps to the car's stops is small."""
-    stops = (pits.where(F.col("driver_id").isNotNull())
-             .select("race_id", "driver_id", F.col("lap").alias("_stop_lap")).distinct())
-    l = laps.select("race_id", "driver_id", "lap", "milliseconds")
-    earlier = (l.join(stops, ["race_id", "driver_id"])
-               .where(F.col("_stop_lap") < F.col("lap"))
-               .groupBy("race_id", "driver_id", "lap")
-               .agg(F.count(F.lit(1)).alias("_stops"), F.max("_stop_lap").alias("_last_stop")))
-    return (l.join(earlier, ["race_id", "driver_id", "lap"], "left")
+    and laps since the last stop. A car stops a handful of times, so its stop
+    laps come to each of its laps as one short list."""
+    stops = (pits.where(F.col("driver_id").isNotNull()).groupBy("race_id", "driver_id")
+             .agg(F.collect_set("lap").alias("_stops")))
+    earlier = F.filter("_stops", lambda stop: stop < F.col("lap"))
+    return (laps.select("race_id", "driver_id", "lap", "milliseconds")
+            .join(stops, ["race_id", "driver_id"], "left")
             .join(calendar.select("race_id", "race_year", "circuit_id"), "race_id")
+            .withColumn("_earlier", F.coalesce(earlier, F.array().cast("array<int>")))
             .select("race_id", "driver_id", "lap", "milliseconds", "race_year", "circuit_id",
-                    (F.coalesce("_stops", F.lit(0)) + 1).alias("stint"),
-                    (F.col("lap") - F.coalesce("_last_stop", F.lit(0))).alias("stint_lap")))
+                    (F.size("_earlier") + 1).cast("bigint").alias("stint"),
+                    (F.col("lap") - F.coalesce(F.array_max("_earlier"), F.lit(0))).alias("stint_lap")))
 
 
 def lap_time_model(laps: DataFrame, calendar: DataFrame, pits: DataFrame,
-                   unusual_ratio: float = 1.5, drivers_bound: int | None = None,
-                   races_bound: int | None = None) -> DataFrame:
+                   unusual_ratio: float = 1.5) -> DataFrame:
     """Learn expected lap time and flag unusual laps.
 
     log(lap time) = circuit-season pace (approximate median, a mergeable
@@ -129,38 +130,39 @@ def lap_time_model(laps: DataFrame, calendar: DataFrame, pits: DataFrame,
     driver on training races) + a linear model of lap number, stint, laps
     into the stint and season. Fitted on four races in five; every lap is
     scored, and a lap is unusual when it is ``unusual_ratio`` times its
-    expected time or more."""
-    f = lap_features(laps, calendar, pits).withColumn("_test", _held_out())
-    f = f.withColumn("_y", F.log(F.col("milliseconds").cast("double")))
+    expected time or more.
+
+    The features are stored once, as each step of the fit reads them. Laps with equal
+    features enter the linear model as one, with their mean and their number as
+    weight, which gives the same least squares."""
+    f = (stored(lap_features(laps, calendar, pits), "lap-features").withColumn("_test", _held_out())
+         .withColumn("_y", F.log(F.col("milliseconds").cast("double"))))
     train = f.where(~F.col("_test"))
-    pace = (train.groupBy("circuit_id", "race_year")
-            .agg(F.percentile_approx("_y", 0.5, 1000).alias("_pace")))
-    if races_bound is not None:
-        pace = broadcast_bounded(pace, races_bound)
-    f = f.join(pace, ["circuit_id", "race_year"], "left")
+    pace = stored(train.groupBy("circuit_id", "race_year")
+                  .agg(F.percentile_approx("_y", 0.5, 1000).alias("_pace")), "lap-pace")
+    f = f.join(broadcast_bounded(pace, pace.count()), ["circuit_id", "race_year"], "left")
     overall = train.agg(F.percentile_approx("_y", 0.5, 1000)).first()[0]
     f = f.withColumn("_pace", F.coalesce("_pace", F.lit(overall)))
-    clean_train = f.where(~F.col("_test") & (F.col("_y") - F.col("_pace") < F.log(F.lit(1.3))))
-    driver = (clean_train.groupBy("driver_id")
-              .agg(F.avg(F.col("_y") - F.col("_pace")).alias("_driver")))
-    if drivers_bound is not None:
-        driver = broadcast_bounded(driver, drivers_bound)
-    f = (f.join(driver, "driver_id", "left")
+    usual = ~F.col("_test") & (F.col("_y") - F.col("_pace") < F.log(F.lit(1.3)))
+    driver = stored(f.where(usual).groupBy("driver_id")
+                    .agg(F.avg(F.col("_y") - F.col("_pace")).alias("_driver")), "lap-drivers")
+    f = (f.join(broadcast_bounded(driver, driver.count()), "driver_id", "left")
          .withColumn("_driver", F.coalesce("_driver", F.lit(0.0)))
          .withColumn("_target", F.col("_y") - F.col("_pace") - F.col("_driver"))
          .withColumn("lap_d", F.col("lap").cast("double"))
          .withColumn("stint_d", F.col("stint").cast("double"))
          .withColumn("stint_lap_d", F.col("stint_lap").cast("double"))
          .withColumn("season_d", F.col("race_year").cast("double") - 2000.0))
-    assembler = VectorAssembler(inputCols=["lap_d", "stint_d", "stint_lap_d", "season_d"],
-                                outputCol="features")
-    fit_rows = f.where(~F.col("_test") & (F.col("_y") - F.col("_pace") < F.log(F.lit(1.3))))
-    lr = LinearRegression(featuresCol="features", labelCol="_target", regParam=0.0,
+    inputs = ["lap_d", "stint_d", "stint_lap_d", "season_d"]
+    fit_rows = (f.where(usual).groupBy(*inputs)
+                .agg(F.avg("_target").alias("_target"), F.count("_target").cast("double").alias("_laps")))
+    lr = LinearRegression(featuresCol="features", labelCol="_target", weightCol="_laps", regParam=0.0,
                           solver="normal")
-    model = lr.fit(assembler.transform(fit_rows))
-    scored = model.transform(assembler.transform(f))
-    expected = F.exp(F.col("prediction") + F.col("_pace") + F.col("_driver"))
-    return scored.select(
+    model = lr.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(stored(fit_rows, "lap-fit")))
+    prediction = reduce(add, [F.col(c) * F.lit(float(k)) for c, k in zip(inputs, model.coefficients)],
+                        F.lit(float(model.intercept)))
+    expected = F.exp(prediction + F.col("_pace") + F.col("_driver"))
+    return f.select(
         "race_id", "driver_id", "lap", "milliseconds", "race_year", "circuit_id", "stint",
         expected.alias("expected_ms"),
         (F.col("milliseconds") / expected).alias("ratio"),

@@ -122,3 +122,21 @@ def test_lap_time_model_learns_and_flags(spark):
     assert r2 > 0.9
     flagged = out[out.unusual]
     assert len(flagged) == 12 and (flagged.lap == 30).all() and (flagged.driver_id == 1).all()
+
+
+def test_lap_features_are_built_once(spark, capsys):
+    # Made-up laps: two cars, one of which stops on laps 3 and 5.
+    laps = spark.createDataFrame([(race, car, lap, 70000 + 50 * lap + car) for race in range(20)
+                                  for car in (1, 2) for lap in range(1, 9)],
+                                 "race_id bigint, driver_id bigint, lap int, milliseconds int")
+    calendar = spark.createDataFrame([(race, 2010 + race % 2, 1) for race in range(20)],
+                                     "race_id bigint, race_year int, circuit_id bigint")
+    stops = spark.createDataFrame([(race, 1, "1", lap) for race in range(20) for lap in (3, 5, 5)],
+                                  "race_id bigint, driver_id bigint, stop string, lap int")
+    features = models.lap_features(laps, calendar, stops).where("race_id = 0").orderBy("driver_id", "lap").collect()
+    assert [(r.stint, r.stint_lap) for r in features] == [
+        (1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3)] + [(1, lap) for lap in range(1, 9)]
+    out = models.lap_time_model(laps, calendar, stops)
+    out.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+    assert out.count() == 320
