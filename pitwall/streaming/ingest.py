@@ -21,7 +21,7 @@ from pitwall.operators.bounded import broadcast_bounded
 from pitwall.operators.upsert import upsert
 from pitwall.plans.lakehouse import Lakehouse
 from pitwall.plans.silver import DEFAULT_SOURCE, ingest_fact
-from pitwall.session import stored
+from pitwall.session import discarding, stored
 from pitwall.sources.readers import stream_drops
 
 FILE_DATE = "file_date"
@@ -43,7 +43,10 @@ def ingest_stream(spark: SparkSession, root: str, name: str, table_path: str,
     stream = stream_drops(spark, root, name, max_files_per_trigger)
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        ingest_fact(batch.sparkSession, batch, name, table_path, source, batch=f"{checkpoint} {epoch}")
+        # Stored first: the texts are parsed once, however often the upsert reads its source.
+        with discarding(spark):
+            ingest_fact(batch.sparkSession, stored(batch, f"arrived-{name}"), name, table_path, source,
+                        batch=f"{checkpoint} {epoch}")
 
     q = (stream.writeStream.foreachBatch(fold)
          .option("checkpointLocation", checkpoint)

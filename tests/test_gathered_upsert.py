@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import latest_per_key
@@ -37,3 +38,32 @@ def test_gathered_rows_are_not_shuffled_again(spark, capsys):
     latest_per_key(rows, KEYS, reject_conflicting=True, gathered_by=["race_bucket"]).explain()
     keyed = capsys.readouterr().out.split("Union")[1].split("HashAggregate")[0]
     assert keyed.count("Exchange") == 1
+
+
+def test_only_keys_and_drops_are_sorted(spark, capsys):
+    """Whole rows among the sorted columns would take several times the memory of the rows."""
+    rows = spark.createDataFrame([(1, 1, 1, 5, "2021-03-21", 0)], SCHEMA)
+    latest_per_key(rows, KEYS, reject_conflicting=True).explain()
+    plan = capsys.readouterr().out
+    assert "lag(" in plan and "struct" not in plan
+
+
+def test_rows_of_one_drop_that_differ_are_rejected(spark):
+    """Made-up laps: copies count once, also beside missing values; any other row of the drop is an error."""
+    lap, other = (1, 1, 1, None, "2021-03-28", 0), (1, 1, 1, 6, "2021-03-28", 0)
+    older = [(1, 1, 1, 7, "2021-03-21", 0)]
+
+    def latest(rows):
+        return latest_per_key(spark.createDataFrame(rows, SCHEMA), KEYS, reject_conflicting=True).collect()
+    assert [tuple(r) for r in latest([lap, *older, lap, lap])] == [lap]
+    for rows in ([lap, other, lap], [lap, lap, other], [*older, (1, 1, 1, 8, "2021-03-21", 0), lap]):
+        with pytest.raises(Exception, match=r"conflicting rows for key \(1, 1, 1\)"):
+            latest(rows)
+
+
+def test_a_task_gathers_one_part_however_much_data_there_is(spark, scratch_dir):
+    rows = spark.range(64).selectExpr("id as race_id", "1L as driver_id", "1 as lap", "5 as ms",
+                                      "'2021-03-21' as file_date", "0L as race_bucket")
+    upsert_gathered(spark, rows, f"{scratch_dir}/t", KEYS, "race_bucket", F.col("race_id"))
+    files = spark.read.parquet(f"{scratch_dir}/t").select(F.input_file_name()).distinct().count()
+    assert files > int(spark.conf.get("spark.sql.shuffle.partitions"))
