@@ -7,6 +7,7 @@ import io
 import pytest
 
 from pitwall import jobs
+from pitwall.plans import silver
 
 ANALYTICS = ["lap_time_stats", "fastest_lap_per_race", "gap_to_leader", "pit_stints",
              "circuit_lap_records", "approx_lap_quantiles", "top_fastest_pit_stops",
@@ -54,3 +55,10 @@ def test_season_top_k_limits_before_the_shuffle(spark, data_root):
 def test_circuit_records_broadcast_the_per_circuit_minimum(spark, data_root):
     plan = plan_of(jobs.circuit_lap_records(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_tasks_by_race_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(silver, "ROWS_PER_TASK", 10)
+    laps = spark.range(1000).selectExpr("id as raceId", "1L as driverId", "1 as lap", "1 as position", "'1:30.000' as time",
+                                        "90000 as milliseconds", "'2021-03-21' as file_date")
+    assert ", 101), REPARTITION_BY_NUM" in plan_of(silver.silver_view("lap_times", laps))
