@@ -67,3 +67,12 @@ def test_a_task_gathers_one_part_however_much_data_there_is(spark, scratch_dir):
     upsert_gathered(spark, rows, f"{scratch_dir}/t", KEYS, "race_bucket", F.col("race_id"))
     files = spark.read.parquet(f"{scratch_dir}/t").select(F.input_file_name()).distinct().count()
     assert files > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_parts_do_not_meet_in_a_task(spark, scratch_dir):
+    """Made-up races, each a part of its own: every task writes those of one part."""
+    rows = spark.range(64).selectExpr("id as race_id", "1L as driver_id", "1 as lap", "5 as ms",
+                                      "'2021-03-21' as file_date", "0L as race_bucket")
+    upsert_gathered(spark, rows, f"{scratch_dir}/t", KEYS, "race_bucket", F.col("race_id"))
+    races = spark.read.parquet(f"{scratch_dir}/t").groupBy(F.input_file_name()).agg(F.count_distinct("race_id").alias("n"))
+    assert races.agg(F.max("n")).first()[0] == 1
