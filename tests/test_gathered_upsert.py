@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import upsert as upserts
 from pitwall.operators.dedupe import latest_per_key
 from pitwall.operators.upsert import upsert, upsert_gathered
 
@@ -76,3 +77,8 @@ def test_parts_do_not_meet_in_a_task(spark, scratch_dir):
     upsert_gathered(spark, rows, f"{scratch_dir}/t", KEYS, "race_bucket", F.col("race_id"))
     races = spark.read.parquet(f"{scratch_dir}/t").groupBy(F.input_file_name()).agg(F.count_distinct("race_id").alias("n"))
     assert races.agg(F.max("n")).first()[0] == 1
+
+
+def test_more_parts_than_one_shuffle_takes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(upserts, "UNSORTED_TASKS", 3)
+    test_equals_the_general_upsert(spark, scratch_dir)
