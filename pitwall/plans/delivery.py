@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.plans.lakehouse import ALL_TABLES, Lakehouse
+from pitwall.plans.lakehouse import ALL_TABLES, FILE_DATE, Lakehouse
+from pitwall.session import discarding, stored
 from pitwall.sources.catalog import ensure_table, find_partitions, register_delivered
-from pitwall.sources.feeds import RACE_BUCKET
+from pitwall.sources.feeds import FEED_ORDER, RACE_BUCKET, feed
 
 #: Columns that tell of a load, not of the data.
 AUDIT = ("data_source", "ingestion_date", "created_date", "updated_date")
@@ -29,7 +30,12 @@ def load_delivered(lake: Lakehouse, landing: str, database: str) -> None:
     raw = register_delivered(spark, landing, database)
     scored = f"{database}.calculated_race_results"
     ensure_table(spark, scored, SCORED_DDL, lake.path("calculated_race_results"), RACE_BUCKET)
-    lake.process_backlog(raw)
+    done = lake.completed_drops()
+    with discarding(spark):
+        # Facts are read several times, so their texts are parsed once and stored.
+        facts = {n: stored(raw[n].where(~F.col(FILE_DATE).isin(done)), f"delivered-{n}")
+                 for n in FEED_ORDER if feed(n).kind == "fact"}
+        lake.process_backlog({**raw, **facts})
     find_partitions(spark, scored)
 
 
