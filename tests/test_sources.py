@@ -111,3 +111,22 @@ def test_load_from_named_files(spark, scratch_dir):
     assert got["lap_times", "milliseconds"] == (2, 0, 181000.0)
     assert got["circuits", "altitude"] == (1, 1, None) and got["circuits", "file_date"] == (1, 0, 10.0)
     assert got["driver_standings", "driver_name"] == (1, 0, 9.0)
+
+
+def test_delivered_facts_are_parsed_once(spark, scratch_dir):
+    """What the load reads several times are stored rows, not the delivered texts (made up here)."""
+    from pitwall.plans.delivery import load_delivered
+    from pitwall.plans.lakehouse import Lakehouse
+    from pitwall.sources.feeds import FEED_ORDER
+
+    class Seen(Lakehouse):
+        def process_backlog(self, raw):
+            self.laps = raw["lap_times"].count(), raw["lap_times"].inputFiles()
+            os.makedirs(self.path("calculated_race_results"), exist_ok=True)
+    for name in FEED_ORDER:
+        text = "1,1,1,1,1:30.000,90000\n1,1,2,1,1:31.000,91000\n" if name == "lap_times" else ""
+        write(f"{drop_path(f'{scratch_dir}/landing', name, D1)}/part-0", text)
+    lake = Seen(spark, f"{scratch_dir}/lake")
+    load_delivered(lake, f"{scratch_dir}/landing", "parsed_once")
+    rows, files = lake.laps
+    assert rows == 2 and files and all(f.endswith(".parquet") for f in files)
