@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from pitwall import jobs
+from pitwall.operators.graph import beat_rank
 from pitwall.plans import models
 from tests.helpers import silver_results
 
@@ -43,6 +44,24 @@ def test_beat_rank_matches_power_iteration(spark, folder):
     assert (got.reindex(ids) - exp).abs().max() < 1e-9
 
 
+def test_beat_rank_takes_few_rounds_where_eras_hardly_meet(spark):
+    # Twelve cars a race; the drivers of a race are neighbours, so those far apart never meet.
+    rng = np.random.default_rng(3)
+    rows = [(race, int(driver), place) for race in range(400)
+            for place, driver in enumerate(rng.permutation(np.arange(race // 4, race // 4 + 12)))]
+    entries = spark.createDataFrame(rows, "race_id long, node long, order int")
+    scores = beat_rank(entries, max_rounds=60).toPandas().set_index("node").score.sort_index().to_numpy()
+    w = np.zeros((111, 111))
+    for race in range(400):
+        cars = [driver for r, driver, _ in rows[race * 12:race * 12 + 12]]
+        for place, driver in enumerate(cars):
+            w[driver, cars[:place]] += 1
+    out = w.sum(1)
+    links = w / np.where(out > 0, out, 1)[:, None] + (out == 0)[:, None] / 111
+    expected = np.linalg.solve(np.eye(111) - 0.85 * links.T, np.full(111, 0.15 / 111))
+    assert np.abs(scores - expected).sum() < 1e-10
+
+
 def test_teammate_components_match_union_find(spark, folder):
     res = silver_results(folder)
     parent = {d: d for d in res.driver_id.unique()}
