@@ -62,3 +62,15 @@ def test_tasks_by_race_follow_the_rows(spark, monkeypatch):
     laps = spark.range(1000).selectExpr("id as raceId", "1L as driverId", "1 as lap", "1 as position", "'1:30.000' as time",
                                         "90000 as milliseconds", "'2021-03-21' as file_date")
     assert ", 101), REPARTITION_BY_NUM" in plan_of(silver.silver_view("lap_times", laps))
+
+
+def test_tasks_by_race_stay_few_while_their_rows_fit(spark, data_root, monkeypatch):
+    monkeypatch.setattr(silver, "ROWS_PER_TASK", 10)
+    tree = plan_of(jobs.gap_to_leader(spark, f"{data_root}/sf0.001"))
+    assert "hashpartitioning(raceId#" in tree and f", {silver.UNSORTED_TASKS})" in tree
+
+
+def test_stints_gather_the_laps_once(spark, data_root):
+    tree = plan_of(jobs.pit_stints(spark, f"{data_root}/sf0.001"))
+    # One branch for rows with a whole key and one for the others.
+    assert sum("Location" in line and "lap_times.parquet" in line for line in tree.splitlines()) == 2
